@@ -101,3 +101,19 @@ def standard_report(df: DataFrame, columns: list[str], distinct_column: str,
     analyzers.append(CountDistinct(distinct_column))
     analyzers += [Compliance(label, predicate) for label, predicate in rules]
     return analyze(df, analyzers)
+
+
+def report_sql(table: str, columns: list[str], distinct_column: str, rules: list[tuple[str, str]]) -> str:
+    """The same report as ``standard_report``, stated in plain SQL over ``table``."""
+    def q(text: str) -> str:
+        return "'" + text.replace("'", "''") + "'"
+
+    parts = [f"SELECT 'Dataset' AS entity, '*' AS instance, 'Size' AS name, CAST(count(*) AS DOUBLE) AS value FROM {table}"]
+    parts += [f"SELECT 'Column', {q(c)}, 'Completeness', "
+              f"CASE WHEN count(*) > 0 THEN count({c}) / count(*) END FROM {table}" for c in columns]
+    parts.append(f"SELECT 'Column', {q(distinct_column)}, 'CountDistinct', "
+                 f"CAST(count(DISTINCT {distinct_column}) AS DOUBLE) FROM {table}")
+    parts += [f"SELECT 'Column', {q(label)}, 'Compliance', "
+              f"CASE WHEN count(*) > 0 THEN (count(*) FILTER (WHERE {predicate})) / count(*) END FROM {table}"
+              for label, predicate in rules]
+    return "\nUNION ALL\n".join(parts)

@@ -30,7 +30,7 @@ from dunlin.functions.time import weekday_of
 from dunlin.operators.dedup import count_copies
 from dunlin.operators.graph import shortest_hops
 from dunlin.operators.joins import guarded_broadcast
-from dunlin.operators.quality import standard_report
+from dunlin.operators.quality import report_sql, standard_report
 from dunlin.operators.topk import top_k
 from dunlin.session import work_path
 from dunlin.sources.files import read_table, write_and_keep
@@ -461,6 +461,9 @@ def quality_report(flights: DataFrame) -> DataFrame:
     return standard_report(flights, FLIGHT_COLUMNS, "tail_number", [(r, r) for r in FLIGHT_RULES])
 
 
+QUALITY_REPORT_SQL = report_sql("flights", FLIGHT_COLUMNS, "tail_number", [(r, r) for r in FLIGHT_RULES])
+
+
 def quality_report_job(spark: SparkSession, data_dir: str, report_dir: str | None = None) -> DataFrame:
     report = quality_report(read_table(spark, data_dir, "flights"))
     return write_and_keep(report, report_dir or work_path(spark, "reports", "flights_quality"), "overwrite")

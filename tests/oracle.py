@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import glob
 import math
 import os
@@ -30,10 +31,14 @@ def _norm(value):
             return _norm(value.item())
         except (ValueError, AttributeError):
             pass
+    if value is pd.NaT or value is pd.NA:
+        return None
     if isinstance(value, pd.Timestamp):
         return value.to_pydatetime()
-    if value is pd.NaT:
-        return None
+    if isinstance(value, dt.date) and not isinstance(value, dt.datetime):
+        return dt.datetime.combine(value, dt.time())
+    if isinstance(value, bool):
+        return int(value)
     return value
 
 
@@ -44,8 +49,14 @@ def _rows(frame: pd.DataFrame, columns: list[str]) -> list[tuple]:
     return out
 
 
+def _kind(v) -> str:
+    if isinstance(v, (int, float)):
+        return "n"
+    return type(v).__name__
+
+
 def _sort_key(row: tuple):
-    return tuple((v is None, str(type(v)), v if not isinstance(v, float) else round(v, 6)) for v in row)
+    return tuple((v is None, _kind(v), round(float(v), 6) if _kind(v) == "n" else v) for v in row)
 
 
 def _close(a, b, rel: float) -> bool:
