@@ -67,3 +67,11 @@ def work_path(spark: SparkSession, *parts: str) -> str:
 def fresh_path(spark: SparkSession, *parts: str) -> str:
     """A path below the shared folder that no earlier run has used."""
     return work_path(spark, *parts, uuid.uuid4().hex[:12])
+
+
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether ``path`` exists, on whatever file system its scheme names."""
+    jvm = spark.sparkContext._jvm
+    hadoop_path = jvm.org.apache.hadoop.fs.Path(path)
+    fs = hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return bool(fs.exists(hadoop_path))
