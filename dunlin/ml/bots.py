@@ -85,7 +85,7 @@ def default_model_path(spark: SparkSession, data_dir: str) -> str:
     return work_path(spark, "models", f"bots-{digest}")
 
 
-def _trained(spark: SparkSession, data_dir: str, model_path: str | None) -> str:
+def trained_model(spark: SparkSession, data_dir: str, model_path: str | None = None) -> str:
     """The model folder for ``data_dir``, training first if no finished search is there."""
     path = model_path or default_model_path(spark, data_dir)
     if not path_exists(spark, os.path.join(path, "grid_scores", "_SUCCESS")):
@@ -102,7 +102,7 @@ def train_job(spark: SparkSession, data_dir: str, model_path: str | None = None)
 
 def grid_scores_job(spark: SparkSession, data_dir: str, model_path: str | None = None) -> DataFrame:
     """Cross-validated F1 of every family and setting of the search."""
-    path = _trained(spark, data_dir, model_path)
+    path = trained_model(spark, data_dir, model_path)
     return spark.read.parquet(os.path.join(path, "grid_scores"))
 
 
@@ -114,7 +114,7 @@ def score(model, sessions: DataFrame) -> DataFrame:
 def predict_job(spark: SparkSession, data_dir: str, model_path: str | None = None,
                 result_dir: str | None = None) -> DataFrame:
     """Score every session with the saved model and overwrite the predictions."""
-    path = _trained(spark, data_dir, model_path)
+    path = trained_model(spark, data_dir, model_path)
     scored = score(load_model(os.path.join(path, "model")), read_table(spark, data_dir, "sessions"))
     out = result_dir or work_path(spark, "predictions", "bots")
     scored.write.mode("overwrite").parquet(out)
