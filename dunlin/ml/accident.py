@@ -9,6 +9,11 @@ training rows and evaluated on the test set.
 
 The tracked run also saves the fitted pipeline and appends its parameters and
 metrics, one ``(run_id, kind, key, value)`` row each, to a Parquet run log.
+
+The ``*_job`` wrappers share one search per data folder: the first of them
+fits the grid and keeps the model, the chosen setting, the test metrics and
+the holdout scores in the shared work folder; the others read them.  The
+search is seeded and hash-split, so rerunning it gives the same result.
 """
 
 from __future__ import annotations
@@ -69,18 +74,37 @@ def train(spark: SparkSession, train_df: DataFrame, test_df: DataFrame, grid: di
     return model, chosen, metrics, grid_df
 
 
+def search_path(spark: SparkSession, data_dir: str) -> str:
+    """Folder of the finished search for the drivers of one data folder."""
+    digest = hashlib.sha1(os.path.abspath(data_dir).encode()).hexdigest()[:12]
+    return work_path(spark, "models", f"accident-search-{digest}")
+
+
+def trained_search(spark: SparkSession, data_dir: str) -> str:
+    """Run the seeded search once per data folder and keep its model, chosen setting,
+    test metrics and holdout scores; later jobs read them instead of refitting."""
+    path = search_path(spark, data_dir)
+    if not path_exists(spark, os.path.join(path, "metrics", "_SUCCESS")):
+        model, chosen, metrics, grid_df = train(spark, *read_drivers(spark, data_dir))
+        save_model(model, os.path.join(path, "model"))
+        spark.createDataFrame([(k, int(v)) for k, v in chosen.items()], "param string, value int") \
+            .write.mode("overwrite").parquet(os.path.join(path, "chosen"))
+        grid_df.write.mode("overwrite").parquet(os.path.join(path, "grid_scores"))
+        metrics.write.mode("overwrite").parquet(os.path.join(path, "metrics"))
+    return path
+
+
 def train_job(spark: SparkSession, data_dir: str, model_path: str | None = None) -> DataFrame:
     """Four test metrics of the tuned model; saves the model when given a path."""
-    model, _, metrics, _ = train(spark, *read_drivers(spark, data_dir))
+    path = trained_search(spark, data_dir)
     if model_path:
-        save_model(model, model_path)
-    return metrics
+        save_model(load_model(os.path.join(path, "model")), model_path)
+    return spark.read.parquet(os.path.join(path, "metrics"))
 
 
 def grid_scores_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Holdout F1 of every setting of the search."""
-    train_df, test_df = read_drivers(spark, data_dir)
-    return train(spark, train_df, test_df)[3]
+    return spark.read.parquet(os.path.join(trained_search(spark, data_dir), "grid_scores"))
 
 
 def stage_params(model) -> list[tuple[str, str]]:
@@ -103,10 +127,9 @@ def stage_params(model) -> list[tuple[str, str]]:
     return out
 
 
-def tracked_run(spark: SparkSession, train_df: DataFrame, test_df: DataFrame, model_path: str,
-                log_path: str) -> DataFrame:
-    """Train, save the pipeline (overwriting) and append the run's report to the log."""
-    model, chosen, metrics, _ = train(spark, train_df, test_df)
+def record_run(spark: SparkSession, model, chosen: dict, metrics: DataFrame, model_path: str,
+               log_path: str) -> DataFrame:
+    """Save the pipeline (overwriting) and append the run's report to the log."""
     save_model(model, model_path)
     run_id = uuid.uuid4().hex
     params = [("maxDepth", str(chosen["maxDepth"])), ("maxIter", str(chosen["maxIter"])),
@@ -115,11 +138,17 @@ def tracked_run(spark: SparkSession, train_df: DataFrame, test_df: DataFrame, mo
     param_rows = spark.createDataFrame([(run_id, "param", k, v) for k, v in params], LOG_SCHEMA)
     metric_rows = metrics.select(F.lit(run_id).alias("run_id"), F.lit("metric").alias("kind"),
                                  F.col("metric").alias("key"), F.col("value").cast("string").alias("value"))
-    report = param_rows.unionByName(metric_rows)
-    report.write.mode("append").parquet(log_path)
+    param_rows.unionByName(metric_rows).write.mode("append").parquet(log_path)
     return spark.read.parquet(log_path).where(F.col("run_id") == run_id)
 
 
+def tracked_run(spark: SparkSession, train_df: DataFrame, test_df: DataFrame, model_path: str,
+                log_path: str) -> DataFrame:
+    """Train, save the pipeline (overwriting) and append the run's report to the log."""
+    model, chosen, metrics, _ = train(spark, train_df, test_df)
+    return record_run(spark, model, chosen, metrics, model_path, log_path)
+
+
 def default_model_path(spark: SparkSession, data_dir: str) -> str:
     digest = hashlib.sha1(os.path.abspath(data_dir).encode()).hexdigest()[:12]
     return work_path(spark, "models", f"accident-{digest}")
@@ -127,10 +156,14 @@ def default_model_path(spark: SparkSession, data_dir: str) -> str:
 
 def train_tracked_job(spark: SparkSession, data_dir: str, model_path: str | None = None,
                       log_path: str | None = None) -> DataFrame:
-    """One tracked run; the model goes to ``model_path``, the report to the run log."""
-    train_df, test_df = read_drivers(spark, data_dir)
-    return tracked_run(spark, train_df, test_df, model_path or default_model_path(spark, data_dir),
-                       log_path or work_path(spark, "runs", "accident"))
+    """One tracked run of the data folder's search; the model goes to ``model_path``,
+    the report to the run log."""
+    path = trained_search(spark, data_dir)
+    chosen = {r.param: r.value for r in spark.read.parquet(os.path.join(path, "chosen")).collect()}
+    metrics = spark.read.parquet(os.path.join(path, "metrics"))
+    return record_run(spark, load_model(os.path.join(path, "model")), chosen, metrics,
+                      model_path or default_model_path(spark, data_dir),
+                      log_path or work_path(spark, "runs", "accident"))
 
 
 def score(model, drivers: DataFrame) -> DataFrame:

@@ -5,10 +5,12 @@ from __future__ import annotations
 import hashlib
 import json
 import os
+import uuid
 
 import pytest
 
 from dunlin.plans import catalog, locations
+from dunlin.session import fresh_path
 from dunlin.sources.files import read_table
 from dunlin.sources.json_pages import flatten_pages, read_saved_pages
 from dunlin.sources.manifest import manifest_from_folder
@@ -96,9 +98,10 @@ def test_made_up_pages_edge_cases(spark):
 
 
 def test_refresh_replaces_content(spark, sf0001):
-    spark.sql("CREATE DATABASE IF NOT EXISTS refresh_check")
-    first = locations.top_residents_job(spark, sf0001, "refresh_check.t").collect()
-    again = locations.top_residents_job(spark, sf0001, "refresh_check.t").collect()
+    name = "refresh_check_" + uuid.uuid4().hex[:8]
+    spark.sql(f"CREATE DATABASE {name} LOCATION '{fresh_path(spark, name)}'")
+    first = locations.top_residents_job(spark, sf0001, f"{name}.t").collect()
+    again = locations.top_residents_job(spark, sf0001, f"{name}.t").collect()
     assert sorted(first) == sorted(again) and len(again) == 3
 
 
