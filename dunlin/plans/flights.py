@@ -643,3 +643,37 @@ def weekday_extract_sql(run_date: str | dt.date | None = None) -> str:
     """SQL of the extract for one run date (default: today)."""
     day = weekday_of(run_date or dt.date.today())
     return f"SELECT {', '.join(FLIGHT_COLUMNS)} FROM flights WHERE day_of_week = {day} AND {day} <> 7"
+
+
+# --------------------------------------------------------------------------
+# Worst-delayed routes per origin
+
+
+def route_delay_rank(flights: DataFrame, k: int = 3) -> DataFrame:
+    """Per origin airport, its ``k`` destinations with the highest mean departure delay.
+
+    Routes are aggregated first (partial aggregation), so the window that ranks
+    them sees one row per route: its groups are bounded by the number of
+    destinations of an airport, however many flights a hub has.  Routes without
+    any delay rank last; ties go to the smaller destination code.
+    """
+    routes = flights.groupBy("origin_airport", "destination_airport").agg(
+        F.count(F.lit(1)).alias("flights"), F.avg("departure_delay").alias("avg_departure_delay"))
+    order = Window.partitionBy("origin_airport").orderBy(
+        F.col("avg_departure_delay").desc_nulls_last(), F.col("destination_airport").asc())
+    ranked = routes.withColumn("rank", F.row_number().over(order).cast("int"))
+    return ranked.where(F.col("rank") <= k)
+
+
+def route_delay_rank_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    return route_delay_rank(read_table(spark, data_dir, "flights"))
+
+
+ROUTE_DELAY_RANK_SQL = """
+SELECT * FROM (
+  SELECT origin_airport, destination_airport, count(*) AS flights, avg(departure_delay) AS avg_departure_delay,
+         CAST(row_number() OVER (PARTITION BY origin_airport
+                                 ORDER BY avg(departure_delay) DESC NULLS LAST, destination_airport) AS INTEGER) AS rank
+  FROM flights GROUP BY origin_airport, destination_airport)
+WHERE rank <= 3
+"""

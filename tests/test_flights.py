@@ -28,6 +28,7 @@ EXACT = [
     (fl.orphan_codes_job, fl.ORPHAN_CODES_SQL),
     (fl.airline_dimension_check_job, fl.AIRLINE_DIMENSION_CHECK_SQL),
     (fl.dedup_job, fl.DEDUP_SQL),
+    (fl.route_delay_rank_job, fl.ROUTE_DELAY_RANK_SQL),
 ]
 
 
