@@ -56,7 +56,7 @@ def complete_rows(df: DataFrame) -> DataFrame:
 
 
 def train(spark: SparkSession, train_df: DataFrame, test_df: DataFrame, grid: dict | None = None,
-          seed: int = SEED, parallelism: int = 4):
+          seed: int = SEED, parallelism: int | None = None):
     """Holdout search, refit, test metrics.
 
     Returns (model, chosen setting, test metrics frame, holdout scores frame).

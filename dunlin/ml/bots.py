@@ -24,7 +24,8 @@ from pyspark.sql import types as T
 
 from dunlin.ml.models import (FAMILIES, build_pipeline, classifier, cross_validate, f1_evaluator, load_model,
                               save_model)
-from dunlin.plans.sessions import CATEGORICAL, FEATURES, SPLIT_SEED, labelled, stratified_split
+from dunlin.operators.sampling import hash_split
+from dunlin.plans.sessions import CATEGORICAL, FEATURES, SPLIT_SEED, labelled
 from dunlin.session import path_exists, work_path
 from dunlin.sources.files import read_table
 
@@ -41,15 +42,15 @@ GRID_SCHEMA = T.StructType([
 
 
 def train(spark: SparkSession, sessions: DataFrame, model_path: str, grid: dict | None = None,
-          seed: int = SPLIT_SEED, parallelism: int = 4) -> tuple[DataFrame, DataFrame]:
+          seed: int = SPLIT_SEED, parallelism: int | None = None) -> tuple[DataFrame, DataFrame]:
     """Search, select and save; returns (per-family summary, per-setting CV scores).
 
     Both small results are also saved next to the model (``summary``,
     ``grid_scores``) so scoring jobs and reports can reuse a finished search.
     """
     grid = grid or DEFAULT_GRID
-    split = stratified_split(sessions, seed=seed).select("session_id", "split")
-    data = (labelled(sessions).join(split, "session_id")
+    # The split is a column drawn from each row's own id: no join, no shuffle.
+    data = (hash_split(labelled(sessions), "session_id", [0.8, 0.2], seed, ["train", "test"])
             .withColumn(LABEL, F.col(LABEL).cast("double"))
             .persist(StorageLevel.MEMORY_AND_DISK))
     train_rows = data.where(F.col("split") == "train")

@@ -53,12 +53,20 @@ def build_pipeline(categorical: list[str], feature_order: list[str], estimator)
     return Pipeline(stages=[indexer, assembler, estimator])
 
 
+def fit_parallelism(spark, settings: int, requested: int | None = None) -> int:
+    """How many fits of a search run at once: as requested, else as many as the
+    cluster has task slots, never more than there are settings."""
+    if requested:
+        return requested
+    return max(1, min(settings, spark.sparkContext.defaultParallelism))
+
+
 def f1_evaluator(label: str, metric: str = "f1") -> MulticlassClassificationEvaluator:
     return MulticlassClassificationEvaluator(labelCol=label, predictionCol="prediction", metricName=metric)
 
 
 def cross_validate(pipeline: Pipeline, estimator, grid: dict[str, list], train: DataFrame, key: str,
-                   label: str, seed: int, folds: int = 2, parallelism: int = 4):
+                   label: str, seed: int, folds: int = 2, parallelism: int | None = None):
     """K-fold search over the Cartesian ``grid`` (param name -> values) by weighted F1.
 
     Returns the model refitted on all of ``train`` with the best setting, and
@@ -71,7 +79,8 @@ def cross_validate(pipeline: Pipeline, estimator, grid: dict[str, list], train:
     data = train.withColumn("fold", hash_fold(F.col(key), seed, folds)).persist(StorageLevel.MEMORY_AND_DISK)
     try:
         cv = CrossValidator(estimator=pipeline, estimatorParamMaps=maps, evaluator=f1_evaluator(label),
-                            numFolds=folds, foldCol="fold", parallelism=parallelism, seed=seed)
+                            numFolds=folds, foldCol="fold", seed=seed,
+                            parallelism=fit_parallelism(train.sparkSession, len(maps), parallelism))
         model = cv.fit(data)
     finally:
         data.unpersist()
@@ -80,7 +89,7 @@ def cross_validate(pipeline: Pipeline, estimator, grid: dict[str, list], train:
 
 
 def holdout_search(pipeline: Pipeline, estimator, grid: dict[str, list], train: DataFrame, key: str,
-                   label: str, seed: int, train_ratio: float = 0.8, parallelism: int = 4):
+                   label: str, seed: int, train_ratio: float = 0.8, parallelism: int | None = None):
     """Fit every setting on a seeded ``train_ratio`` share of ``train``, score weighted
     F1 on the rest, refit the best (first in grid order on ties) on all of ``train``.
 
@@ -100,7 +109,7 @@ def holdout_search(pipeline: Pipeline, estimator, grid: dict[str, list], train:
         return evaluator.evaluate(model.transform(holdout))
 
     try:
-        with ThreadPoolExecutor(max_workers=parallelism) as pool:
+        with ThreadPoolExecutor(max_workers=fit_parallelism(train.sparkSession, len(settings), parallelism)) as pool:
             scores = list(pool.map(score, settings))
     finally:
         split.unpersist()

@@ -68,3 +68,12 @@ def refresh_jdbc_table(spark: SparkSession, df: DataFrame, url: str, table: str,
      .option("truncate", True).option("batchsize", batch_size)
      .jdbc(url, table, properties=props))
     rows.unpersist()
+
+
+def read_jdbc(spark: SparkSession, url: str, table: str, partition_column: str, lower: int, upper: int,
+              num_partitions: int, properties: dict[str, str] | None = None) -> DataFrame:
+    """Read a warehouse table over JDBC in ``num_partitions`` parallel range queries
+    on a numeric ``partition_column`` (``lower``/``upper`` only set the stride; rows
+    outside them are still read)."""
+    return spark.read.jdbc(url, table, column=partition_column, lowerBound=lower, upperBound=upper,
+                           numPartitions=num_partitions, properties=dict(properties or {}))

@@ -43,11 +43,23 @@ def register_raw_trips(spark: SparkSession, database: str, path: str, fmt: str =
     18-column schema.  ``fmt='csv'`` reads comma-delimited text with a header line
     and no quote handling, as a plain delimited table does."""
     name = f"{database}.{table}"
-    options = "OPTIONS (header 'true', quote '', timestampNTZFormat 'yyyy-MM-dd HH:mm:ss')" if fmt == "csv" else ""
+    options = ("OPTIONS (header 'true', quote '', pathGlobFilter '*.csv', "
+               "timestampNTZFormat 'yyyy-MM-dd HH:mm:ss')") if fmt == "csv" else ""
     spark.sql(f"CREATE TABLE IF NOT EXISTS {name} ({_ddl(TRIP_FIELDS)}) USING {fmt} {options} LOCATION '{path}'")
     return name
 
 
+def register_time_strings(spark: SparkSession, database: str, path: str, table: str = "trips_time_strings") -> str:
+    """A second external table over the same CSV files: the first three fields as
+    plain strings.  Extra fields of a line are ignored and missing ones are NULL;
+    quotes are not interpreted, so quote characters stay in the values."""
+    name = f"{database}.{table}"
+    spark.sql(f"CREATE TABLE IF NOT EXISTS {name} (vendor_id string, tpep_pickup_datetime string, "
+              f"tpep_dropoff_datetime string) USING csv "
+              f"OPTIONS (header 'true', quote '', pathGlobFilter '*.csv') LOCATION '{path}'")
+    return name
+
+
 def write_dimension(spark: SparkSession, database: str, table: str, rows: dict[int, str]) -> str:
     """A code list as a columnar ``(id int, name string)`` table, replaced on every load."""
     name = f"{database}.{table}"

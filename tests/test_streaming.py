@@ -64,6 +64,7 @@ def test_aggregate_stream_resumes_across_waves(spark, sf001):
 def test_late_trips_routed_aside(spark):
     landing, out, ck = fresh_path(spark, "l"), fresh_path(spark, "o"), fresh_path(spark, "c")
     schema = "tpep_pickup_datetime timestamp_ntz, pulocation_id int"
+    # Pickups made up for the test, arriving in three waves.
     waves = [
         [(dt.datetime(2020, 1, 1, 10, 5), 1), (dt.datetime(2020, 1, 1, 12, 0), 1)],
         [(dt.datetime(2020, 1, 1, 13, 0), 2), (dt.datetime(2020, 1, 1, 4, 0), 2)],   # 04:00 is > 6 h late
