@@ -661,3 +661,33 @@ PARTITION_RELOAD_SQL = f"""
 SELECT {", ".join(TRIP_COLUMNS)}, CAST(tpep_pickup_datetime AS DATE) AS dt FROM trips
 WHERE CAST(tpep_pickup_datetime AS DATE) IN ({", ".join(f"DATE '{d}'" for d in sorted(set(RELOAD_DAYS)))})
 """
+
+
+# --------------------------------------------------------------------------
+# Month-over-month trend per pickup zone
+
+
+def zone_monthly_trend(trips: DataFrame) -> DataFrame:
+    """Per pickup zone and month ('2020-03'): trips and revenue, with the change in
+    trips against the zone's previous month that has trips (NULL for its first).
+
+    The trips are aggregated per (zone, month) first; the window that looks
+    back one month then runs over at most one row per month of each zone, so a
+    hot zone costs no more than any other.
+    """
+    monthly = (trips.groupBy("pulocation_id", month_label(_pickup()).alias("month"))
+               .agg(F.count(F.lit(1)).alias("trips"), F.sum("total_amount").alias("revenue")))
+    previous = F.lag("trips").over(Window.partitionBy("pulocation_id").orderBy("month"))
+    return monthly.withColumn("trips_change", F.col("trips") - previous)
+
+
+def zone_monthly_trend_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    return zone_monthly_trend(_trips(spark, data_dir))
+
+
+ZONE_MONTHLY_TREND_SQL = f"""
+SELECT pulocation_id, month, trips, revenue,
+       trips - lag(trips) OVER (PARTITION BY pulocation_id ORDER BY month) AS trips_change
+FROM (SELECT pulocation_id, {MONTH_PADDED_SQL} AS month, count(*) AS trips, sum(total_amount) AS revenue
+      FROM trips GROUP BY ALL)
+"""

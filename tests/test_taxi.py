@@ -33,6 +33,7 @@ EXACT = [
     (taxi.warehouse_load_job, taxi.WAREHOUSE_LOAD_SQL),
     (taxi.taxi_dimensions_job, taxi.TAXI_DIMENSIONS_SQL),
     (taxi.partition_reload_job, taxi.PARTITION_RELOAD_SQL),
+    (taxi.zone_monthly_trend_job, taxi.ZONE_MONTHLY_TREND_SQL),
 ]
 
 
