@@ -16,6 +16,7 @@ from __future__ import annotations
 
 import hashlib
 import os
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
@@ -56,21 +57,27 @@ def train(spark: SparkSession, sessions: DataFrame, model_path: str, grid: dict
     train_rows = data.where(F.col("split") == "train")
     test_rows = data.where(F.col("split") == "test")
     evaluator = f1_evaluator(LABEL)
-    summary, scores, models = [], [], {}
+
+    def search(family: str):
+        estimator = classifier(family, LABEL, seed)
+        pipeline = build_pipeline(CATEGORICAL, FEATURES, estimator)
+        model, cv = cross_validate(pipeline, estimator, grid, train_rows, "session_id", LABEL, seed + 1,
+                                   folds=2, parallelism=parallelism)
+        f1 = evaluator.evaluate(model.transform(test_rows))
+        best_tree = model.stages[-1]
+        row = [family, float(f1), int(best_tree.getOrDefault("maxDepth")), int(best_tree.getOrDefault("maxBins"))]
+        return row, [(family, int(s["maxDepth"]), int(s["maxBins"]), float(m)) for s, m in cv], model
+
     try:
-        for family in FAMILIES:
-            estimator = classifier(family, LABEL, seed)
-            pipeline = build_pipeline(CATEGORICAL, FEATURES, estimator)
-            model, cv = cross_validate(pipeline, estimator, grid, train_rows, "session_id", LABEL, seed + 1,
-                                       folds=2, parallelism=parallelism)
-            f1 = evaluator.evaluate(model.transform(test_rows))
-            best_tree = model.stages[-1]
-            summary.append([family, float(f1), int(best_tree.getOrDefault("maxDepth")),
-                            int(best_tree.getOrDefault("maxBins"))])
-            scores += [(family, int(s["maxDepth"]), int(s["maxBins"]), float(m)) for s, m in cv]
-            models[family] = model
+        # The families' searches are independent, so they are submitted together:
+        # the scheduler interleaves their jobs instead of idling between small ones.
+        with ThreadPoolExecutor(max_workers=len(FAMILIES)) as pool:
+            results = list(pool.map(search, FAMILIES))
     finally:
         data.unpersist()
+    summary = [row for row, _, _ in results]
+    scores = [s for _, family_scores, _ in results for s in family_scores]
+    models = {row[0]: model for row, _, model in results}
     best = max(range(len(summary)), key=lambda i: (summary[i][1], -i))
     save_model(models[summary[best][0]], os.path.join(model_path, "model"))
     summary_df = spark.createDataFrame([tuple(r) + (i == best,) for i, r in enumerate(summary)], SUMMARY_SCHEMA)
