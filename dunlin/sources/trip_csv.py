@@ -15,9 +15,10 @@ code, line by line, in whatever task holds the line; no Python runs per row.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from dunlin.operators.joins import guarded_broadcast
 from dunlin.sources.schemas import TRIP_FIELDS
 
 FIELD_COUNT = 18
@@ -35,20 +36,32 @@ DECIMAL_FIELDS = (5, 11, 12, 13, 14, 15, 16, 17, 18)
 TIMESTAMP_FIELDS = (2, 3)
 
 
-def read_line_records(spark: SparkSession, folder: str) -> DataFrame:
+def read_line_records(spark: SparkSession, folder: str, file_glob: str | None = None) -> DataFrame:
     """One row per physical line of every file in ``folder``: file name, 1-based line number, line.
 
-    Each file is read whole by one task (line numbers need the file's start),
-    so export files must stay below the 2 GB limit of a single value; exports
-    are written as many bounded files, which also spreads them over tasks.
-    A final newline does not start an extra empty line.
+    Files are read in splits like any text input, so a large file is spread
+    over many tasks.  A line's number is its position in its split plus the
+    lines of the file's earlier splits: each split's line count (one small row
+    per split) is prefix-summed per file and joined back.  Lines end at ``\\n``
+    only, so a carriage return before it stays in the line; a final newline
+    does not start an extra empty line.  The input is scanned twice (counts,
+    then numbering) instead of being held in memory.
     """
-    files = (spark.read.text(folder, wholetext=True)
-             .select(F.col("_metadata.file_name").alias("file_name"), F.col("value")))
-    lines = files.select(
-        "file_name",
-        F.posexplode(F.split(F.regexp_replace("value", r"\n$", ""), "\n", -1)).alias("pos", "line"))
-    return lines.select("file_name", (F.col("pos") + 1).cast("int").alias("line_number"), "line")
+    reader = spark.read.option("lineSep", "\n")
+    if file_glob:
+        reader = reader.option("pathGlobFilter", file_glob)
+    lines = reader.text(folder).select(
+        F.col("_metadata.file_name").alias("file_name"),
+        F.col("_metadata.file_block_start").alias("block"),
+        F.monotonically_increasing_id().alias("rid"),
+        F.col("value").alias("line"))
+    per_split = lines.groupBy("file_name", "block").agg(F.count(F.lit(1)).alias("n"), F.min("rid").alias("first"))
+    earlier = Window.partitionBy("file_name").orderBy("block").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = per_split.select("file_name", "block", "first",
+                               F.coalesce(F.sum("n").over(earlier), F.lit(0)).alias("before"))
+    numbered = lines.join(guarded_broadcast(offsets), ["file_name", "block"])
+    line_number = (F.col("before") + F.col("rid") - F.col("first") + 1).cast("int")
+    return numbered.select("file_name", line_number.alias("line_number"), "line")
 
 
 def data_lines(records: DataFrame) -> DataFrame:

@@ -100,6 +100,16 @@ def test_folder_round_trip(spark, sf001, scratch):
             out.write("\n".join(line for _, line in sorted(lines)) + "\n")
     back = trip_csv.read_line_records(spark, scratch)
     assert back.exceptAll(table).count() == 0 and table.exceptAll(back).count() == 0
+    # the same numbering when every file is cut into many small splits
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "4096")
+    spark.conf.set("spark.sql.files.openCostInBytes", "0")
+    try:
+        split = trip_csv.read_line_records(spark, scratch)
+        assert split.rdd.getNumPartitions() > len(by_file)
+        assert split.exceptAll(table).count() == 0 and table.exceptAll(split).count() == 0
+    finally:
+        spark.conf.unset("spark.sql.files.maxPartitionBytes")
+        spark.conf.unset("spark.sql.files.openCostInBytes")
 
 
 def _brute_force_tips(rows, year=2020):
