@@ -36,25 +36,16 @@ DECIMAL_FIELDS = (5, 11, 12, 13, 14, 15, 16, 17, 18)
 TIMESTAMP_FIELDS = (2, 3)
 
 
-def read_line_records(spark: SparkSession, folder: str, file_glob: str | None = None) -> DataFrame:
-    """One row per physical line of every file in ``folder``: file name, 1-based line number, line.
-
-    Files are read in splits like any text input, so a large file is spread
-    over many tasks.  A line's number is its position in its split plus the
-    lines of the file's earlier splits: each split's line count (one small row
-    per split) is prefix-summed per file and joined back.  Lines end at ``\\n``
-    only, so a carriage return before it stays in the line; a final newline
-    does not start an extra empty line.  The input is scanned twice (counts,
-    then numbering) instead of being held in memory.
+def number_lines(lines: DataFrame) -> DataFrame:
+    """Line records from physical lines ``(file_name, block, line)`` read in splits
+    (``block`` is the split's byte offset in its file), in the order read.
+
+    A line's number is its position in its split plus the lines of the file's
+    earlier splits: each split's line count (one small row per split) is
+    prefix-summed per file and joined back, so no file has to sit whole in one
+    task.
     """
-    reader = spark.read.option("lineSep", "\n")
-    if file_glob:
-        reader = reader.option("pathGlobFilter", file_glob)
-    lines = reader.text(folder).select(
-        F.col("_metadata.file_name").alias("file_name"),
-        F.col("_metadata.file_block_start").alias("block"),
-        F.monotonically_increasing_id().alias("rid"),
-        F.col("value").alias("line"))
+    lines = lines.withColumn("rid", F.monotonically_increasing_id())
     per_split = lines.groupBy("file_name", "block").agg(F.count(F.lit(1)).alias("n"), F.min("rid").alias("first"))
     earlier = Window.partitionBy("file_name").orderBy("block").rowsBetween(Window.unboundedPreceding, -1)
     offsets = per_split.select("file_name", "block", "first",
@@ -64,6 +55,28 @@ def read_line_records(spark: SparkSession, folder: str, file_glob: str | None =
     return numbered.select("file_name", line_number.alias("line_number"), "line")
 
 
+def physical_lines(reader) -> DataFrame:
+    """``(file_name, block, line)`` from a text reader (batch or stream) loaded on a
+    folder; lines end at ``\n`` only, so a carriage return before it stays."""
+    return reader.select(F.col("_metadata.file_name").alias("file_name"),
+                         F.col("_metadata.file_block_start").alias("block"),
+                         F.col("value").alias("line"))
+
+
+def read_line_records(spark: SparkSession, folder: str, file_glob: str | None = None) -> DataFrame:
+    """One row per physical line of every file in ``folder``: file name, 1-based line number, line.
+
+    Files are read in splits like any text input, so a large file is spread
+    over many tasks (see ``number_lines``).  A final newline does not start an
+    extra empty line.  The input is scanned twice (split counts, then
+    numbering) instead of being held in memory.
+    """
+    reader = spark.read.option("lineSep", "\n")
+    if file_glob:
+        reader = reader.option("pathGlobFilter", file_glob)
+    return number_lines(physical_lines(reader.text(folder)))
+
+
 def data_lines(records: DataFrame) -> DataFrame:
     """Lines that can hold a trip: ``.csv`` files only, header (line 1) and blank
     lines dropped, one trailing carriage return removed into ``text``."""

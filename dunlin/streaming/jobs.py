@@ -147,24 +147,26 @@ def session_scoring_job(spark: SparkSession, data_dir: str, model_path: str | No
 
 
 def arriving_lines(spark: SparkSession, folder: str, max_files_per_trigger: int | None = None) -> DataFrame:
-    """Line records ``(file_name, line_number, line)`` of text files landing in ``folder``."""
-    reader = spark.readStream.format("text").option("wholetext", True)
+    """Physical lines ``(file_name, block, line)`` of text files landing in ``folder``.
+
+    Files are read in splits; a file is always taken whole into one
+    micro-batch, so its lines are numbered inside the micro-batch.
+    """
+    reader = spark.readStream.format("text").option("lineSep", "\n")
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    files = reader.load(folder).select(F.col("_metadata.file_name").alias("file_name"), "value")
-    lines = files.select("file_name", F.posexplode(
-        F.split(F.regexp_replace("value", r"\n$", ""), "\n", -1)).alias("pos", "line"))
-    return lines.select("file_name", (F.col("pos") + 1).cast("int").alias("line_number"), "line")
+    return trip_csv.physical_lines(reader.load(folder))
 
 
 def run_trip_ingest(lines: DataFrame, table_dir: str, checkpoint: str) -> None:
-    """Parse, validate and type arriving lines; valid rows go to ``table_dir/trips``,
-    invalid ones to ``table_dir/rejects``, each micro-batch in its own folder."""
+    """Number, parse, validate and type arriving lines; valid rows go to
+    ``table_dir/trips``, invalid ones to ``table_dir/rejects``, each micro-batch
+    in its own folder."""
     trips_sink = batch_partition_sink(f"{table_dir}/trips")
     rejects_sink = batch_partition_sink(f"{table_dir}/rejects")
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        parsed = trip_csv.parse_trip_lines(batch).persist()
+        parsed = trip_csv.parse_trip_lines(trip_csv.number_lines(batch)).persist()
         trips_sink(trip_csv.typed_trips(parsed), batch_id)
         rejects_sink(trip_csv.rejected_lines(parsed), batch_id)
         parsed.unpersist()
