@@ -16,8 +16,8 @@ from pyspark.sql import functions as F
 
 
 def ts_literal(value: dt.datetime) -> Column:
-    """A ``timestamp_ntz`` literal."""
-    return F.lit(value).cast("timestamp_ntz")
+    """A ``timestamp_ntz`` literal, built from its text so no time zone is involved."""
+    return F.lit(value.strftime("%Y-%m-%d %H:%M:%S.%f")).cast("timestamp_ntz")
 
 
 def as_date(value: str | dt.date) -> dt.date:
@@ -55,9 +55,19 @@ def iso_weekday(d: Column) -> Column:
     return F.weekday(d) + 1
 
 
+def _seconds_of_day(ts: Column) -> Column:
+    return F.hour(ts) * 3600 + F.minute(ts) * 60 + F.date_part(F.lit("SECOND"), ts).cast("double")
+
+
 def minutes_between(start: Column, end: Column) -> Column:
-    """``end - start`` in minutes, negative when ``end`` precedes ``start``."""
-    return F.timestamp_diff("MICROSECOND", start, end) / 60_000_000.0
+    """``end - start`` in minutes, negative when ``end`` precedes ``start``.
+
+    Computed from calendar fields (days apart plus seconds of day), which do
+    not depend on the session time zone; a difference of zone-aware
+    timestamps would gain or lose an hour across a daylight-saving change.
+    """
+    seconds = F.date_diff(end, start) * 86400 + _seconds_of_day(end) - _seconds_of_day(start)
+    return seconds / 60.0
 
 
 def weekday_of(day: str | dt.date) -> int:

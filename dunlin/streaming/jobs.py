@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from dunlin.functions.codes import PAYMENT_NAMES, decode
-from dunlin.functions.time import in_year, month_key
+from dunlin.functions.time import in_year, month_key, ts_literal
 from dunlin.ml import bots
 from dunlin.ml.models import load_model
 from dunlin.session import work_path
@@ -207,9 +207,9 @@ def run_late_trips(trips: DataFrame, out_dir: str, checkpoint: str, lateness: st
             latest = marks.agg(F.max("latest")).first()[0]
             if latest is not None:
                 watermark = spark.range(1).select(
-                    (F.lit(latest).cast("timestamp_ntz") - F.expr(f"INTERVAL {lateness}")).alias("w")).first()[0]
+                    (ts_literal(latest) - F.expr(f"INTERVAL {lateness}")).alias("w")).first()[0]
         rows = batch.persist()
-        late = pickup < F.lit(watermark).cast("timestamp_ntz") if watermark is not None else F.lit(False)
+        late = pickup < ts_literal(watermark) if watermark is not None else F.lit(False)
         late_sink(rows.where(late), batch_id)
         on_time = rows.where(~late)
         counts_sink(on_time.groupBy(F.window(pickup, "1 hour").start.alias("window_start"))

@@ -139,3 +139,16 @@ def test_reload_leaves_other_days(spark, sf001):
     counts = {r.dt: r["count"] for r in after}
     assert counts[dt.date(2020, 1, 5)] == before
     assert set(counts) == {dt.date(2020, 1, 5), dt.date(2020, 1, 6)}
+
+
+@pytest.mark.parametrize("job,sql", [(taxi.hourly_demand_job, taxi.HOURLY_DEMAND_SQL),
+                                     (taxi.trip_duration_stats_job, taxi.TRIP_DURATION_STATS_SQL),
+                                     (taxi.revenue_by_payment_day_job, taxi.REVENUE_BY_PAYMENT_DAY_SQL),
+                                     (taxi.monthly_tips_job, taxi.MONTHLY_TIPS_SQL)])
+def test_results_do_not_depend_on_session_zone(spark, sf001, job, sql):
+    # A zone with daylight-saving changes; trip timestamps carry no zone.
+    spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+    try:
+        check_against_sql(job(spark, sf001), sf001, sql, rel=1e-9)
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", "UTC")
