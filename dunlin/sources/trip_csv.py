@@ -97,7 +97,8 @@ def split_quoted(text: Column) -> Column:
 def parse_timestamp(text: Column) -> Column:
     """``yyyy-MM-dd HH:mm:ss`` as ``timestamp_ntz``; NULL unless it is a real calendar time."""
     part = [F.regexp_extract(text, _TIMESTAMP_RE, i).cast("int") for i in range(1, 7)]
-    return F.when(text.rlike(_TIMESTAMP_RE), F.try_make_timestamp_ntz(*part))
+    # Second 60 would roll over into the next minute; it is not a calendar time.
+    return F.when(text.rlike(_TIMESTAMP_RE) & (part[5] < 60), F.try_make_timestamp_ntz(*part))
 
 
 def _field(fields: Column, position: int) -> Column:

@@ -45,6 +45,8 @@ LINES = [
     ("empty.csv", 1, HEADER),
     ("a.csv", 11, GOOD.replace(",161,", ",1.5,")),
     ("a.csv", 12, GOOD.replace("2020-03-01 10:20:00", "")),
+    ("a.csv", 13, GOOD.replace("2020-03-01 10:20:00", "2020-03-01 10:20:60")),
+    ("a.csv", 14, GOOD.replace("2020-03-01 10:20:00", "2020-03-01 24:00:00")),
 ]
 
 
@@ -60,7 +62,8 @@ def test_rules_on_made_up_lines(records):
     assert set(got) == {("a.csv", 2), ("a.csv", 3), ("a.csv", 5), ("a.csv", 10), ("b.csv", 2)}
     assert reasons == {("a.csv", 6): "bad_timestamp", ("a.csv", 7): "bad_timestamp",
                        ("a.csv", 8): "bad_number", ("a.csv", 9): "field_count",
-                       ("a.csv", 11): "bad_number", ("a.csv", 12): "bad_timestamp"}
+                       ("a.csv", 11): "bad_number", ("a.csv", 12): "bad_timestamp",
+                       ("a.csv", 13): "bad_timestamp", ("a.csv", 14): "bad_timestamp"}
     row = got[("a.csv", 2)]
     assert row.vendor_id == "2" and row.tpep_pickup_datetime == dt.datetime(2020, 3, 1, 10)
     assert row.congestion_surcharge == 2.5 and row.pulocation_id == 161
