@@ -11,7 +11,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
@@ -73,3 +73,40 @@ def minutes_between(start: Column, end: Column) -> Column:
 def weekday_of(day: str | dt.date) -> int:
     """Monday 1 to Sunday 7, for a run date."""
     return as_date(day).isoweekday()
+
+
+PICKUP_COLUMN = "tpep_pickup_datetime"
+DATE_PARTITION = "dt"
+
+
+def year_bounds(year: int) -> tuple[dt.datetime, dt.datetime]:
+    return dt.datetime(year, 1, 1), dt.datetime(year + 1, 1, 1)
+
+
+def day_bounds(day: str | dt.date) -> tuple[dt.datetime, dt.datetime]:
+    start = dt.datetime.combine(as_date(day), dt.time())
+    return start, start + dt.timedelta(days=1)
+
+
+def _partition_days(df: DataFrame, first: dt.date, last: dt.date) -> DataFrame:
+    """On a table partitioned by the pickup date, keep only the partitions of
+    ``first .. last``; other tables are returned unchanged."""
+    if DATE_PARTITION not in df.columns:
+        return df
+    return df.where((F.col(DATE_PARTITION) >= F.lit(first)) & (F.col(DATE_PARTITION) <= F.lit(last)))
+
+
+def picked_up_between(df: DataFrame, start: dt.datetime, end: dt.datetime, ts: str = PICKUP_COLUMN) -> DataFrame:
+    """Rows whose pickup lies in ``[start, end)``.
+
+    The range is on the bare column, so Parquet statistics skip row groups; on
+    the date-partitioned trip fact the matching ``dt`` range is added, so whole
+    partitions are pruned before any file is opened.
+    """
+    rows = df.where((F.col(ts) >= ts_literal(start)) & (F.col(ts) < ts_literal(end)))
+    return _partition_days(rows, start.date(), (end - dt.timedelta(microseconds=1)).date())
+
+
+def picked_up_at(df: DataFrame, instant: dt.datetime, ts: str = PICKUP_COLUMN) -> DataFrame:
+    """Rows whose pickup equals ``instant`` exactly (partition-pruned like above)."""
+    return _partition_days(df.where(F.col(ts) == ts_literal(instant)), instant.date(), instant.date())

@@ -25,7 +25,8 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from dunlin.functions.codes import PAYMENT_NAMES, RATE_NAMES, VENDOR_NAMES, decode
-from dunlin.functions.time import at_instant, in_year, iso_weekday, minutes_between, month_key, month_label, on_day
+from dunlin.functions.time import (day_bounds, in_year, iso_weekday, minutes_between, month_key, month_label,
+                                   picked_up_at, picked_up_between, year_bounds)
 from dunlin.operators.dedup import count_copies
 from dunlin.operators.quality import report_sql, standard_report
 from dunlin.operators.sampling import file_row_sample
@@ -86,7 +87,7 @@ def monthly_tips(trips: DataFrame, year: int = 2020, strict: bool = True) -> Dat
     ``strict`` fails the job on it, otherwise it is dropped.
     """
     name = decode(F.col("payment_type"), PAYMENT_NAMES)
-    taking = (trips.where(in_year(_pickup(), year) & F.col("payment_type").isNotNull())
+    taking = (picked_up_between(trips, *year_bounds(year)).where(F.col("payment_type").isNotNull())
               .select(month_key(_pickup()).alias("month"), name.alias("payment_type"), "tip_amount"))
     valid = F.col("payment_type").isNotNull() & F.col("tip_amount").isNotNull()
     checked = _check_or_drop(taking, valid, "trip with an unknown payment code or no tip", strict)
@@ -123,7 +124,7 @@ TIP_RECORD_SCHEMA = T.StructType([
 def tip_records(trips: DataFrame, year: int = 2020) -> DataFrame:
     """The report's intermediate records: month, payment code (unchecked) and tip of
     every trip of ``year`` with a payment code."""
-    return (trips.where(in_year(_pickup(), year) & F.col("payment_type").isNotNull())
+    return (picked_up_between(trips, *year_bounds(year)).where(F.col("payment_type").isNotNull())
             .select(month_key(_pickup()).alias("month"), F.col("payment_type").alias("payment_code"),
                     F.col("tip_amount").alias("tip")))
 
@@ -145,8 +146,8 @@ def tip_report_rejects(trips: DataFrame, year: int = 2020) -> DataFrame:
     """Trips of ``year`` with a payment code that the tip report cannot accept, with the reason."""
     code = F.col("payment_type")
     unknown = ~code.between(1, 6)
-    rejects = trips.where(in_year(_pickup(), year) & code.isNotNull()
-                          & (unknown | F.col("tip_amount").isNull()))
+    rejects = picked_up_between(trips, *year_bounds(year)).where(
+        code.isNotNull() & (unknown | F.col("tip_amount").isNull()))
     reason = F.when(unknown, F.lit("unknown_payment")).otherwise(F.lit("missing_tip"))
     return rejects.select(*TRIP_COLUMNS, reason.alias("reason"))
 
@@ -250,8 +251,8 @@ def revenue_by_payment(trips: DataFrame, day: str | dt.date = "2021-01-19", whol
     By default only pickups at exactly midnight of ``day`` count, as comparing
     the timestamp with the date does; ``whole_day`` takes the calendar day.
     """
-    when = on_day(_pickup(), day) if whole_day else at_instant(_pickup(), day)
-    named = trips.where(when).select(decode(F.col("payment_type"), PAYMENT_NAMES).alias("name"), "total_amount")
+    rows = picked_up_between(trips, *day_bounds(day)) if whole_day else picked_up_at(trips, day_bounds(day)[0])
+    named = rows.select(decode(F.col("payment_type"), PAYMENT_NAMES).alias("name"), "total_amount")
     return (named.where(F.col("name").isNotNull())
             .groupBy("name").agg(F.sum("total_amount").alias("total_sum_amount"))
             .orderBy("total_sum_amount"))
@@ -343,7 +344,7 @@ FROM trips GROUP BY pulocation_id
 
 def daily_revenue(trips: DataFrame, year: int = 2020) -> DataFrame:
     """Per pickup date of ``year`` and payment code (NULL is a group): trips, revenue, tips."""
-    return (trips.where(in_year(_pickup(), year))
+    return (picked_up_between(trips, *year_bounds(year))
             .groupBy(F.to_date(_pickup()).alias("pickup_date"), "payment_type")
             .agg(F.count(F.lit(1)).alias("trips"),
                  F.sum("total_amount").alias("revenue"),
@@ -365,8 +366,8 @@ GROUP BY ALL
 def tip_rate_by_month(trips: DataFrame, year: int = 2020) -> DataFrame:
     """Per month ('2020-03') of ``year``: card trips with a positive fare and a tip, and
     total tips over total fares."""
-    card = trips.where(in_year(_pickup(), year) & (F.col("payment_type") == 1)
-                       & (F.col("fare_amount") > 0) & F.col("tip_amount").isNotNull())
+    card = picked_up_between(trips, *year_bounds(year)).where(
+        (F.col("payment_type") == 1) & (F.col("fare_amount") > 0) & F.col("tip_amount").isNotNull())
     return (card.groupBy(month_label(_pickup()).alias("month"))
             .agg(F.count(F.lit(1)).alias("trips"),
                  (F.sum("tip_amount") / F.sum("fare_amount")).alias("tip_rate")))
@@ -392,7 +393,7 @@ def trip_duration_stats(trips: DataFrame, year: int = 2020, long_minutes: float
     """Per month ('2020-03') of ``year``: trips, mean duration in minutes (negatives
     included), trips ending before they start and trips over ``long_minutes``."""
     duration = minutes_between(_pickup(), _dropoff())
-    return (trips.where(in_year(_pickup(), year))
+    return (picked_up_between(trips, *year_bounds(year))
             .select(month_label(_pickup()).alias("month"), duration.alias("d"), (_dropoff() < _pickup()).alias("neg"))
             .groupBy("month")
             .agg(F.count(F.lit(1)).alias("trips"), F.avg("d").alias("avg_duration_min"),
@@ -415,7 +416,7 @@ GROUP BY ALL
 
 def hourly_demand(trips: DataFrame, year: int = 2020) -> DataFrame:
     """Per pickup weekday (Monday 1) and hour of ``year``: trips, mean distance and duration."""
-    return (trips.where(in_year(_pickup(), year))
+    return (picked_up_between(trips, *year_bounds(year))
             .groupBy(iso_weekday(_pickup()).alias("weekday"), F.hour(_pickup()).alias("hour"))
             .agg(F.count(F.lit(1)).alias("trips"), F.avg("trip_distance").alias("avg_distance"),
                  F.avg(minutes_between(_pickup(), _dropoff())).alias("avg_duration_min")))

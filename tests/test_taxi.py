@@ -152,3 +152,16 @@ def test_results_do_not_depend_on_session_zone(spark, sf001, job, sql):
         check_against_sql(job(spark, sf001), sf001, sql, rel=1e-9)
     finally:
         spark.conf.set("spark.sql.session.timeZone", "UTC")
+
+
+def test_reports_on_the_fact_prune_partitions(spark, sf001):
+    database = "taxi_prune_" + fresh_path(spark, "x")[-8:]
+    location = fresh_path(spark, "wh")
+    fact = taxi.partition_reload(spark, table_path(sf001, "trips"), database, location,
+                                 ["2021-01-18", "2021-01-19", "2021-01-20"])
+    on_fact = taxi.revenue_by_payment(fact, "2021-01-19", whole_day=True)
+    on_trips = taxi.revenue_by_payment(read_table(spark, sf001, "trips"), "2021-01-19", whole_day=True)
+    assert sorted(on_fact.collect()) == sorted(on_trips.collect())
+    plan = on_fact._jdf.queryExecution().executedPlan().toString()
+    scans = [line for line in plan.splitlines() if "FileScan" in line]
+    assert scans and all("PartitionFilters: [" in s and "dt#" in s.split("PartitionFilters: [")[1] for s in scans)
