@@ -15,6 +15,7 @@ number of rows, and no lateness cutoff is needed for it to stay bounded.
 
 from __future__ import annotations
 
+import datetime as dt
 import hashlib
 import os
 
@@ -25,7 +26,7 @@ from dunlin.functions.codes import PAYMENT_NAMES, decode
 from dunlin.functions.time import in_year, month_key, ts_literal
 from dunlin.ml import bots
 from dunlin.ml.models import load_model
-from dunlin.session import work_path
+from dunlin.session import path_exists, work_path
 from dunlin.sources import trip_csv
 from dunlin.sources.files import table_path
 from dunlin.streaming.core import (batch_partition_sink, parquet_stream, run_until_caught_up, snapshot_sink,
@@ -181,40 +182,68 @@ def read_ingested(spark: SparkSession, table_dir: str) -> DataFrame:
 
 
 # --------------------------------------------------------------------------
-# Counts with a lateness limit and a side output for late trips
+# Counts with a lateness limit and side outputs for late and impossible trips
 
 
-def run_late_trips(trips: DataFrame, out_dir: str, checkpoint: str, lateness: str = "6 hours") -> None:
+def latest_batch_output(spark: SparkSession, folder: str, before: int):
+    """The rows written by the latest micro-batch before ``before``, or None."""
+    if not path_exists(spark, folder):
+        return None
+    written = spark.read.parquet(folder).where(F.col("batch_id") < before)
+    last = written.agg(F.max("batch_id")).first()[0]
+    return None if last is None else written.where(F.col("batch_id") == last).drop("batch_id")
+
+
+def run_late_trips(trips: DataFrame, out_dir: str, checkpoint: str, lateness: str = "6 hours",
+                   horizon: dt.datetime | None = None) -> None:
     """Hourly pickup counts that accept a trip only if it is not too late.
 
-    The watermark of a micro-batch is the latest pickup seen in earlier
-    micro-batches minus ``lateness``; a trip whose pickup lies before it is
-    routed to ``out_dir/late`` instead of being counted.  Each micro-batch
-    writes its partial counts, its late trips and its latest pickup to its own
-    ``batch_id=<n>`` folders, so a replayed batch replaces its own output and
-    the next batch reads the watermark of committed batches only.
+    The watermark of a micro-batch is the latest plausible pickup of earlier
+    micro-batches minus ``lateness``.  A trip whose pickup lies before it goes
+    to ``out_dir/late`` instead of being counted.  A pickup after ``horizon``
+    (default: one day after the run starts) cannot be real; it goes to
+    ``out_dir/future`` and never moves the watermark, so one bad clock cannot
+    mark every later trip as late.
+
+    State is bounded: ``out_dir/open`` holds, per micro-batch, the counts of the
+    windows that can still receive trips; a window that ends before the new
+    watermark is written once to ``out_dir/final`` and leaves the state.  Every
+    output of micro-batch ``n`` goes to its own ``batch_id=n`` folder, so a
+    replayed micro-batch replaces exactly its own output.
     """
-    counts_sink = batch_partition_sink(f"{out_dir}/counts")
-    late_sink = batch_partition_sink(f"{out_dir}/late")
-    marks_sink = batch_partition_sink(f"{out_dir}/marks")
+    limit = horizon or (dt.datetime.now(dt.timezone.utc).replace(tzinfo=None) + dt.timedelta(days=1))
     pickup = F.col("tpep_pickup_datetime")
+    delay = F.expr(f"INTERVAL {lateness}")
 
     def write(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        watermark = None
-        if batch_id > 0:
-            marks = spark.read.parquet(f"{out_dir}/marks").where(F.col("batch_id") < batch_id)
-            latest = marks.agg(F.max("latest")).first()[0]
-            if latest is not None:
-                watermark = spark.range(1).select(
-                    (ts_literal(latest) - F.expr(f"INTERVAL {lateness}")).alias("w")).first()[0]
+        previous_mark = latest_batch_output(spark, f"{out_dir}/marks", batch_id)
+        latest_before = previous_mark.first()["latest"] if previous_mark is not None else None
+        open_before = latest_batch_output(spark, f"{out_dir}/open", batch_id)
+
         rows = batch.persist()
-        late = pickup < ts_literal(watermark) if watermark is not None else F.lit(False)
-        late_sink(rows.where(late), batch_id)
-        on_time = rows.where(~late)
-        counts_sink(on_time.groupBy(F.window(pickup, "1 hour").start.alias("window_start"))
-                    .agg(F.count(F.lit(1)).alias("trips")), batch_id)
-        marks_sink(rows.agg(F.max(pickup).alias("latest")), batch_id)
+        future = pickup > ts_literal(limit)
+        late = (pickup < ts_literal(latest_before) - delay) if latest_before is not None else F.lit(False)
+        batch_partition_sink(f"{out_dir}/future")(rows.where(future), batch_id)
+        batch_partition_sink(f"{out_dir}/late")(rows.where(~future & late), batch_id)
+        on_time = rows.where(~future & ~late)
+
+        latest_now = on_time.agg(F.max(pickup)).first()[0]
+        if latest_before is not None and (latest_now is None or latest_now < latest_before):
+            latest_now = latest_before
+        counts = (on_time.groupBy(F.window(pickup, "1 hour").start.alias("window_start"))
+                  .agg(F.count(F.lit(1)).alias("trips")))
+        if open_before is not None:
+            counts = (counts.unionByName(open_before).groupBy("window_start")
+                      .agg(F.sum("trips").cast("bigint").alias("trips")))
+        counts = counts.persist()
+        closes = (F.col("window_start") + F.expr("INTERVAL 1 HOUR")
+                  <= ts_literal(latest_now) - delay) if latest_now is not None else F.lit(False)
+        batch_partition_sink(f"{out_dir}/final")(counts.where(closes), batch_id)
+        batch_partition_sink(f"{out_dir}/open")(counts.where(~closes), batch_id)
+        marks = spark.createDataFrame([(latest_now,)], "latest timestamp_ntz")
+        batch_partition_sink(f"{out_dir}/marks")(marks, batch_id)
+        counts.unpersist()
         rows.unpersist()
 
     writer = trips.writeStream.foreachBatch(write).option("checkpointLocation", checkpoint)
@@ -222,12 +251,20 @@ def run_late_trips(trips: DataFrame, out_dir: str, checkpoint: str, lateness: st
 
 
 def read_late_trips(spark: SparkSession, out_dir: str) -> DataFrame:
-    """Per hour window: trips counted on time and trips routed aside as too late."""
-    counts = (spark.read.parquet(f"{out_dir}/counts").groupBy("window_start")
-              .agg(F.sum("trips").cast("bigint").alias("trips")))
-    late = (spark.read.parquet(f"{out_dir}/late")
-            .groupBy(F.window("tpep_pickup_datetime", "1 hour").start.alias("window_start"))
-            .agg(F.count(F.lit(1)).alias("late_trips")))
-    return (counts.join(late, "window_start", "full")
-            .select("window_start", F.coalesce("trips", F.lit(0)).alias("trips"),
-                    F.coalesce("late_trips", F.lit(0)).alias("late_trips")))
+    """Per hour window: trips counted (final and still open windows), trips routed
+    aside as too late, and trips set aside for an impossible future pickup."""
+    counted = spark.read.parquet(f"{out_dir}/final").drop("batch_id")
+    still_open = latest_batch_output(spark, f"{out_dir}/open", 1 << 62)
+    if still_open is not None:
+        counted = counted.unionByName(still_open)
+    counted = counted.groupBy("window_start").agg(F.sum("trips").cast("bigint").alias("trips"))
+
+    def per_window(folder: str, name: str) -> DataFrame:
+        return (spark.read.parquet(f"{out_dir}/{folder}")
+                .groupBy(F.window("tpep_pickup_datetime", "1 hour").start.alias("window_start"))
+                .agg(F.count(F.lit(1)).alias(name)))
+
+    out = (counted.join(per_window("late", "late_trips"), "window_start", "full")
+           .join(per_window("future", "future_trips"), "window_start", "full"))
+    return out.select("window_start", *[F.coalesce(c, F.lit(0)).cast("bigint").alias(c)
+                                        for c in ["trips", "late_trips", "future_trips"]])

@@ -64,21 +64,29 @@ def test_aggregate_stream_resumes_across_waves(spark, sf001):
 def test_late_trips_routed_aside(spark):
     landing, out, ck = fresh_path(spark, "l"), fresh_path(spark, "o"), fresh_path(spark, "c")
     schema = "tpep_pickup_datetime timestamp_ntz, pulocation_id int"
-    # Pickups made up for the test, arriving in three waves.
+    # Pickups made up for the test, arriving in four waves.
     waves = [
         [(dt.datetime(2020, 1, 1, 10, 5), 1), (dt.datetime(2020, 1, 1, 12, 0), 1)],
-        [(dt.datetime(2020, 1, 1, 13, 0), 2), (dt.datetime(2020, 1, 1, 4, 0), 2)],   # 04:00 is > 6 h late
+        [(dt.datetime(2020, 1, 1, 13, 0), 2), (dt.datetime(2020, 1, 1, 4, 0), 2),    # 04:00 is > 6 h late
+         (dt.datetime(2088, 1, 1, 0, 0), 9)],                                        # impossible, set aside
         [(dt.datetime(2020, 1, 1, 7, 30), 3)],                                       # within 6 h of 13:00
+        [(dt.datetime(2020, 1, 2, 9, 0), 4)],                                        # closes the 1 Jan windows
     ]
     for i, rows in enumerate(waves):
         _write_wave(spark, spark.createDataFrame(rows, schema), landing, f"w{i}")
         stream = parquet_stream(spark, landing, spark.createDataFrame([], schema).schema,
                                 max_files_per_trigger=1, recursive=True)
-        jobs.run_late_trips(stream, out, ck, "6 hours")
-    got = {r.window_start: (r.trips, r.late_trips) for r in jobs.read_late_trips(spark, out).collect()}
-    assert got[dt.datetime(2020, 1, 1, 4)] == (0, 1)
-    assert got[dt.datetime(2020, 1, 1, 7)] == (1, 0)
-    assert sum(t for t, _ in got.values()) == 4
+        jobs.run_late_trips(stream, out, ck, "6 hours", horizon=dt.datetime(2030, 1, 1))
+    got = {r.window_start: (r.trips, r.late_trips, r.future_trips) for r in jobs.read_late_trips(spark, out).collect()}
+    assert got[dt.datetime(2020, 1, 1, 4)] == (0, 1, 0)
+    assert got[dt.datetime(2020, 1, 1, 7)] == (1, 0, 0)
+    assert got[dt.datetime(2088, 1, 1, 0)] == (0, 0, 1)
+    assert sum(t for t, _, _ in got.values()) == 5
+    # the 1 January windows were finalised and left the open state
+    final = spark.read.parquet(f"{out}/final").select("window_start").collect()
+    assert {r.window_start.date() for r in final} == {dt.date(2020, 1, 1)}
+    still_open = jobs.latest_batch_output(spark, f"{out}/open", 1 << 62).collect()
+    assert [r.window_start for r in still_open] == [dt.datetime(2020, 1, 2, 9)]
 
 
 def test_ingest_stream_equals_batch(spark, sf001, scratch):
