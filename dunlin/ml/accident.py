@@ -23,6 +23,7 @@ import os
 import uuid
 
 from pyspark.ml.feature import StringIndexerModel, VectorAssembler
+from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -166,13 +167,15 @@ def train_tracked_job(spark: SparkSession, data_dir: str, model_path: str | None
                       log_path or work_path(spark, "runs", "accident"))
 
 
-def score(model, drivers: DataFrame) -> DataFrame:
-    """Every input column plus ``prediction``; NULL when a numeric feature is missing."""
+def score(model, drivers: DataFrame, with_probability: bool = False) -> DataFrame:
+    """Every input column plus ``prediction`` (and, if asked, ``probability`` of an
+    accident); NULL when a numeric feature is missing."""
     complete = F.lit(True)
     for c in NUMERIC:
         complete = complete & F.col(c).isNotNull()
     scored = model.transform(drivers)
-    return scored.select(*drivers.columns, F.when(complete, F.col("prediction")).alias("prediction"))
+    extra = [F.when(complete, vector_to_array("probability")[1]).alias("probability")] if with_probability else []
+    return scored.select(*drivers.columns, F.when(complete, F.col("prediction")).alias("prediction"), *extra)
 
 
 def score_job(spark: SparkSession, data_dir: str, model_path: str | None = None,

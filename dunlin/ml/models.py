@@ -40,16 +40,18 @@ def classifier(family: str, label: str, seed: int):
     raise ValueError(f"unknown family {family!r}")
 
 
-def build_pipeline(categorical: list[str], feature_order: list[str], estimator) -> Pipeline:
+def build_pipeline(categorical: list[str], feature_order: list[str], estimator,
+                   handle_invalid: str = "keep") -> Pipeline:
     """Indexers for ``categorical`` (``<c>_index``), an assembler of ``feature_order``
     (which names the index columns where they go) and ``estimator``.
 
-    Unseen or NULL categories take an extra index and NULL numbers become NaN
-    instead of failing the job.
+    With ``handle_invalid='keep'`` unseen or NULL categories take an extra index
+    (which must still fit in ``maxBins``) and NULL numbers become NaN instead of
+    failing the job; ``'error'`` fails on them and ``'skip'`` drops their rows.
     """
     indexer = StringIndexer(inputCols=categorical, outputCols=[f"{c}_index" for c in categorical],
-                            handleInvalid="keep", stringOrderType="frequencyDesc")
-    assembler = VectorAssembler(inputCols=feature_order, outputCol="features", handleInvalid="keep")
+                            handleInvalid=handle_invalid, stringOrderType="frequencyDesc")
+    assembler = VectorAssembler(inputCols=feature_order, outputCol="features", handleInvalid=handle_invalid)
     return Pipeline(stages=[indexer, assembler, estimator])
 
 

@@ -79,16 +79,18 @@ def _check_or_drop(df: DataFrame, valid, message: str, strict: bool) -> DataFram
     return df.where(valid)
 
 
-def monthly_tips(trips: DataFrame, year: int = 2020, strict: bool = True) -> DataFrame:
-    """Mean tip per pickup month ('2020-3') and payment type name.
+def monthly_tips(trips: DataFrame, year: int = 2020, strict: bool = True, pad_month: bool = False) -> DataFrame:
+    """Mean tip per pickup month ('2020-3', or '2020-03' with ``pad_month``) and
+    payment type name.
 
     Rows of ``year`` with a payment code take part; zero and negative tips count.
     A taking-part row with a code outside the list or without a tip is invalid:
     ``strict`` fails the job on it, otherwise it is dropped.
     """
     name = decode(F.col("payment_type"), PAYMENT_NAMES)
+    month = month_label(_pickup()) if pad_month else month_key(_pickup())
     taking = (picked_up_between(trips, *year_bounds(year)).where(F.col("payment_type").isNotNull())
-              .select(month_key(_pickup()).alias("month"), name.alias("payment_type"), "tip_amount"))
+              .select(month.alias("month"), name.alias("payment_type"), "tip_amount"))
     valid = F.col("payment_type").isNotNull() & F.col("tip_amount").isNotNull()
     checked = _check_or_drop(taking, valid, "trip with an unknown payment code or no tip", strict)
     return checked.groupBy("month", "payment_type").agg(F.avg("tip_amount").alias("tip_average_amount"))

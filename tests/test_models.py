@@ -107,3 +107,14 @@ def test_accident_scoring(spark, sf001, accident_run):
             assert r.prediction is None
         else:
             assert r.prediction in (0.0, 1.0)
+
+
+def test_accident_probability_column(spark, sf001, accident_run):
+    model_path, _, _ = accident_run
+    test = read_table(spark, sf001, "drivers_test")
+    rows = accident.score(load_model(model_path), test, with_probability=True).collect()
+    for r in rows:
+        if r.prediction is None:
+            assert r.probability is None
+        else:
+            assert 0.0 <= r.probability <= 1.0 and (r.probability > 0.5) == (r.prediction == 1.0)

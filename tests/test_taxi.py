@@ -165,3 +165,8 @@ def test_reports_on_the_fact_prune_partitions(spark, sf001):
     plan = on_fact._jdf.queryExecution().executedPlan().toString()
     scans = [line for line in plan.splitlines() if "FileScan" in line]
     assert scans and all("PartitionFilters: [" in s and "dt#" in s.split("PartitionFilters: [")[1] for s in scans)
+
+
+def test_padded_month_labels(spark, sf0001):
+    rows = taxi.monthly_tips(read_table(spark, sf0001, "trips"), strict=False, pad_month=True).collect()
+    assert rows and all(len(r.month) == 7 and r.month[4] == "-" for r in rows)
