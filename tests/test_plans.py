@@ -43,5 +43,7 @@ def test_top_k_takes_ordered(spark, sf001):
 
 
 def test_quality_report_reads_once(spark, sf001):
+    # Earlier jobs may have cached the same report; plan it from the files.
+    spark.catalog.clearCache()
     plan = _plan(catalog.quality_report(read_table(spark, sf001, "products")))
     assert len(_scans(plan)) == 1
