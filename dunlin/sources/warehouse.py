@@ -122,3 +122,29 @@ def reload_days(spark: SparkSession, fact: str, raw: str, days: list[str | dt.da
         if d not in seen:
             seen.add(d)
             load_day(spark, fact, raw, d, mode="replace")
+
+
+def revenue_by_payment_sql(database: str, day: str | dt.date, whole_day: bool = False) -> str:
+    """Total amount per payment name over the fact table, ascending, as SQL.
+
+    Written as a comma join with the key equality in WHERE, as warehouse
+    scripts often are; the optimizer plans it as an equi-join with the small
+    payment table broadcast.  The ``dt`` predicate prunes the fact's partitions.
+    By default only pickups at midnight of ``day`` count; ``whole_day`` takes
+    the calendar day.
+    """
+    d = as_date(day).isoformat()
+    pickup = (f"t.tpep_pickup_datetime = TIMESTAMP_NTZ'{d} 00:00:00'" if not whole_day else
+              f"t.tpep_pickup_datetime >= TIMESTAMP_NTZ'{d} 00:00:00' "
+              f"AND t.tpep_pickup_datetime < TIMESTAMP_NTZ'{(as_date(day) + dt.timedelta(days=1)).isoformat()} 00:00:00'")
+    return (f"SELECT p.name, sum(t.total_amount) AS total_sum_amount "
+            f"FROM {database}.{FACT_TABLE} t, {database}.payment p "
+            f"WHERE t.payment_type = p.id AND t.dt = DATE'{d}' AND {pickup} "
+            f"GROUP BY p.name ORDER BY total_sum_amount")
+
+
+def trips_by_payment_sql(database: str) -> str:
+    """Trips per payment name over the whole fact table, most frequent first, as SQL."""
+    return (f"SELECT count(*) AS trip_count, p.name FROM {database}.{FACT_TABLE} t "
+            f"JOIN {database}.payment p ON t.payment_type = p.id "
+            f"GROUP BY p.name ORDER BY trip_count DESC, p.name")

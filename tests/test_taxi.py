@@ -170,3 +170,22 @@ def test_reports_on_the_fact_prune_partitions(spark, sf001):
 def test_padded_month_labels(spark, sf0001):
     rows = taxi.monthly_tips(read_table(spark, sf0001, "trips"), strict=False, pad_month=True).collect()
     assert rows and all(len(r.month) == 7 and r.month[4] == "-" for r in rows)
+
+
+def test_warehouse_sql_reports(spark, sf001):
+    from dunlin.sources import warehouse
+    database = "taxi_sql_" + fresh_path(spark, "x")[-8:]
+    location = fresh_path(spark, "wh")
+    days = ["2021-01-19", "2021-01-20"]
+    fact = taxi.partition_reload(spark, table_path(sf001, "trips"), database, location, days)
+    warehouse.load_dimensions(spark, database)
+    for whole_day in (False, True):
+        by_sql = spark.sql(warehouse.revenue_by_payment_sql(database, "2021-01-19", whole_day))
+        by_frame = taxi.revenue_by_payment(fact, "2021-01-19", whole_day).collect()
+        got = by_sql.collect()
+        assert [r.name for r in got] == [r.name for r in by_frame]
+        assert [r.total_sum_amount for r in got] == pytest.approx([r.total_sum_amount for r in by_frame], rel=1e-9)
+        plan = by_sql._jdf.queryExecution().executedPlan().toString()
+        assert "BroadcastHashJoin" in plan and "CartesianProduct" not in plan and "NestedLoop" not in plan
+    counts = spark.sql(warehouse.trips_by_payment_sql(database)).collect()
+    assert counts == taxi.trips_by_payment(fact).collect()
