@@ -185,13 +185,20 @@ def read_ingested(spark: SparkSession, table_dir: str) -> DataFrame:
 # Counts with a lateness limit and side outputs for late and impossible trips
 
 
-def latest_batch_output(spark: SparkSession, folder: str, before: int):
-    """The rows written by the latest micro-batch before ``before``, or None."""
-    if not path_exists(spark, folder):
+ASIDE_SCHEMA = "tpep_pickup_datetime timestamp_ntz, batch_id int, route string"
+COUNTS_SCHEMA = "window_start timestamp_ntz, trips bigint, latest timestamp_ntz, batch_id int, state string"
+
+
+def open_windows(spark: SparkSession, out_dir: str, before: int) -> DataFrame | None:
+    """The open-window state left by the latest micro-batch before ``before``, or None."""
+    if not path_exists(spark, f"{out_dir}/counts"):
+        return None
+    counts = spark.read.schema(COUNTS_SCHEMA).parquet(f"{out_dir}/counts")
+    last = counts.where(F.col("batch_id") < before).agg(F.max("batch_id")).first()[0]
+    if last is None:
         return None
-    written = spark.read.parquet(folder).where(F.col("batch_id") < before)
-    last = written.agg(F.max("batch_id")).first()[0]
-    return None if last is None else written.where(F.col("batch_id") == last).drop("batch_id")
+    return (counts.where((F.col("batch_id") == last) & (F.col("state") == "open"))
+            .select("window_start", "trips", "latest"))
 
 
 def run_late_trips(trips: DataFrame, out_dir: str, checkpoint: str, lateness: str = "6 hours",
@@ -199,17 +206,19 @@ def run_late_trips(trips: DataFrame, out_dir: str, checkpoint: str, lateness: st
     """Hourly pickup counts that accept a trip only if it is not too late.
 
     The watermark of a micro-batch is the latest plausible pickup of earlier
-    micro-batches minus ``lateness``.  A trip whose pickup lies before it goes
-    to ``out_dir/late`` instead of being counted.  A pickup after ``horizon``
-    (default: one day after the run starts) cannot be real; it goes to
-    ``out_dir/future`` and never moves the watermark, so one bad clock cannot
-    mark every later trip as late.
-
-    State is bounded: ``out_dir/open`` holds, per micro-batch, the counts of the
-    windows that can still receive trips; a window that ends before the new
-    watermark is written once to ``out_dir/final`` and leaves the state.  Every
-    output of micro-batch ``n`` goes to its own ``batch_id=n`` folder, so a
-    replayed micro-batch replaces exactly its own output.
+    micro-batches minus ``lateness``.  A trip whose pickup lies before it is
+    routed aside as ``late`` instead of being counted.  A pickup after
+    ``horizon`` (default: one day after the run starts) cannot be real; it is
+    routed aside as ``future`` and never moves the watermark, so one bad clock
+    cannot mark every later trip as late.
+
+    State is bounded: the ``open`` counts are the windows that can still
+    receive trips, each with its latest pickup (the latest pickup overall is
+    always in an open window, so it is the watermark's source).  A window that
+    ends before the new watermark is written once as ``final`` and leaves the
+    state.  Micro-batch ``n`` writes ``out_dir/aside/batch_id=n`` (by route)
+    and ``out_dir/counts/batch_id=n`` (by state), so a replayed micro-batch
+    replaces exactly its own output.
     """
     limit = horizon or (dt.datetime.now(dt.timezone.utc).replace(tzinfo=None) + dt.timedelta(days=1))
     pickup = F.col("tpep_pickup_datetime")
@@ -217,32 +226,28 @@ def run_late_trips(trips: DataFrame, out_dir: str, checkpoint: str, lateness: st
 
     def write(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        previous_mark = latest_batch_output(spark, f"{out_dir}/marks", batch_id)
-        latest_before = previous_mark.first()["latest"] if previous_mark is not None else None
-        open_before = latest_batch_output(spark, f"{out_dir}/open", batch_id)
-
-        rows = batch.persist()
-        future = pickup > ts_literal(limit)
-        late = (pickup < ts_literal(latest_before) - delay) if latest_before is not None else F.lit(False)
-        batch_partition_sink(f"{out_dir}/future")(rows.where(future), batch_id)
-        batch_partition_sink(f"{out_dir}/late")(rows.where(~future & late), batch_id)
-        on_time = rows.where(~future & ~late)
-
-        latest_now = on_time.agg(F.max(pickup)).first()[0]
-        if latest_before is not None and (latest_now is None or latest_now < latest_before):
-            latest_now = latest_before
-        counts = (on_time.groupBy(F.window(pickup, "1 hour").start.alias("window_start"))
-                  .agg(F.count(F.lit(1)).alias("trips")))
+        open_before = open_windows(spark, out_dir, batch_id)
+        latest_before = open_before.agg(F.max("latest")).first()[0] if open_before is not None else None
+
+        route = F.when(pickup > ts_literal(limit), F.lit("future"))
+        if latest_before is not None:
+            route = route.when(pickup < ts_literal(latest_before) - delay, F.lit("late"))
+        rows = batch.select(pickup, route.alias("route")).persist()
+        (rows.where(F.col("route").isNotNull()).write.mode("overwrite").partitionBy("route")
+         .parquet(f"{out_dir}/aside/batch_id={batch_id}"))
+
+        counts = (rows.where(F.col("route").isNull())
+                  .groupBy(F.window(pickup, "1 hour").start.alias("window_start"))
+                  .agg(F.count(F.lit(1)).alias("trips"), F.max(pickup).alias("latest")))
         if open_before is not None:
             counts = (counts.unionByName(open_before).groupBy("window_start")
-                      .agg(F.sum("trips").cast("bigint").alias("trips")))
+                      .agg(F.sum("trips").cast("bigint").alias("trips"), F.max("latest").alias("latest")))
         counts = counts.persist()
-        closes = (F.col("window_start") + F.expr("INTERVAL 1 HOUR")
-                  <= ts_literal(latest_now) - delay) if latest_now is not None else F.lit(False)
-        batch_partition_sink(f"{out_dir}/final")(counts.where(closes), batch_id)
-        batch_partition_sink(f"{out_dir}/open")(counts.where(~closes), batch_id)
-        marks = spark.createDataFrame([(latest_now,)], "latest timestamp_ntz")
-        batch_partition_sink(f"{out_dir}/marks")(marks, batch_id)
+        latest_now = counts.agg(F.max("latest")).first()[0]
+        closes = (F.col("window_start") + F.expr("INTERVAL 1 HOUR") <= ts_literal(latest_now) - delay
+                  if latest_now is not None else F.lit(False))
+        (counts.withColumn("state", F.when(closes, F.lit("final")).otherwise(F.lit("open")))
+         .write.mode("overwrite").partitionBy("state").parquet(f"{out_dir}/counts/batch_id={batch_id}"))
         counts.unpersist()
         rows.unpersist()
 
@@ -253,18 +258,14 @@ def run_late_trips(trips: DataFrame, out_dir: str, checkpoint: str, lateness: st
 def read_late_trips(spark: SparkSession, out_dir: str) -> DataFrame:
     """Per hour window: trips counted (final and still open windows), trips routed
     aside as too late, and trips set aside for an impossible future pickup."""
-    counted = spark.read.parquet(f"{out_dir}/final").drop("batch_id")
-    still_open = latest_batch_output(spark, f"{out_dir}/open", 1 << 62)
-    if still_open is not None:
-        counted = counted.unionByName(still_open)
-    counted = counted.groupBy("window_start").agg(F.sum("trips").cast("bigint").alias("trips"))
-
-    def per_window(folder: str, name: str) -> DataFrame:
-        return (spark.read.parquet(f"{out_dir}/{folder}")
-                .groupBy(F.window("tpep_pickup_datetime", "1 hour").start.alias("window_start"))
-                .agg(F.count(F.lit(1)).alias(name)))
-
-    out = (counted.join(per_window("late", "late_trips"), "window_start", "full")
-           .join(per_window("future", "future_trips"), "window_start", "full"))
+    counts = spark.read.schema(COUNTS_SCHEMA).parquet(f"{out_dir}/counts")
+    last = counts.agg(F.max("batch_id")).first()[0]
+    counted = (counts.where((F.col("state") == "final") | (F.col("batch_id") == last))
+               .groupBy("window_start").agg(F.sum("trips").cast("bigint").alias("trips")))
+    aside = (spark.read.schema(ASIDE_SCHEMA).parquet(f"{out_dir}/aside")
+             .groupBy(F.window("tpep_pickup_datetime", "1 hour").start.alias("window_start"))
+             .agg(F.count_if(F.col("route") == "late").alias("late_trips"),
+                  F.count_if(F.col("route") == "future").alias("future_trips")))
+    out = counted.join(aside, "window_start", "full")
     return out.select("window_start", *[F.coalesce(c, F.lit(0)).cast("bigint").alias(c)
                                         for c in ["trips", "late_trips", "future_trips"]])

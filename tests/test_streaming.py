@@ -83,9 +83,10 @@ def test_late_trips_routed_aside(spark):
     assert got[dt.datetime(2088, 1, 1, 0)] == (0, 0, 1)
     assert sum(t for t, _, _ in got.values()) == 5
     # the 1 January windows were finalised and left the open state
-    final = spark.read.parquet(f"{out}/final").select("window_start").collect()
+    counts = spark.read.schema(jobs.COUNTS_SCHEMA).parquet(f"{out}/counts")
+    final = counts.where("state = 'final'").collect()
     assert {r.window_start.date() for r in final} == {dt.date(2020, 1, 1)}
-    still_open = jobs.latest_batch_output(spark, f"{out}/open", 1 << 62).collect()
+    still_open = jobs.open_windows(spark, out, 1 << 30).collect()
     assert [r.window_start for r in still_open] == [dt.datetime(2020, 1, 2, 9)]
 
 
