@@ -191,6 +191,11 @@ COUNTS_SCHEMA = "window_start timestamp_ntz, trips bigint, latest timestamp_ntz,
 
 def open_windows(spark: SparkSession, out_dir: str, before: int) -> DataFrame | None:
     """The open-window state left by the latest micro-batch before ``before``, or None."""
+    previous = f"{out_dir}/counts/batch_id={before - 1}"
+    if before > 0 and path_exists(spark, previous):
+        # Micro-batches commit in order, so the previous one's output is complete.
+        state = spark.read.schema(COUNTS_SCHEMA).option("basePath", f"{out_dir}/counts").parquet(previous)
+        return state.where(F.col("state") == "open").select("window_start", "trips", "latest")
     if not path_exists(spark, f"{out_dir}/counts"):
         return None
     counts = spark.read.schema(COUNTS_SCHEMA).parquet(f"{out_dir}/counts")
