@@ -621,22 +621,23 @@ def min_hops_job(spark: SparkSession, data_dir: str) -> DataFrame:
 # Weekday extract
 
 
-def weekday_extract(flights: DataFrame, run_date: str | dt.date) -> DataFrame:
-    """All flights rows of the run date's weekday (Monday 1 ... Saturday 6), unchanged.
+def weekday_extract(table: DataFrame, run_date: str | dt.date, weekday_col: str = "day_of_week") -> DataFrame:
+    """All rows of the run date's weekday (Monday 1 ... Saturday 6), unchanged.
 
-    The extract runs Monday to Saturday; a Sunday run date returns no rows.  The
-    filter is on the bare column, so it is pushed to the Parquet scan.
+    ``weekday_col`` numbers days Monday 1 to Sunday 7.  The extract runs Monday
+    to Saturday; a Sunday run date returns no rows.  The filter is on the bare
+    column, so it is pushed to the Parquet scan.
     """
     weekday = weekday_of(run_date)
-    selected = flights.select(*FLIGHT_COLUMNS)
     if weekday == 7:
-        return selected.where(F.lit(False))
-    return selected.where(F.col("day_of_week") == weekday)
+        return table.where(F.lit(False))
+    return table.where(F.col(weekday_col) == weekday)
 
 
 def weekday_extract_job(spark: SparkSession, data_dir: str, run_date: str | dt.date | None = None) -> DataFrame:
     """The scheduled daily run: without a run date, today's date is used."""
-    return weekday_extract(read_table(spark, data_dir, "flights"), run_date or dt.date.today())
+    flights = read_table(spark, data_dir, "flights").select(*FLIGHT_COLUMNS)
+    return weekday_extract(flights, run_date or dt.date.today())
 
 
 def weekday_extract_sql(run_date: str | dt.date | None = None) -> str:
