@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from dunlin.operators.dedup import count_copies
+from dunlin.operators.joins import guarded_broadcast
 from dunlin.operators.quality import report_sql, standard_report
 from dunlin.session import work_path
 from dunlin.sources.files import read_table, write_and_keep
@@ -144,3 +145,25 @@ SELECT label, count(*) AS products, count(*) FILTER (WHERE price > 0) AS priced,
        max(price) FILTER (WHERE price > 0) AS max_price
 FROM products GROUP BY label
 """
+
+
+def price_outliers(products: DataFrame, k: float = 1.5, accuracy: int = 10_000) -> DataFrame:
+    """Rows whose positive price lies outside ``[Q1 - k*IQR, Q3 + k*IQR]`` of its type
+    as stored (NULL type is a group), with the type's quartiles.
+
+    Quartiles come from mergeable quantile summaries (rank error at most
+    ``1/accuracy``), one small row per type, broadcast back after its size is
+    checked; a type with a third of the catalogue costs no more than any other.
+    """
+    priced = products.where(F.col("price") > 0)
+    q = F.percentile_approx("price", [0.25, 0.75], accuracy)
+    bounds = (priced.groupBy(F.col("type").alias("b_type")).agg(q.alias("q"))
+              .select("b_type", F.col("q")[0].alias("q1"), F.col("q")[1].alias("q3")))
+    joined = priced.join(guarded_broadcast(bounds), F.col("type").eqNullSafe(F.col("b_type")))
+    iqr = F.col("q3") - F.col("q1")
+    outside = (F.col("price") < F.col("q1") - k * iqr) | (F.col("price") > F.col("q3") + k * iqr)
+    return joined.where(outside).select(*PRODUCT_COLUMNS, "q1", "q3")
+
+
+def price_outliers_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    return price_outliers(_products(spark, data_dir))

@@ -117,3 +117,26 @@ def test_manifest_of_folder(spark, scratch):
     assert got == want
     pages = read_saved_pages(spark, scratch).collect()
     assert sorted(r.page for r in pages) == [1, 2]
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_price_outliers_follow_their_bounds(spark, data_root, folder):
+    data_dir = os.path.join(data_root, folder)
+    products = read_table(spark, data_dir, "products").collect()
+    flagged = catalog.price_outliers_job(spark, data_dir).collect()
+    bounds = {r.type: (r.q1, r.q3) for r in flagged}
+    for r in flagged:
+        q1, q3 = bounds[r.type]
+        assert r.price < q1 - 1.5 * (q3 - q1) or r.price > q3 + 1.5 * (q3 - q1)
+    # every priced row of a flagged type outside the bounds is flagged, once per copy
+    want = [r for r in products if r.price is not None and r.price > 0 and r.type in bounds
+            and not (bounds[r.type][0] - 1.5 * (bounds[r.type][1] - bounds[r.type][0]) <= r.price
+                     <= bounds[r.type][1] + 1.5 * (bounds[r.type][1] - bounds[r.type][0]))]
+    assert len(flagged) == len(want)
+    # the quartiles are actual prices of the type near the exact ranks
+    for t, (q1, q3) in bounds.items():
+        prices = sorted(r.price for r in products if r.type == t and r.price is not None and r.price > 0)
+        n = len(prices)
+        for q, v in ((0.25, q1), (0.75, q3)):
+            assert v in prices
+            assert sum(1 for x in prices if x < v) - 0.01 * n - 1 <= q * n <= sum(1 for x in prices if x <= v) + 0.01 * n + 1
