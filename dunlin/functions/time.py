@@ -29,17 +29,6 @@ def in_year(ts: Column, year: int) -> Column:
     return (ts >= ts_literal(dt.datetime(year, 1, 1))) & (ts < ts_literal(dt.datetime(year + 1, 1, 1)))
 
 
-def on_day(ts: Column, day: str | dt.date) -> Column:
-    """``ts`` falls in calendar day ``day``: [midnight, next midnight)."""
-    start = dt.datetime.combine(as_date(day), dt.time())
-    return (ts >= ts_literal(start)) & (ts < ts_literal(start + dt.timedelta(days=1)))
-
-
-def at_instant(ts: Column, day: str | dt.date) -> Column:
-    """``ts`` equals midnight of ``day`` exactly, as comparing a timestamp with a date string does."""
-    return ts == ts_literal(dt.datetime.combine(as_date(day), dt.time()))
-
-
 def month_key(ts: Column) -> Column:
     """Year and unpadded month, e.g. ``2020-3``."""
     return F.concat_ws("-", F.year(ts).cast("string"), F.month(ts).cast("string"))

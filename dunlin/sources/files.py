@@ -24,12 +24,6 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(data_dir, name))
 
 
-def write_parquet(df: DataFrame, path: str, mode: str = "append") -> None:
-    """Write a mart.  ``append`` adds files, so a re-run adds the rows again;
-    ``overwrite`` replaces the dataset."""
-    df.write.mode(mode).parquet(path)
-
-
 def write_csv_report(df: DataFrame, path: str, header: list[str]) -> None:
     """Write a small report as one headed CSV file, replacing an earlier one.
 
