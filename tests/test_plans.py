@@ -47,3 +47,17 @@ def test_quality_report_reads_once(spark, sf001):
     spark.catalog.clearCache()
     plan = _plan(catalog.quality_report(read_table(spark, sf001, "products")))
     assert len(_scans(plan)) == 1
+
+
+def test_broadcast_only_under_the_bound(spark, sf001):
+    from dunlin.operators.joins import guarded_broadcast
+    flights = read_table(spark, sf001, "flights").select("airline")
+    airlines = read_table(spark, sf001, "airlines")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        small = flights.join(guarded_broadcast(airlines, max_rows=100), flights.airline == airlines.iata_code)
+        large = flights.join(guarded_broadcast(airlines, max_rows=1), flights.airline == airlines.iata_code)
+        assert "BroadcastHashJoin" in _plan(small)
+        assert "BroadcastHashJoin" not in _plan(large)
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
