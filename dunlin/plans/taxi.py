@@ -35,7 +35,7 @@ from dunlin.session import fresh_path, work_path
 from dunlin.sources import trip_csv, warehouse
 from dunlin.sources.files import (read_space_separated, read_table, table_path, write_and_keep,
                                   write_csv_report, write_space_separated)
-from dunlin.sources.schemas import TRIP_COLUMNS
+from dunlin.sources.schemas import TRIP_COLUMNS, TRIP_SCHEMA
 
 REPORT_HEADER = ["Month", "Payment type", "Tip average amount"]
 
@@ -63,7 +63,8 @@ def _dropoff():
 
 
 def _trips(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_table(spark, data_dir, "trips")
+    """The trip export, read with its declared 18-column schema."""
+    return read_table(spark, data_dir, "trips", TRIP_SCHEMA)
 
 
 # --------------------------------------------------------------------------

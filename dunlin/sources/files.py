@@ -19,9 +19,15 @@ def table_path(data_dir: str, name: str) -> str:
     return os.path.join(data_dir, f"{name}.parquet")
 
 
-def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """Read one Parquet table of a data folder; the schema comes from the file footer."""
-    return spark.read.parquet(table_path(data_dir, name))
+def read_table(spark: SparkSession, data_dir: str, name: str, schema: T.StructType | None = None) -> DataFrame:
+    """Read one Parquet table of a data folder.
+
+    Without ``schema`` the types come from the file footer; with a declared
+    schema the columns are read as declared and a file whose types differ
+    fails the read instead of flowing on with other types.
+    """
+    reader = spark.read.schema(schema) if schema is not None else spark.read
+    return reader.parquet(table_path(data_dir, name))
 
 
 def write_csv_report(df: DataFrame, path: str, header: list[str]) -> None:

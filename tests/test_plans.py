@@ -3,10 +3,18 @@ full sort, and a quality report reads its table once."""
 
 from __future__ import annotations
 
+import pytest
+
 from dunlin.plans import catalog, flights, taxi
 from dunlin.sources.files import read_table
 
 
+@pytest.fixture(autouse=True)
+def plans_from_files(spark):
+    """Earlier jobs may have cached the same results; plan from the files."""
+    spark.catalog.clearCache()
+
+
 def _plan(df) -> str:
     return df._jdf.queryExecution().executedPlan().toString()
 
@@ -43,8 +51,6 @@ def test_top_k_takes_ordered(spark, sf001):
 
 
 def test_quality_report_reads_once(spark, sf001):
-    # Earlier jobs may have cached the same report; plan it from the files.
-    spark.catalog.clearCache()
     plan = _plan(catalog.quality_report(read_table(spark, sf001, "products")))
     assert len(_scans(plan)) == 1
 
