@@ -225,19 +225,29 @@ def monthly_tips_from_csv_job(spark: SparkSession, data_dir: str, report_dir: st
 # Raw CSV ingestion
 
 
+def ingest_export(spark: SparkSession, records: DataFrame, table_dir: str) -> tuple[DataFrame, DataFrame]:
+    """Parse the export lines once and write the typed trips to ``table_dir/trips``
+    and the quarantine next to them in ``table_dir/rejects`` (both replaced);
+    returns both tables as written."""
+    parsed = trip_csv.parse_trip_lines(records).persist()
+    trip_csv.rejected_lines(parsed).write.mode("overwrite").parquet(f"{table_dir}/rejects")
+    trip_csv.typed_trips(parsed).write.mode("overwrite").parquet(f"{table_dir}/trips")
+    parsed.unpersist()
+    return spark.read.parquet(f"{table_dir}/trips"), spark.read.parquet(f"{table_dir}/rejects")
+
+
 def trip_csv_ingest_job(spark: SparkSession, data_dir: str, table_dir: str | None = None) -> DataFrame:
     """Typed trips from the raw export lines; the quarantine is written beside them."""
-    out = table_dir or fresh_path(spark, "trip_csv_ingest")
-    parsed = trip_csv.parse_trip_lines(read_table(spark, data_dir, "trip_records")).persist()
-    trip_csv.rejected_lines(parsed).write.mode("overwrite").parquet(f"{out}/rejects")
-    trip_csv.typed_trips(parsed).write.mode("overwrite").parquet(f"{out}/trips")
-    parsed.unpersist()
-    return spark.read.parquet(f"{out}/trips")
+    trips, _ = ingest_export(spark, read_table(spark, data_dir, "trip_records"),
+                             table_dir or fresh_path(spark, "ingest"))
+    return trips
 
 
-def trip_csv_rejects_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    parsed = trip_csv.parse_trip_lines(read_table(spark, data_dir, "trip_records"))
-    return trip_csv.rejected_lines(parsed)
+def trip_csv_rejects_job(spark: SparkSession, data_dir: str, table_dir: str | None = None) -> DataFrame:
+    """The quarantine of the raw export lines, written next to the typed trips."""
+    _, rejects = ingest_export(spark, read_table(spark, data_dir, "trip_records"),
+                               table_dir or fresh_path(spark, "ingest"))
+    return rejects
 
 
 def trip_time_strings_job(spark: SparkSession, data_dir: str) -> DataFrame:
