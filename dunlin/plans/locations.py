@@ -31,6 +31,19 @@ def flatten_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return flatten_pages(_pages(spark, data_dir))
 
 
+# The flattened pages in SQL, with the JSON functions of the SQL engine.
+FLATTEN_SQL = """
+SELECT page, CAST(position AS INTEGER) AS position, (page - 1) * 20 + position AS id,
+       json_extract_string(body, '$.results[' || (position - 1) || '].name') AS name,
+       json_extract_string(body, '$.results[' || (position - 1) || '].type') AS type,
+       json_extract_string(body, '$.results[' || (position - 1) || '].dimension') AS dimension,
+       CAST(json_array_length(body, '$.results[' || (position - 1) || '].residents') AS INTEGER) AS resident_cnt,
+       json_extract_string(body, '$.results[' || (position - 1) || '].created') AS created
+FROM (SELECT page, body, unnest(generate_series(1, CAST(json_array_length(body, '$.results') AS BIGINT))) AS position
+      FROM location_pages)
+"""
+
+
 def by_dimension(locations: DataFrame) -> DataFrame:
     """Per dimension (NULL is a group): locations, total and largest resident count."""
     return locations.groupBy("dimension").agg(
@@ -43,6 +56,13 @@ def by_dimension_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return by_dimension(flatten_pages(_pages(spark, data_dir)))
 
 
+BY_DIMENSION_SQL = f"""
+SELECT dimension, count(*) AS locations, CAST(coalesce(sum(resident_cnt), 0) AS BIGINT) AS total_residents,
+       CAST(coalesce(max(resident_cnt), 0) AS INTEGER) AS max_residents
+FROM ({FLATTEN_SQL}) GROUP BY dimension
+"""
+
+
 def top_residents(locations: DataFrame, k: int = 3) -> DataFrame:
     """The ``k`` locations with most residents, missing counts last, ties by smaller id."""
     ranked = top_k(locations, "resident_cnt", k, ["id"], descending=True, nulls_last=True)
@@ -64,6 +84,12 @@ def top_residents_job(spark: SparkSession, data_dir: str, table: str | None = No
     return refresh_catalog_table(spark, rows, table, TARGET_DDL, "id")
 
 
+TOP_RESIDENTS_SQL = f"""
+SELECT id, name, type, dimension, resident_cnt
+FROM ({FLATTEN_SQL}) ORDER BY resident_cnt DESC NULLS LAST, id LIMIT 3
+"""
+
+
 def manifest_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Manifest of the saved pages, each page standing for the file ``page-<n>.json``."""
     pages = _pages(spark, data_dir)

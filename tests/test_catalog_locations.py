@@ -24,6 +24,9 @@ EXACT = [
     (catalog.type_counts_job, catalog.TYPE_COUNTS_SQL),
     (catalog.price_by_label_job, catalog.PRICE_BY_LABEL_SQL),
     (locations.manifest_job, locations.MANIFEST_SQL),
+    (locations.flatten_job, locations.FLATTEN_SQL),
+    (locations.by_dimension_job, locations.BY_DIMENSION_SQL),
+    (locations.top_residents_job, locations.TOP_RESIDENTS_SQL),
 ]
 
 
