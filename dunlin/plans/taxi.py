@@ -254,6 +254,15 @@ def trip_time_strings_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return trip_csv.time_strings(read_table(spark, data_dir, "trip_records"))
 
 
+TRIP_TIME_STRINGS_SQL = r"""
+SELECT f[1] AS vendor_id, f[2] AS tpep_pickup_datetime, f[3] AS tpep_dropoff_datetime, file_name, line_number
+FROM (SELECT file_name, line_number, string_split(regexp_replace(line, '\r$', ''), ',') AS f,
+             regexp_replace(line, '\r$', '') AS text
+      FROM trip_records WHERE file_name LIKE '%.csv' AND line_number > 1)
+WHERE trim(text) <> ''
+"""
+
+
 # --------------------------------------------------------------------------
 # Payment reports
 

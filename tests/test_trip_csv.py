@@ -73,6 +73,13 @@ def test_rules_on_made_up_lines(records):
         got[("b.csv", 2)].fare_amount == 12.5
 
 
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_time_strings_match_sql(spark, data_root, folder):
+    from tests.oracle import check_against_sql
+    data_dir = os.path.join(data_root, folder)
+    check_against_sql(taxi.trip_time_strings_job(spark, data_dir), data_dir, taxi.TRIP_TIME_STRINGS_SQL)
+
+
 def test_time_strings_keep_quotes(records):
     rows = {(r.file_name, r.line_number): r for r in trip_csv.time_strings(records).collect()}
     assert rows[("b.csv", 2)].vendor_id == '"2"'
