@@ -87,3 +87,24 @@ def feature_vectors(train: DataFrame, test: DataFrame) -> DataFrame:
 
 def feature_vectors_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return feature_vectors(*read_drivers(spark, data_dir))
+
+
+FEATURE_VECTORS_SQL = """
+WITH counts AS (
+  SELECT 'sex' AS col, sex AS value, count(*) AS n FROM drivers_train WHERE sex IS NOT NULL GROUP BY sex
+  UNION ALL
+  SELECT 'car_class', car_class, count(*) FROM drivers_train WHERE car_class IS NOT NULL GROUP BY car_class),
+idx AS (SELECT col, value, row_number() OVER (PARTITION BY col ORDER BY n DESC, value) - 1 AS index FROM counts),
+k AS (SELECT col, count(*) AS k FROM idx GROUP BY col),
+both_sets AS (SELECT *, 'train' AS dataset FROM drivers_train UNION ALL SELECT *, 'test' FROM drivers_test)
+SELECT d.driver_id, d.dataset,
+       [CAST(d.age AS DOUBLE),
+        CAST(coalesce(s.index, (SELECT k FROM k WHERE col = 'sex'), 0) AS DOUBLE),
+        CAST(coalesce(c.index, (SELECT k FROM k WHERE col = 'car_class'), 0) AS DOUBLE),
+        CAST(d.driving_experience AS DOUBLE), CAST(d.speeding_penalties AS DOUBLE),
+        CAST(d.parking_penalties AS DOUBLE), CAST(d.total_car_accident AS DOUBLE)] AS features,
+       d.has_car_accident
+FROM both_sets d
+LEFT JOIN idx s ON s.col = 'sex' AND s.value = d.sex
+LEFT JOIN idx c ON c.col = 'car_class' AND c.value = d.car_class
+"""

@@ -63,6 +63,21 @@ def feature_vectors_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return feature_vectors(_sessions(spark, data_dir))
 
 
+FEATURE_VECTORS_SQL = f"""
+WITH idx AS ({CATEGORY_INDEX_SQL}),
+k AS (SELECT "column", count(*) AS k FROM idx GROUP BY "column")
+SELECT s.session_id,
+       [CAST(s.duration AS DOUBLE), CAST(s.item_info_events AS DOUBLE), CAST(s.select_item_events AS DOUBLE),
+        CAST(s.make_order_events AS DOUBLE), CAST(s.events_per_min AS DOUBLE),
+        CAST(coalesce(p.index, (SELECT k FROM k WHERE "column" = 'platform'), 0) AS DOUBLE),
+        CAST(coalesce(u.index, (SELECT k FROM k WHERE "column" = 'user_type'), 0) AS DOUBLE)] AS features,
+       s.is_bot
+FROM sessions s
+LEFT JOIN idx p ON p."column" = 'platform' AND p.value = s.platform
+LEFT JOIN idx u ON u."column" = 'user_type' AND u.value = s.user_type
+"""
+
+
 def rule_prediction():
     """The fixed stand-in rule: a session that browses items but never orders is a bot."""
     return F.when((F.col("item_info_events") > 0) & (F.col("make_order_events") == 0), 1.0).otherwise(0.0)

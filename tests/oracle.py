@@ -8,6 +8,7 @@ import math
 import os
 
 import duckdb
+import numpy as np
 import pandas as pd
 
 
@@ -24,6 +25,10 @@ def duck_query(data_dir: str, sql: str) -> pd.DataFrame:
 def _norm(value):
     if value is None:
         return None
+    if isinstance(value, np.ma.MaskedArray):
+        return tuple(None if masked else _norm(v) for v, masked in zip(value.data, np.ma.getmaskarray(value)))
+    if isinstance(value, (list, tuple)) or (hasattr(value, "tolist") and getattr(value, "ndim", 0) == 1):
+        return tuple(_norm(v) for v in list(value))
     if isinstance(value, float):
         return None if math.isnan(value) else value
     if hasattr(value, "item") and not isinstance(value, (str, bytes)):
@@ -55,13 +60,24 @@ def _kind(v) -> str:
     return type(v).__name__
 
 
+def _sort_value(v):
+    if _kind(v) == "n":
+        return round(float(v), 6)
+    if isinstance(v, tuple):
+        return repr(v)
+    return v
+
+
 def _sort_key(row: tuple):
-    return tuple((v is None, _kind(v), round(float(v), 6) if _kind(v) == "n" else v) for v in row)
+    return tuple((v is None, _kind(v), _sort_value(v)) for v in row)
 
 
 def _close(a, b, rel: float) -> bool:
     if a is None or b is None:
         return a is None and b is None
+    if isinstance(a, tuple) or isinstance(b, tuple):
+        return (isinstance(a, tuple) and isinstance(b, tuple) and len(a) == len(b)
+                and all(_close(x, y, rel) for x, y in zip(a, b)))
     if isinstance(a, float) or isinstance(b, float):
         return math.isclose(float(a), float(b), rel_tol=rel, abs_tol=rel)
     return a == b

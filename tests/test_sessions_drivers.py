@@ -22,6 +22,8 @@ EXACT = [
     (drivers.accident_rate_job, drivers.ACCIDENT_RATE_SQL),
     (drivers.quality_report_job, drivers.QUALITY_REPORT_SQL),
     (drivers.rule_metrics_job, drivers.RULE_METRICS_SQL),
+    (sessions.feature_vectors_job, sessions.FEATURE_VECTORS_SQL),
+    (drivers.feature_vectors_job, drivers.FEATURE_VECTORS_SQL),
 ]
 
 
