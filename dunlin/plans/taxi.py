@@ -35,7 +35,7 @@ from dunlin.session import fresh_path, work_path
 from dunlin.sources import trip_csv, warehouse
 from dunlin.sources.files import (read_space_separated, read_table, table_path, write_and_keep,
                                   write_csv_report, write_space_separated)
-from dunlin.sources.schemas import TRIP_COLUMNS, TRIP_SCHEMA
+from dunlin.sources.schemas import TRIP_COLUMNS, TRIP_FIELDS, TRIP_SCHEMA
 
 REPORT_HEADER = ["Month", "Payment type", "Tip average amount"]
 
@@ -250,6 +250,70 @@ def trip_csv_rejects_job(spark: SparkSession, data_dir: str, table_dir: str | No
     return rejects
 
 
+# The export's lines split into fields in SQL: a tokenizing regex takes either
+# a quoted field (doubled quotes inside) or a run of other characters, each
+# followed by a comma; quotes are then removed.
+_FIELDS_SQL = r"""
+WITH lines AS (
+  SELECT file_name, line_number, line, regexp_replace(line, '\r$', '') AS text
+  FROM trip_records WHERE file_name LIKE '%.csv' AND line_number > 1),
+split AS (
+  SELECT file_name, line_number, line,
+         list_transform(regexp_extract_all(text || ',', '("(?:[^"]|"")*"|[^,"]*),', 1),
+                        lambda x: CASE WHEN regexp_full_match(x, '".*"') THEN replace(x[2:-2], '""', '"') ELSE x END) AS f
+  FROM lines WHERE trim(text) <> '')
+SELECT * FROM split
+"""
+
+
+def _ts_ok_sql(i: int) -> str:
+    return (f"(regexp_full_match(f[{i}], '\\d{{4}}-\\d{{2}}-\\d{{2}} \\d{{2}}:\\d{{2}}:\\d{{2}}') "
+            f"AND try_strptime(f[{i}], '%Y-%m-%d %H:%M:%S') IS NOT NULL)")
+
+
+def _reason_sql() -> str:
+    ints = " AND ".join(f"(f[{i}] = '' OR (regexp_full_match(f[{i}], '[+-]?\\d+') "
+                        f"AND TRY_CAST(f[{i}] AS INTEGER) IS NOT NULL))" for i in trip_csv.INTEGER_FIELDS)
+    decs = " AND ".join(f"(f[{i}] = '' OR regexp_full_match(f[{i}], '[+-]?(\\d+\\.?\\d*|\\.\\d+)'))"
+                        for i in trip_csv.DECIMAL_FIELDS)
+    return (f"CASE WHEN len(f) <> 18 THEN 'field_count' "
+            f"WHEN NOT ({_ts_ok_sql(2)} AND {_ts_ok_sql(3)}) THEN 'bad_timestamp' "
+            f"WHEN NOT ({ints} AND {decs}) THEN 'bad_number' END")
+
+
+def _typed_sql() -> str:
+    cols = []
+    for i, (name, dtype) in enumerate(TRIP_FIELDS, start=1):
+        kind = dtype.simpleString()
+        if i in trip_csv.TIMESTAMP_FIELDS:
+            cols.append(f"try_strptime(f[{i}], '%Y-%m-%d %H:%M:%S') AS {name}")
+        elif kind == "string":
+            cols.append(f"NULLIF(f[{i}], '') AS {name}")
+        else:
+            sql_type = "INTEGER" if kind == "int" else "DOUBLE"
+            cols.append(f"TRY_CAST(NULLIF(f[{i}], '') AS {sql_type}) AS {name}")
+    return ", ".join(cols)
+
+
+TRIP_CSV_REJECTS_SQL = (f"SELECT file_name, line_number, line, reason FROM "
+                        f"(SELECT *, {_reason_sql()} AS reason FROM ({_FIELDS_SQL})) WHERE reason IS NOT NULL")
+
+TRIP_CSV_INGEST_SQL = (f"SELECT {_typed_sql()}, file_name, line_number FROM "
+                       f"(SELECT *, {_reason_sql()} AS reason FROM ({_FIELDS_SQL})) WHERE reason IS NULL")
+
+
+MONTHLY_TIPS_FROM_CSV_SQL = f"""
+SELECT concat(year(x.p), '-', month(x.p)) AS month, pay.name AS payment_type,
+       avg(CAST(x.tip AS DOUBLE)) AS tip_average_amount
+FROM (SELECT try_strptime(f[2], '%Y-%m-%d %H:%M:%S') AS p, f[10] AS code, f[14] AS tip
+      FROM ({_FIELDS_SQL}) WHERE len(f) = 18 AND {_ts_ok_sql(2)}) x
+JOIN {PAYMENTS_SQL} pay ON regexp_full_match(x.code, '[+-]?\\d+') AND TRY_CAST(x.code AS INTEGER) = pay.code
+WHERE x.p >= TIMESTAMP '2020-01-01' AND x.p < TIMESTAMP '2021-01-01'
+  AND regexp_full_match(x.tip, '[+-]?(\\d+\\.?\\d*|\\.\\d+)([eE][+-]?\\d+)?')
+GROUP BY ALL
+"""
+
+
 def trip_time_strings_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return trip_csv.time_strings(read_table(spark, data_dir, "trip_records"))
 

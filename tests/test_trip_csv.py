@@ -73,6 +73,16 @@ def test_rules_on_made_up_lines(records):
         got[("b.csv", 2)].fare_amount == 12.5
 
 
+@pytest.mark.parametrize("job,sql", [(taxi.trip_csv_ingest_job, taxi.TRIP_CSV_INGEST_SQL),
+                                     (taxi.trip_csv_rejects_job, taxi.TRIP_CSV_REJECTS_SQL),
+                                     (taxi.monthly_tips_from_csv_job, taxi.MONTHLY_TIPS_FROM_CSV_SQL)])
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_ingest_matches_sql(spark, data_root, folder, job, sql):
+    from tests.oracle import check_against_sql
+    data_dir = os.path.join(data_root, folder)
+    check_against_sql(job(spark, data_dir), data_dir, sql, rel=1e-9)
+
+
 @pytest.mark.parametrize("folder", ["sf0.01", "odd"])
 def test_time_strings_match_sql(spark, data_root, folder):
     from tests.oracle import check_against_sql
