@@ -38,3 +38,18 @@ def test_safe_corr_and_ratio(spark):
     assert got["a"] == pytest.approx(1.0) and got["b"] is None and got["c"] is None and got["d"] is None
     r = spark.range(1).select(ratio(F.lit(1), F.lit(0)).alias("z"), ratio(F.lit(1), F.lit(4)).alias("q")).first()
     assert r.z is None and r.q == 0.25
+
+
+def test_hash_split_and_folds(spark):
+    from collections import Counter
+
+    from dunlin.operators.sampling import hash_fold, hash_split
+    df = spark.range(20000).select(F.col("id").cast("string").alias("key"))
+    split = hash_split(df, "key", [0.5, 0.3, 0.2], 7, ["a", "b", "c"])
+    counts = Counter(r.split for r in split.collect())
+    for name, share in (("a", 0.5), ("b", 0.3), ("c", 0.2)):
+        assert abs(counts[name] - share * 20000) <= 4 * (share * (1 - share) * 20000) ** 0.5
+    again = hash_split(df.repartition(7), "key", [0.5, 0.3, 0.2], 7, ["a", "b", "c"])
+    assert split.exceptAll(again).count() == 0
+    folds = {r.f for r in df.select(hash_fold(F.col("key"), 7, 3).alias("f")).collect()}
+    assert folds == {0, 1, 2}
