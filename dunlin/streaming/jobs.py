@@ -1,16 +1,18 @@
 """Streaming versions of the incremental jobs.
 
-Each ``run_*`` function takes the folder its input lands in, a sink folder and
-a checkpoint folder, processes what has arrived and returns; calling it again
-with the same folders resumes from the checkpoint without losing or repeating
-rows.  Each ``*_job(spark, data_dir)`` streams one table of a data folder (the
-table's file read as the landing source) into sink and checkpoint folders in
-the shared work folder, keyed by the data folder, and returns the sink's
-content.  Running a job again is a restart: it finds nothing new.
-
-Aggregations keep only sums and counts in state, so the state size is the
-number of groups (airlines; months x payment types; hours x zones), not the
-number of rows, and no lateness cutoff is needed for it to stay bounded.
+Each ``run_*`` function takes a stream over a landing folder, a sink folder
+and a checkpoint folder, processes what has arrived and returns; calling it
+again with the same folders resumes from the checkpoint without losing or
+repeating rows.  Each ``*_job(spark, data_dir)`` streams one table of a data
+folder (the table's file read as the landing source) into sink and checkpoint
+folders in the shared work folder, keyed by the data folder, and returns the
+sink's content.  Running a job again is a restart: it finds nothing new.
+
+The running aggregations keep only sums and counts in state, so the state
+size is the number of groups (airlines; months x payment types; hours x
+zones), not the number of rows, and they need no lateness cutoff to stay
+bounded.  The late-trip counts use a cutoff on purpose and drop finished
+windows from their state.
 """
 
 from __future__ import annotations
