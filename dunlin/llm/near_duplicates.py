@@ -11,8 +11,8 @@ shingle sets.
 Texts with equal sets are one class from the start.  In a band's bucket every
 member is first compared with the smallest one only, which joins a group of
 copies with one comparison each.  Buckets that still hold separate components
-are then searched for all pairs across components, so no link between them is
-lost.
+are then compared in full, in blocks that report links and not pairs, so no link
+between components is lost.
 """
 
 from __future__ import annotations
@@ -25,6 +25,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from dunlin.llm.blocks import complete_runs, in_runs, meeting_blocks, only_meeting, spanning_roots
 from dunlin.llm.components import component_ids
 from dunlin.llm.stored import stored
 from dunlin.llm.word_hashing import SPACE_SEPARATED, mix, shingle_hashes, word_blocks
@@ -36,6 +37,8 @@ SAMPLES = BANDS * ROWS_PER_BAND
 SKETCH_BITS = 512
 #: Estimates scatter by about 0.035, so pairs this far below the threshold are never true links.
 SKETCH_SLACK = 0.2
+#: Members of a bucket that are compared in full with as many others at once.
+BLOCK_ROWS = 256
 
 _rng = np.random.default_rng(20240607)
 _FLIPS = _rng.integers(0, 1 << 63, SAMPLES, np.uint64)
@@ -128,6 +131,37 @@ def _confirm(percent: int):
     return overlap
 
 
+def _links_across(percent: int):
+    def compare(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        """Spanning links between members of different components in each bucket, by their full sets."""
+        for rows, bounds in complete_runs(batches, "band"):
+            for start, end in zip(bounds, bounds[1:]):
+                own = rows.iloc[start:end]
+                component = own["component"].to_numpy()
+                linked = _overlapping([np.frombuffer(m, np.uint64) for m in own["members"]], percent)
+                linked = only_meeting(linked & (component[:, None] != component), own)
+                if linked.any():
+                    ids = own["id"].to_numpy()
+                    yield pd.DataFrame({"a": ids[spanning_roots(linked)], "b": ids}).query("a != b")
+    return compare
+
+
+def _overlapping(sets: list[np.ndarray], percent: int, columns: int = 4096) -> np.ndarray:
+    """Which of the sets overlap enough, for all pairs at once."""
+    sizes = np.array([len(s) for s in sets])
+    row = np.repeat(np.arange(len(sets)), sizes)
+    _, column, times = np.unique(np.concatenate(sets), return_inverse=True, return_counts=True)
+    shared = times > 1
+    row, column = row[shared[column]], (np.cumsum(shared) - 1)[column[shared[column]]]
+    common = np.zeros((len(sets), len(sets)), np.float32)
+    for first in range(0, int(shared.sum()), columns):
+        here = (column >= first) & (column < first + columns)
+        holds = np.zeros((len(sets), columns), np.float32)
+        holds[row[here], column[here] - first] = 1
+        common += holds @ holds.T
+    return 100 * common >= percent * (sizes[:, None] + sizes - common)
+
+
 def near_duplicates(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text",
                     words: int = 5, percent: int = 80) -> DataFrame:
     """One row per document: ``id``, ``n_shingles`` and ``component_id``.
@@ -155,25 +189,24 @@ def near_duplicates(docs: DataFrame, id_column: str = "doc_id", text_column: str
     members = stored(texts.join(met.select("id").distinct(), "id", "left_semi")
                      .mapInArrow(_packed_sets(words), "id long, members binary").dropDuplicates(["id"]), "sets")
 
-    def confirmed(pairs: DataFrame) -> DataFrame:
-        return stored(pairs.join(members.select(F.col("id").alias("a"), F.col("members").alias("x")), "a")
-                      .join(members.select(F.col("id").alias("b"), F.col("members").alias("y")), "b")
-                      .where(_confirm(percent)("x", "y")).select("a", "b"), "links")
-
     to_first = met.where("id != first").select(F.col("first").alias("a"), F.col("id").alias("b")).distinct()
     likely = (to_first.join(sketches.alias("x"), F.col("a") == F.col("x.id"))
               .join(sketches.alias("y"), F.col("b") == F.col("y.id")).where(_might_link(percent)).select("a", "b"))
-    links = confirmed(likely)
+    links = stored(likely.join(members.select(F.col("id").alias("a"), F.col("members").alias("x")), "a")
+                   .join(members.select(F.col("id").alias("b"), F.col("members").alias("y")), "b")
+                   .where(_confirm(percent)("x", "y")).select("a", "b"), "links")
 
     placed = stored(met.join(component_ids(links), "id", "left")
                     .select("id", "band", F.coalesce("component_id", "id").alias("component")), "placed")
     mixed = stored(placed.groupBy("band").agg(F.min("component").alias("low"), F.max("component").alias("high"))
                    .where("low < high").select("band"), "mixed-bands")
     apart = stored(placed.join(mixed, "band", "left_semi").join(sketches, "id"), "apart")
-    across = (apart.alias("x").join(apart.alias("y"), (F.col("x.band") == F.col("y.band"))
-                                    & (F.col("x.component") < F.col("y.component")) & _might_link(percent))
-              .select(F.col("x.id").alias("a"), F.col("y.id").alias("b")).distinct())
-    links = links.unionByName(confirmed(across))
+    hopeful = stored(apart.alias("x").join(apart.alias("y"), (F.col("x.band") == F.col("y.band"))
+                                           & (F.col("x.component") != F.col("y.component")) & _might_link(percent),
+                                           "left_semi").select("id", "band", "component"), "hopeful")
+    across = (in_runs(meeting_blocks(hopeful, "band", BLOCK_ROWS).join(members, "id"), "band")
+              .mapInPandas(_links_across(percent), "a long, b long"))
+    links = links.unionByName(stored(across.distinct(), "links-across"))
 
     found = (classes.join(component_ids(links), "id", "left")
              .select("shingles", "set_a", "set_b", F.coalesce("component_id", "id").alias("component_id")))

@@ -28,6 +28,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from dunlin.llm.blocks import complete_runs, in_runs, meeting_blocks, only_meeting, spanning_roots
 from dunlin.llm.components import component_ids
 from dunlin.llm.stored import stored
 from dunlin.llm.word_hashing import mix
@@ -118,46 +119,25 @@ def _met_before(caps: list[np.ndarray], cap: int) -> np.ndarray:
     return member_of @ member_of.T > 0
 
 
-def _spanning_roots(linked: np.ndarray) -> np.ndarray:
-    """The first member that each member reaches by links."""
-    root = np.arange(len(linked))
-    reach = linked | np.eye(len(linked), dtype=bool)
-    while True:
-        smaller = np.where(reach, root, len(root)).min(axis=1)
-        if (smaller == root).all():
-            return root
-        root = smaller
-
-
 def _links_in_caps(threshold: float):
     def compare(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        """Compare the members of each cap block; the rows of a block follow one another."""
-        rest = None
-        for batch in batches:
-            rows = batch if rest is None else pd.concat([rest, batch], ignore_index=True)
-            ends = np.flatnonzero((rows[["cap", "one", "two"]].diff().iloc[1:] != 0).any(axis=1)) + 1
-            last = int(ends[-1]) if len(ends) else 0
-            yield _compare_runs(rows.iloc[:last], [0, *ends], threshold)
-            rest = rows.iloc[last:].reset_index(drop=True)
-        if rest is not None:
-            yield _compare_runs(rest, [0, len(rest)], threshold)
+        for rows, bounds in complete_runs(batches, "cap"):
+            yield _compare_runs(rows, bounds, threshold)
     return compare
 
 
 def _compare_runs(rows: pd.DataFrame, bounds: list[int], threshold: float) -> pd.DataFrame:
     found = []
-    if len(rows):
-        unit, ids, copies, block = _unit(rows["vector"]), *(rows[c].to_numpy() for c in ("id", "copies", "block"))
-        caps, cap, across = rows["caps"].tolist(), rows["cap"].to_numpy(), (rows["one"] != rows["two"]).to_numpy()
+    unit, ids, copies, cap = _unit(rows["vector"]), *(rows[c].to_numpy() for c in ("id", "copies", "cap"))
+    caps = rows["caps"].tolist()
     for start, end in zip(bounds, bounds[1:]):
         own = slice(start, end)
         linked = unit[own] @ unit[own].T >= threshold
         np.fill_diagonal(linked, False)
-        if across[start]:  # members of one block are compared where the block meets itself
-            linked &= block[own][:, None] != block[own]
         if linked.any():
+            linked = only_meeting(linked, rows.iloc[own])
             new = linked & ~_met_before(caps[start:end], cap[start])
-            found.append((ids[own], new @ copies[own], ids[own][_spanning_roots(linked)]))
+            found.append((ids[own], new @ copies[own], ids[own][spanning_roots(linked)]))
     ids, links, roots = map(np.concatenate, zip(*found)) if found else (np.zeros(0, np.int64),) * 3
     frame = pd.DataFrame({"id": ids, "links": links, "root": roots})
     return frame.groupby(["id", "root"], as_index=False)["links"].sum()[["id", "links", "root"]]
@@ -207,16 +187,8 @@ def _links_of_one_length(classes: DataFrame, dimensions: int, count: int, thresh
         return _caps_of(codes, vectors)
 
     members = stored(classes.repartition("id").withColumn("caps", caps_of("vector")), "caps")
-    in_caps = members.select("id", F.explode("caps").alias("cap"))
-    sizes = stored(in_caps.groupBy("cap").agg(F.count("*").alias("members")).where("members > 1")
-                   .select("cap", F.ceil(F.col("members") / BLOCK_ROWS).cast("int").alias("blocks")), "cap-sizes")
-    # Each vector goes to one block of its cap and meets every block there, itself included.
-    placed = (in_caps.join(sizes, "cap")
-              .withColumn("block", F.pmod(F.xxhash64("id", "cap"), F.col("blocks")).cast("int"))
-              .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
-              .select("id", "cap", "block", F.least("block", "other").alias("one"),
-                      F.greatest("block", "other").alias("two")))
-    return (placed.join(members, "id").repartition("cap", "one", "two").sortWithinPartitions("cap", "one", "two")
+    placed = meeting_blocks(members.select("id", F.explode("caps").alias("cap")), "cap", BLOCK_ROWS)
+    return (in_runs(placed.join(members, "id"), "cap")
             .mapInPandas(_links_in_caps(threshold), "id long, links long, root long"))
 
 
