@@ -28,7 +28,7 @@ HIDDEN = 10
 #: Longer words are read in runs of this many bytes.
 LONGEST_RUN = 24
 UNKNOWN = "und"
-_BLOCK_BYTES = 1 << 22
+_BLOCK_BYTES = 1 << 21
 _LETTERS = byte_table(bytes(b for b in range(128) if not chr(b).isalpha()))
 
 

@@ -54,7 +54,9 @@ def _profiles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def _fit_topics(profiles: np.ndarray, topics: int, seed: int = 7, steps: int = 15) -> np.ndarray:
-    """Centres of ``topics`` clusters of unit vectors, by spherical k-means."""
+    """Centres of ``topics`` clusters of unit vectors, by spherical k-means; one at zero without vectors."""
+    if not len(profiles):
+        return np.zeros((1, _SLOTS), np.float32)
     rng = np.random.default_rng(seed)
     centres = profiles[:1]
     while len(centres) < min(topics, len(profiles)):  # far points are likelier starts
