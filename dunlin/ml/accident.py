@@ -10,19 +10,18 @@ training rows and evaluated on the test set.
 The tracked run also saves the fitted pipeline and appends its parameters and
 metrics, one ``(run_id, kind, key, value)`` row each, to a Parquet run log.
 
-The ``*_job`` wrappers share one search per data folder: the first of them
-fits the grid and keeps the model, the chosen setting, the test metrics and
-the holdout scores in the shared work folder; the others read them.  The
-search is seeded and hash-split, so rerunning it gives the same result.
+``train_job`` and ``train_tracked_job`` train on every call.  A finished search
+is kept in the shared work folder under a name that depends on the content of
+both driver tables, so ``grid_scores_job`` reads its scores only while the
+tables are unchanged.  The search is seeded and hash-split, so rerunning it
+gives the same result.
 """
 
 from __future__ import annotations
 
-import hashlib
 import os
 import uuid
 
-from pyspark.ml.feature import StringIndexerModel, VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -31,7 +30,8 @@ from pyspark.sql import types as T
 from dunlin.ml.metrics import weighted_metrics
 from dunlin.ml.models import build_pipeline, classifier, holdout_search, load_model, save_model
 from dunlin.plans.drivers import CATEGORICAL, FEATURES, LABEL, NUMERIC, read_drivers
-from dunlin.session import path_exists, work_path
+from dunlin.session import content_key, path_exists, work_path
+from dunlin.sources.files import table_path, written_once
 from dunlin.sources.schemas import DRIVER_COLUMNS
 
 SEED = 42
@@ -75,57 +75,53 @@ def train(spark: SparkSession, train_df: DataFrame, test_df: DataFrame, grid: di
     return model, chosen, metrics, grid_df
 
 
-def search_path(spark: SparkSession, data_dir: str) -> str:
-    """Folder of the finished search for the drivers of one data folder."""
-    digest = hashlib.sha1(os.path.abspath(data_dir).encode()).hexdigest()[:12]
-    return work_path(spark, "models", f"accident-search-{digest}")
+def drivers_key(spark: SparkSession, data_dir: str) -> str:
+    """Name of the current content of the two driver tables."""
+    return content_key(spark, table_path(data_dir, "drivers_train"), table_path(data_dir, "drivers_test"))
 
 
-def trained_search(spark: SparkSession, data_dir: str) -> str:
-    """Run the seeded search once per data folder and keep its model, chosen setting,
-    test metrics and holdout scores; later jobs read them instead of refitting."""
-    path = search_path(spark, data_dir)
-    if not path_exists(spark, os.path.join(path, "metrics", "_SUCCESS")):
-        model, chosen, metrics, grid_df = train(spark, *read_drivers(spark, data_dir))
-        save_model(model, os.path.join(path, "model"))
-        spark.createDataFrame([(k, int(v)) for k, v in chosen.items()], "param string, value int") \
-            .write.mode("overwrite").parquet(os.path.join(path, "chosen"))
-        grid_df.write.mode("overwrite").parquet(os.path.join(path, "grid_scores"))
-        metrics.write.mode("overwrite").parquet(os.path.join(path, "metrics"))
-    return path
+def run_search(spark: SparkSession, data_dir: str):
+    """Run the search and keep its holdout scores; returns (model, chosen setting, test metrics)."""
+    path = work_path(spark, "models", f"accident-search-{drivers_key(spark, data_dir)}")
+    model, chosen, metrics, grid_df = train(spark, *read_drivers(spark, data_dir))
+    grid_df.write.mode("overwrite").parquet(path)
+    return model, chosen, written_once(metrics)
 
 
 def train_job(spark: SparkSession, data_dir: str, model_path: str | None = None) -> DataFrame:
-    """Four test metrics of the tuned model; saves the model when given a path."""
-    path = trained_search(spark, data_dir)
+    """Four test metrics of the newly tuned model; saves the model when given a path."""
+    model, _, metrics = run_search(spark, data_dir)
     if model_path:
-        save_model(load_model(os.path.join(path, "model")), model_path)
-    return spark.read.parquet(os.path.join(path, "metrics"))
+        save_model(model, model_path)
+    return metrics
 
 
 def grid_scores_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Holdout F1 of every setting of the search."""
-    return spark.read.parquet(os.path.join(trained_search(spark, data_dir), "grid_scores"))
+    """Holdout F1 of every setting of the search over the current driver tables."""
+    path = work_path(spark, "models", f"accident-search-{drivers_key(spark, data_dir)}")
+    if not path_exists(spark, os.path.join(path, "_SUCCESS")):
+        run_search(spark, data_dir)
+    return spark.read.parquet(path)
+
+
+#: What the run log says about a stage, and the parameters that may hold it.
+LOGGED_PARAMS = {"input": ("inputCols", "inputCol"), "output": ("outputCols", "outputCol"),
+                 "features": ("featuresCol",), "label": ("labelCol",)}
+
+
+def _declared(stage, names: tuple[str, ...]) -> str | None:
+    """The value of the first of ``names`` that the stage declares and has a value for."""
+    values = (stage.getOrDefault(n) for n in names if stage.hasParam(n) and stage.isDefined(n))
+    value = next(values, None)
+    return ",".join(value) if isinstance(value, list) else value
 
 
 def stage_params(model) -> list[tuple[str, str]]:
-    """Each fitted stage's kind, description, inputs and outputs or features and label."""
-    out: list[tuple[str, str]] = []
-    for i, stage in enumerate(model.stages):
-        out.append((f"stage_{i}", type(stage).__name__))
-        out.append((f"stage_{i}_type", str(stage)))
-        if isinstance(stage, VectorAssembler):
-            out.append((f"stage_{i}_input", ",".join(stage.getInputCols())))
-            out.append((f"stage_{i}_output", stage.getOutputCol()))
-        elif isinstance(stage, StringIndexerModel):
-            inputs = stage.getInputCols() if stage.isSet("inputCols") else [stage.getInputCol()]
-            outputs = stage.getOutputCols() if stage.isSet("outputCols") else [stage.getOutputCol()]
-            out.append((f"stage_{i}_input", ",".join(inputs)))
-            out.append((f"stage_{i}_output", ",".join(outputs)))
-        else:
-            out.append((f"stage_{i}_features", stage.getFeaturesCol()))
-            out.append((f"stage_{i}_label", stage.getLabelCol()))
-    return out
+    """Kind and description of each fitted stage, and the columns that it declares, whatever its type."""
+    facts = [(f"stage_{i}{suffix}", value) for i, stage in enumerate(model.stages) for suffix, value in [
+        ("", type(stage).__name__), ("_type", str(stage)),
+        *((f"_{key}", _declared(stage, names)) for key, names in LOGGED_PARAMS.items())]]
+    return [(key, value) for key, value in facts if value is not None]
 
 
 def record_run(spark: SparkSession, model, chosen: dict, metrics: DataFrame, model_path: str,
@@ -151,19 +147,15 @@ def tracked_run(spark: SparkSession, train_df: DataFrame, test_df: DataFrame, mo
 
 
 def default_model_path(spark: SparkSession, data_dir: str) -> str:
-    digest = hashlib.sha1(os.path.abspath(data_dir).encode()).hexdigest()[:12]
-    return work_path(spark, "models", f"accident-{digest}")
+    """Model folder for the current content of the driver tables, in the shared work folder."""
+    return work_path(spark, "models", f"accident-{drivers_key(spark, data_dir)}")
 
 
 def train_tracked_job(spark: SparkSession, data_dir: str, model_path: str | None = None,
                       log_path: str | None = None) -> DataFrame:
-    """One tracked run of the data folder's search; the model goes to ``model_path``,
-    the report to the run log."""
-    path = trained_search(spark, data_dir)
-    chosen = {r.param: r.value for r in spark.read.parquet(os.path.join(path, "chosen")).collect()}
-    metrics = spark.read.parquet(os.path.join(path, "metrics"))
-    return record_run(spark, load_model(os.path.join(path, "model")), chosen, metrics,
-                      model_path or default_model_path(spark, data_dir),
+    """Train anew; the model goes to ``model_path``, the report to the run log."""
+    model, chosen, metrics = run_search(spark, data_dir)
+    return record_run(spark, model, chosen, metrics, model_path or default_model_path(spark, data_dir),
                       log_path or work_path(spark, "runs", "accident"))
 
 

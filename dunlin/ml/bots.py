@@ -14,7 +14,6 @@ optimistic; the cross-validated score of every setting is kept beside it.
 
 from __future__ import annotations
 
-import hashlib
 import os
 from concurrent.futures import ThreadPoolExecutor
 
@@ -27,8 +26,8 @@ from dunlin.ml.models import (FAMILIES, build_pipeline, classifier, cross_valida
                               save_model)
 from dunlin.operators.sampling import hash_split
 from dunlin.plans.sessions import CATEGORICAL, FEATURES, SPLIT_SEED, labelled
-from dunlin.session import path_exists, work_path
-from dunlin.sources.files import read_table
+from dunlin.session import content_key, path_exists, work_path
+from dunlin.sources.files import read_table, table_path
 
 LABEL = "is_bot"
 DEFAULT_GRID = {"maxDepth": [2, 5, 10], "maxBins": [10, 20, 40]}
@@ -88,9 +87,8 @@ def train(spark: SparkSession, sessions: DataFrame, model_path: str, grid: dict
 
 
 def default_model_path(spark: SparkSession, data_dir: str) -> str:
-    """Model folder for the sessions of one data folder, in the shared work folder."""
-    digest = hashlib.sha1(os.path.abspath(data_dir).encode()).hexdigest()[:12]
-    return work_path(spark, "models", f"bots-{digest}")
+    """Model folder for the current content of the table ``sessions``, in the shared work folder."""
+    return work_path(spark, "models", f"bots-{content_key(spark, table_path(data_dir, 'sessions'))}")
 
 
 def trained_model(spark: SparkSession, data_dir: str, model_path: str | None = None) -> str:

@@ -18,6 +18,7 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from dunlin.operators.joins import guarded_broadcast
+from dunlin.sources.files import written_once
 
 
 def category_index(df: DataFrame, columns: list[str]) -> DataFrame:
@@ -33,7 +34,7 @@ def category_index(df: DataFrame, columns: list[str]) -> DataFrame:
 def with_indices(df: DataFrame, index: DataFrame, columns: list[str], suffix: str = "_index") -> DataFrame:
     """Add ``<column><suffix>`` for each of ``columns``: the value's index, or ``k``
     (the column's number of known values) for NULL and unseen values."""
-    out = df
+    out, index = df, written_once(index)
     # One number per column: how many known values it has.
     sizes = {r["column"]: r["k"] for r in index.groupBy("column").agg(F.count(F.lit(1)).alias("k")).collect()}
     for c in columns:

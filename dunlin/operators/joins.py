@@ -1,10 +1,10 @@
 """Joins against dimensions whose size is checked before broadcasting.
 
 Broadcasting a side ships it whole to every executor, which is only safe
-when its size is known to be small.  ``guarded_broadcast`` counts the rows of
-the candidate side (a cheap aggregate over a dimension) and hints a broadcast
-only under the bound; otherwise the join is left to the planner, which uses a
-shuffle join and, with adaptive execution on, splits skewed partitions.
+when its size is known to be small.  ``guarded_broadcast`` takes the planner's
+upper bound of the side's bytes, which costs no query, and hints a broadcast
+only under a limit; otherwise the join is left to adaptive execution, which
+measures the side as it runs and splits skewed partitions.
 """
 
 from __future__ import annotations
@@ -12,10 +12,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-DEFAULT_MAX_BROADCAST_ROWS = 1_000_000
+DEFAULT_MAX_BROADCAST_BYTES = 64 << 20
 
 
-def guarded_broadcast(dim: DataFrame, max_rows: int = DEFAULT_MAX_BROADCAST_ROWS) -> DataFrame:
-    """``broadcast(dim)`` when it has at most ``max_rows`` rows, else ``dim`` unchanged."""
-    rows = dim.count()
-    return F.broadcast(dim) if rows <= max_rows else dim
+def guarded_broadcast(dim: DataFrame, max_bytes: int = DEFAULT_MAX_BROADCAST_BYTES) -> DataFrame:
+    """``broadcast(dim)`` when the planner bounds its size by ``max_bytes``, else ``dim`` unchanged."""
+    size = int(dim._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
+    return F.broadcast(dim) if size <= max_bytes else dim

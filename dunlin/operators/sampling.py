@@ -49,15 +49,19 @@ def hash_fold(key: Column, seed: int, folds: int) -> Column:
     return F.floor(unit_hash(key, seed) * folds).cast("int")
 
 
-def file_row_sample(df: DataFrame, fraction: float, seed: int) -> DataFrame:
-    """Keep each stored row independently with probability ``fraction``.
+def row_sample(df: DataFrame, fraction: float, seed: int, copies_at_once: int = 10_000) -> DataFrame:
+    """Keep each row independently with probability ``fraction``.
 
-    ``df`` must be read straight from files (Parquet): a row is identified by
-    the name of its file and its position in it, so identical copies of a row
-    draw separately and the sample is the same however the files are split
-    into tasks.  Rows are returned unchanged.
+    A row is identified by its content and, among identical rows, by a copy
+    number, so the sample is the same however the table is stored or split into
+    tasks, and copies draw separately.  Counting the copies takes one shuffle.
     """
-    identity = F.concat_ws("#", F.col("_metadata.file_name"), F.col("_metadata.row_index").cast("string"))
-    draw = F.xxhash64(identity, F.lit(seed))
+    last = (F.col("_copies") - 1) / copies_at_once
+    copies = (df.groupBy(*df.columns).agg(F.count(F.lit(1)).alias("_copies"))
+              .withColumn("_run", F.explode(F.sequence(F.lit(0), F.floor(last)))))
+    first = F.col("_run") * copies_at_once
+    numbered = copies.withColumn("_copy", F.explode(F.sequence(
+        first, F.least(first + copies_at_once, F.col("_copies")) - 1)))
+    draw = F.xxhash64(*df.columns, "_copy", F.lit(seed))
     unit = F.pmod(draw, F.lit(1 << 53)).cast("double") / float(1 << 53)
-    return df.where(unit < F.lit(fraction))
+    return numbered.where(unit < F.lit(fraction)).select(*df.columns)

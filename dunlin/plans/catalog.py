@@ -75,8 +75,7 @@ def rule_violations(products: DataFrame) -> DataFrame:
 def rule_violations_job(spark: SparkSession, data_dir: str, quarantine_dir: str | None = None) -> DataFrame:
     """The quarantine, written beside the quality report."""
     out = rule_violations(_products(spark, data_dir))
-    out.write.mode("overwrite").parquet(quarantine_dir or work_path(spark, "reports", "catalog_quarantine"))
-    return out
+    return write_and_keep(out, quarantine_dir or work_path(spark, "reports", "catalog_quarantine"), "overwrite")
 
 
 RULE_VIOLATIONS_SQL = "\nUNION ALL\n".join(

@@ -161,12 +161,10 @@ def dashboard(flights: DataFrame, airlines: DataFrame, airports: DataFrame) -> D
 
 
 def dashboard_job(spark: SparkSession, data_dir: str, result_dir: str | None = None) -> DataFrame:
-    """Append the dashboard table; the returned frame is the same plan, not a re-read
-    of the folder, which may hold earlier runs."""
+    """Append the dashboard table; the returned rows are those of this run only."""
     table = dashboard(read_table(spark, data_dir, "flights"), read_table(spark, data_dir, "airlines"),
                       read_table(spark, data_dir, "airports"))
-    table.write.mode("append").parquet(_result_path(spark, "flights_dashboard", result_dir))
-    return table
+    return write_and_keep(table, _result_path(spark, "flights_dashboard", result_dir))
 
 
 DASHBOARD_SQL = """

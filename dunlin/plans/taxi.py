@@ -29,11 +29,11 @@ from dunlin.functions.time import (day_bounds, in_year, iso_weekday, minutes_bet
                                    picked_up_at, picked_up_between, year_bounds)
 from dunlin.operators.dedup import count_copies
 from dunlin.operators.quality import report_sql, standard_report
-from dunlin.operators.sampling import file_row_sample
+from dunlin.operators.sampling import row_sample
 from dunlin.operators.topk import top_k
 from dunlin.session import fresh_path, work_path
 from dunlin.sources import trip_csv, warehouse
-from dunlin.sources.files import (read_space_separated, read_table, table_path, write_and_keep,
+from dunlin.sources.files import (read_space_separated, read_table, table_path, write_and_keep, written_once,
                                   write_csv_report, write_space_separated)
 from dunlin.sources.schemas import TRIP_COLUMNS, TRIP_FIELDS, TRIP_SCHEMA
 
@@ -100,7 +100,7 @@ def monthly_tips(trips: DataFrame, year: int = 2020, strict: bool = True, pad_mo
 def monthly_tips_job(spark: SparkSession, data_dir: str, report_dir: str | None = None,
                      strict: bool = False) -> DataFrame:
     """The tip report in lenient mode, also written as a headed CSV file."""
-    report = monthly_tips(_trips(spark, data_dir), strict=strict).persist()
+    report = written_once(monthly_tips(_trips(spark, data_dir), strict=strict))
     write_csv_report(report, report_dir or work_path(spark, "reports", "taxi_monthly_tips"), REPORT_HEADER)
     return report
 
@@ -216,7 +216,7 @@ def monthly_tips_from_csv_job(spark: SparkSession, data_dir: str, report_dir: st
                               strict: bool = False) -> DataFrame:
     """The tip report over the raw export lines of a data folder, lenient by default."""
     records = read_table(spark, data_dir, "trip_records")
-    report = monthly_tips_from_csv(spark, records, fresh_path(spark, "csv_tip_records"), strict=strict).persist()
+    report = written_once(monthly_tips_from_csv(spark, records, fresh_path(spark, "csv_tip_records"), strict=strict))
     write_csv_report(report, report_dir or work_path(spark, "reports", "taxi_monthly_tips_from_csv"), REPORT_HEADER)
     return report
 
@@ -634,7 +634,7 @@ TRIP_DEDUP_SQL = f"SELECT {', '.join(TRIP_COLUMNS)}, count(*) AS copies FROM tri
 
 def trip_sample_job(spark: SparkSession, data_dir: str, fraction: float = 0.01, seed: int = 42) -> DataFrame:
     """Seeded sample of the stored trip rows, the same for any partitioning."""
-    return file_row_sample(_trips(spark, data_dir), fraction, seed).select(*TRIP_COLUMNS)
+    return row_sample(_trips(spark, data_dir).select(*TRIP_COLUMNS), fraction, seed)
 
 
 # Violation rules checked on the trip table, as (label, predicate).

@@ -9,10 +9,11 @@ from __future__ import annotations
 
 import os
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
+from dunlin.session import fresh_path
+
 
 def table_path(data_dir: str, name: str) -> str:
     """Location of table ``name`` in a folder holding one ``<name>.parquet`` per table."""
@@ -51,13 +52,19 @@ def read_space_separated(spark: SparkSession, path: str, schema: T.StructType) -
         .option("mode", "PERMISSIVE").csv(path)
 
 
-def write_and_keep(df: DataFrame, path: str, mode: str = "append") -> DataFrame:
-    """Write a bounded result (a mart or a report) and hand the same rows back.
+def written_once(df: DataFrame) -> DataFrame:
+    """Write a result to a folder of its own below the shared folder and return the written rows.
 
-    The rows are persisted before the write, so the caller's later action
-    reads them from the executors' storage instead of recomputing the job.
-    Lost blocks are recomputed from lineage, so losing an executor is safe.
+    The job runs once however often the rows are used, and nothing stays cached,
+    so a later call of the same job sees the input as it is then.
     """
-    kept = df.persist(StorageLevel.MEMORY_AND_DISK)
-    kept.write.mode(mode).parquet(path)
-    return kept
+    path = fresh_path(df.sparkSession, "results")
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
+def write_and_keep(df: DataFrame, path: str, mode: str = "append") -> DataFrame:
+    """Write a result (a mart or a report) to ``path`` and return the rows written by this call."""
+    rows = written_once(df)
+    rows.write.mode(mode).parquet(path)
+    return rows

@@ -18,13 +18,36 @@ def manifest_from_contents(df: DataFrame, path: Column, content: Column) -> Data
                      path.alias("path"))
 
 
-def manifest_from_folder(spark: SparkSession, folder: str, glob: str = "*") -> DataFrame:
+#: Spark holds a file's content in one value, which must stay well under 2 GB.
+MAX_ROW_BYTES = 1 << 30
+
+
+def manifest_from_folder(spark: SparkSession, folder: str, glob: str = "*",
+                         max_row_bytes: int = MAX_ROW_BYTES) -> DataFrame:
     """Manifest of the files below ``folder`` (paths relative to it).
 
-    Each file is read whole by one task, so files must stay under 2 GB.
+    Executors digest the files that fit one row.  Larger ones are streamed
+    through the digest, one after another, without holding their bytes.
     """
-    root = spark._jvm.org.apache.hadoop.fs.Path(folder).toUri().getPath().rstrip("/") + "/"
+    jvm = spark.sparkContext._jvm
+    root = jvm.org.apache.hadoop.fs.Path(folder).toUri().getPath().rstrip("/") + "/"
     files = (spark.read.format("binaryFile").option("pathGlobFilter", glob)
              .option("recursiveFileLookup", True).load(folder))
-    relative = F.regexp_replace(F.expr("parse_url(path, 'PATH')"), "^" + root.replace(".", r"\."), "")
-    return files.select(F.md5("content").alias("md5"), F.col("length").alias("size"), relative.alias("path"))
+    relative = F.substring(F.expr("parse_url(path, 'PATH')"), len(root) + 1, 1 << 30)
+    small = files.where(F.col("length") <= max_row_bytes).select(
+        F.md5("content").alias("md5"), F.col("length").alias("size"), relative.alias("path"))
+    large = files.where(F.col("length") > max_row_bytes).select("path", "length", relative.alias("relative")).collect()
+    if not large:
+        return small
+    rows = [(_stream_md5(spark, r["path"]), r["length"], r["relative"]) for r in large]
+    return small.unionByName(spark.createDataFrame(rows, "md5 string, size long, path string"))
+
+
+def _stream_md5(spark: SparkSession, path: str) -> str:
+    jvm = spark.sparkContext._jvm
+    hadoop_path = jvm.org.apache.hadoop.fs.Path(path)
+    stream = hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).open(hadoop_path)
+    try:
+        return jvm.org.apache.commons.codec.digest.DigestUtils.md5Hex(stream)
+    finally:
+        stream.close()

@@ -35,9 +35,8 @@ def refresh_catalog_table(spark: SparkSession, df: DataFrame, table: str, ddl: s
     spark.sql(f"CREATE TABLE IF NOT EXISTS {table} ({ddl}) USING parquet")
     rows.select(*spark.table(table).columns).write.insertInto(table, overwrite=True)
     written = spark.table(table)
-    shown = written.limit(21).collect()
     log.info("%s replaced with %d rows", table, rows.count())
-    for r in shown[:20]:
+    for r in written.toLocalIterator():
         log.info("%s <- %s", table, r.asDict())
     rows.unpersist()
     return written

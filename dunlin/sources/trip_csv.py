@@ -80,7 +80,7 @@ def read_line_records(spark: SparkSession, folder: str, file_glob: str | None =
 def data_lines(records: DataFrame) -> DataFrame:
     """Lines that can hold a trip: ``.csv`` files only, header (line 1) and blank
     lines dropped, one trailing carriage return removed into ``text``."""
-    text = F.regexp_replace("line", "\r$", "")
+    text = F.regexp_replace("line", r"\r\z", "")
     return (records.where(F.col("file_name").endswith(".csv") & (F.col("line_number") > 1))
             .withColumn("text", text)
             .where(F.trim(F.col("text")) != ""))

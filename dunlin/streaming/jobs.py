@@ -4,9 +4,11 @@ Each ``run_*`` function takes a stream over a landing folder, a sink folder
 and a checkpoint folder, processes what has arrived and returns; calling it
 again with the same folders resumes from the checkpoint without losing or
 repeating rows.  Each ``*_job(spark, data_dir)`` streams one table of a data
-folder (the table's file read as the landing source) into sink and checkpoint
-folders in the shared work folder, keyed by the data folder, and returns the
-sink's content.  Running a job again is a restart: it finds nothing new.
+folder (its file or part files read as the landing source) into sink and
+checkpoint folders in the shared work folder, and returns the sink's content.
+The folders are named after the content of the table, and of the model if one is
+used: running a job again is a restart that finds nothing new, but over replaced
+files or with another model it starts afresh.
 
 The running aggregations keep only sums and counts in state, so the state
 size is the number of groups (airlines; months x payment types; hours x
@@ -18,7 +20,6 @@ windows from their state.
 from __future__ import annotations
 
 import datetime as dt
-import hashlib
 import os
 
 from pyspark.sql import DataFrame, SparkSession
@@ -28,22 +29,25 @@ from dunlin.functions.codes import PAYMENT_NAMES, decode
 from dunlin.functions.time import in_year, month_key, ts_literal
 from dunlin.ml import bots
 from dunlin.ml.models import load_model
-from dunlin.session import path_exists, work_path
+from dunlin.session import content_key, is_folder, path_exists, work_path
 from dunlin.sources import trip_csv
 from dunlin.sources.files import table_path
 from dunlin.streaming.core import (batch_partition_sink, parquet_stream, run_until_caught_up, snapshot_sink,
                                    table_schema)
 
 
-def _folders(spark: SparkSession, name: str, data_dir: str) -> tuple[str, str]:
-    digest = hashlib.sha1(os.path.abspath(data_dir).encode()).hexdigest()[:12]
-    base = work_path(spark, "streams", f"{name}-{digest}")
+def _folders(spark: SparkSession, name: str, *sources: str) -> tuple[str, str]:
+    """Sink and checkpoint for the current content of ``sources`` (tables and models)."""
+    base = work_path(spark, "streams", f"{name}-{content_key(spark, *sources)}")
     return f"{base}/sink", f"{base}/checkpoint"
 
 
 def _table_source(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
-    """The table's file as a streaming source over its folder."""
-    schema = table_schema(spark, table_path(data_dir, table))
+    """The table's file, or its folder of part files, as a streaming source."""
+    path = table_path(data_dir, table)
+    schema = table_schema(spark, path)
+    if is_folder(spark, path):
+        return parquet_stream(spark, path, schema)
     return parquet_stream(spark, data_dir, schema, file_glob=f"{table}.parquet")
 
 
@@ -66,7 +70,7 @@ def run_airline_counts(flights: DataFrame, sink: str, checkpoint: str) -> None:
 
 
 def airline_counts_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    sink, checkpoint = _folders(spark, "flights_airline_counts", data_dir)
+    sink, checkpoint = _folders(spark, "flights_airline_counts", table_path(data_dir, "flights"))
     run_airline_counts(_table_source(spark, data_dir, "flights"), sink, checkpoint)
     return spark.read.parquet(sink)
 
@@ -98,7 +102,7 @@ def read_monthly_tips(spark: SparkSession, sink: str) -> DataFrame:
 
 
 def monthly_tips_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    sink, checkpoint = _folders(spark, "taxi_monthly_tips", data_dir)
+    sink, checkpoint = _folders(spark, "taxi_monthly_tips", table_path(data_dir, "trips"))
     run_monthly_tips(_table_source(spark, data_dir, "trips"), sink, checkpoint)
     return read_monthly_tips(spark, sink)
 
@@ -121,7 +125,7 @@ def run_zone_hourly(trips: DataFrame, sink: str, checkpoint: str) -> None:
 
 
 def zone_hourly_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    sink, checkpoint = _folders(spark, "taxi_zone_hourly", data_dir)
+    sink, checkpoint = _folders(spark, "taxi_zone_hourly", table_path(data_dir, "trips"))
     run_zone_hourly(_table_source(spark, data_dir, "trips"), sink, checkpoint)
     return spark.read.parquet(sink)
 
@@ -139,8 +143,9 @@ def run_session_scoring(sessions: DataFrame, model_path: str, sink: str, checkpo
 
 
 def session_scoring_job(spark: SparkSession, data_dir: str, model_path: str | None = None) -> DataFrame:
-    sink, checkpoint = _folders(spark, "sessions_scoring", data_dir)
     path = bots.trained_model(spark, data_dir, model_path)
+    sink, checkpoint = _folders(spark, "sessions_scoring", table_path(data_dir, "sessions"),
+                                os.path.join(path, "model"))
     run_session_scoring(_table_source(spark, data_dir, "sessions"), path, sink, checkpoint)
     return spark.read.parquet(sink)
 

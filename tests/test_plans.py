@@ -61,8 +61,8 @@ def test_broadcast_only_under_the_bound(spark, sf001):
     airlines = read_table(spark, sf001, "airlines")
     spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
     try:
-        small = flights.join(guarded_broadcast(airlines, max_rows=100), flights.airline == airlines.iata_code)
-        large = flights.join(guarded_broadcast(airlines, max_rows=1), flights.airline == airlines.iata_code)
+        small = flights.join(guarded_broadcast(airlines, max_bytes=1 << 20), flights.airline == airlines.iata_code)
+        large = flights.join(guarded_broadcast(airlines, max_bytes=1), flights.airline == airlines.iata_code)
         assert "BroadcastHashJoin" in _plan(small)
         assert "BroadcastHashJoin" not in _plan(large)
     finally:
