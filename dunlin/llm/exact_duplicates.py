@@ -2,8 +2,12 @@
 
 Texts of different lengths differ, and so do texts with different beginnings.
 Rows are therefore grouped by length, then by a hash of their first characters,
-and only the rows of groups that still have several members are read in full
-and hashed.  Groups are only ever counted and joined, never gathered, so a text
+and only the rows of groups that still have several members are hashed in full.
+
+The surviving groups are marked in a bit table of fixed size, which every task
+gets, so each text is judged and hashed where it is read and never moves between
+machines.  Two groups may share a bit; then a few unique texts are hashed for
+nothing.  Groups are only ever counted and joined, never gathered, so a text
 with very many copies is one hot join key, which adaptive execution splits.
 """
 
@@ -16,6 +20,19 @@ from dunlin.llm.stored import stored
 from dunlin.sources.files import read_table
 
 PREFIX_CHARACTERS = 256
+#: Bits for surviving groups, 64 to a row: at most 262,144 rows are broadcast.
+GROUP_BITS = 1 << 24
+
+
+def _with_survival(rows: DataFrame, survivors: DataFrame) -> DataFrame:
+    """Add ``survives``: whether the bit of a row's ``length`` and ``prefix`` is set for ``survivors``."""
+    bit = F.pmod(F.xxhash64("length", "prefix"), F.lit(GROUP_BITS))
+    word, place = F.shiftright(bit, 6).alias("word"), (bit % 64).cast("int").alias("place")
+    words = stored(survivors.select(word, place).groupBy("word")
+                   .agg(F.bit_or(F.expr("shiftleft(1L, place)")).alias("bits")), "surviving-groups")
+    return (rows.select("*", word, place).join(F.broadcast(words), "word", "left")
+            .withColumn("survives", F.coalesce(F.getbit("bits", "place") == 1, F.lit(False)))
+            .drop("word", "place", "bits"))
 
 
 def exact_duplicates(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
@@ -27,24 +44,25 @@ def exact_duplicates(docs: DataFrame, id_column: str = "doc_id", text_column: st
     one result row and count one by one in ``group_size``.  Rows without an id
     are left out.  Other columns are ignored.
     """
-    texts = docs.select(F.col(id_column).alias("id"), F.coalesce(text_column, F.lit("")).alias("text")) \
-        .where("id IS NOT NULL")
-    keys = stored(texts.select("id", F.octet_length("text").alias("length"),
-                               F.xxhash64(F.left("text", F.lit(PREFIX_CHARACTERS))).alias("prefix")), "text-keys")
+    texts = (docs.select(F.col(id_column).alias("id"), F.coalesce(text_column, F.lit("")).alias("text"))
+             .where("id IS NOT NULL")
+             .select("*", F.octet_length("text").alias("length"),
+                     F.xxhash64(F.left("text", F.lit(PREFIX_CHARACTERS))).alias("prefix")))
+    keys = stored(texts.drop("text"), "text-keys")
     lengths = stored(keys.groupBy("length").count().where("count > 1").select("length"), "text-lengths")
-    prefixes = stored(keys.join(lengths, "length", "left_semi").groupBy("length", "prefix").count()
-                      .where("count > 1").select("length", "prefix"), "text-prefixes")
-    alike = keys.join(prefixes, ["length", "prefix"], "left_semi")
+    prefixes = (keys.join(lengths, "length", "left_semi").groupBy("length", "prefix").count()
+                .where("count > 1").select("length", "prefix"))
+    survivors = stored(prefixes, "text-prefixes")
 
-    hashed = stored(texts.join(alike.select("id"), "id", "left_semi")
+    hashed = stored(_with_survival(texts, survivors).where("survives")
                     .select("id", F.sha2("text", 256).alias("hash"))
                     .groupBy("id", "hash").agg(F.count("*").alias("copies")), "text-hashes")
     groups = stored(hashed.groupBy("hash").agg(F.max("id").alias("keep_id"), F.sum("copies").alias("group_size")),
                     "text-groups")
     grouped = hashed.join(groups, "hash").select("id", "keep_id", "group_size", "copies")
-    alone = (keys.join(prefixes, ["length", "prefix"], "left_anti")
-             .select("id", F.col("id").alias("keep_id"), F.lit(1).cast("long").alias("group_size"),
-                     F.lit(1).cast("long").alias("copies")))
+    one = F.lit(1).cast("long")
+    alone = (_with_survival(keys, survivors).where("NOT survives")
+             .select("id", F.col("id").alias("keep_id"), one.alias("group_size"), one.alias("copies")))
     return grouped.unionByName(alone)
 
 
