@@ -721,8 +721,7 @@ TAXI_DIMENSIONS_SQL = (
     f"UNION ALL SELECT 'payment', code, name FROM {PAYMENTS_SQL}"
 )
 
-# Days reloaded by the registered partition reload: a repeated day and a re-run
-# of the whole list stand for a scheduler retrying after a stop.
+# Days that the partition reload replaces unless told otherwise; one is repeated, as in a retried schedule.
 RELOAD_DAYS = ["2020-01-01", "2020-01-02", "2020-01-01", "2021-01-19"]
 
 
@@ -737,11 +736,9 @@ def partition_reload(spark: SparkSession, trips_path: str, database: str, locati
 
 
 def partition_reload_job(spark: SparkSession, data_dir: str, days: list[str] | None = None) -> DataFrame:
-    """Reload the days twice, as a retried run would, into a new warehouse."""
+    """Load the days into a new warehouse."""
     database, location = _new_database(spark)
-    days = days or RELOAD_DAYS
-    partition_reload(spark, table_path(data_dir, "trips"), database, location, days)
-    return partition_reload(spark, table_path(data_dir, "trips"), database, location, days)
+    return partition_reload(spark, table_path(data_dir, "trips"), database, location, days or RELOAD_DAYS)
 
 
 PARTITION_RELOAD_SQL = f"""

@@ -5,22 +5,25 @@ same statements work with the built-in catalog and with a Hive metastore.
 The fact table is partitioned by the pickup date ``dt``; loading a day writes
 one partition and a filter on ``dt`` prunes every other partition.
 
-A day is loaded with a static partition spec.  ``append`` adds the day's rows
+One day is loaded with a static partition spec.  ``append`` adds the day's rows
 again on every run, as a plain ``INSERT INTO`` does; ``replace`` runs
 ``INSERT OVERWRITE ... PARTITION (dt = day)``, which replaces that partition
-only, so re-running a day (or resuming a stopped multi-day load) leaves
-exactly one copy and never touches other days.
+only.  Several days are replaced together by one dynamic partition overwrite.
+Either way a repeated load leaves exactly one copy and never touches other days.
 """
 
 from __future__ import annotations
 
 import datetime as dt
+import functools
+import operator
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from dunlin.functions.codes import TAXI_DIMENSIONS
-from dunlin.functions.time import as_date
+from dunlin.functions.time import as_date, day_bounds, ts_literal
 from dunlin.sources.schemas import TRIP_FIELDS, TRIP_COLUMNS
 
 FACT_TABLE = "trip_part"
@@ -110,18 +113,39 @@ def load_day(spark: SparkSession, fact: str, raw: str, day: str | dt.date, mode:
 
 
 def reload_days(spark: SparkSession, fact: str, raw: str, days: list[str | dt.date]) -> None:
-    """Replace the partition of every distinct day in ``days``, in order.
+    """Replace the partitions of all ``days`` with one scan of the raw table.
 
-    Each day is one partition overwrite, so the load is idempotent: repeating a
-    day, or re-running the whole list after a stop at any point, ends with each
-    listed day holding exactly its trips once and every other day unchanged.
+    Only partitions of listed days are overwritten, so the load is idempotent:
+    repeating a day, or the whole list after a stop at any point, ends with each
+    listed day holding exactly its trips once and every other day unchanged.  A
+    listed day that no longer has trips loses its partition.
     """
-    seen: set[dt.date] = set()
-    for day in days:
-        d = as_date(day)
-        if d not in seen:
-            seen.add(d)
-            load_day(spark, fact, raw, d, mode="replace")
+    listed = sorted({as_date(day) for day in days})
+    if not listed:
+        return
+    pickup = F.col("tpep_pickup_datetime")
+
+    def on_day(day: dt.date) -> Column:
+        start, end = day_bounds(day)
+        return (pickup >= ts_literal(start)) & (pickup < ts_literal(end))
+
+    # Ranges on the bare column, so that the scan skips files and row groups outside them.
+    trips = spark.table(raw).where(functools.reduce(operator.or_, map(on_day, listed))).select(
+        *TRIP_COLUMNS, pickup.cast("date").alias("dt"))
+
+    loaded = {r["partition"].removeprefix("dt=") for r in spark.sql(f"SHOW PARTITIONS {fact}").collect()}
+    again = [day for day in listed if day.isoformat() in loaded]
+    filled = {r["dt"] for r in trips.where(F.col("dt").isin(again)).select("dt").distinct().collect()} if again else set()
+    mode = "spark.sql.sources.partitionOverwriteMode"
+    before = spark.conf.get(mode)
+    spark.conf.set(mode, "dynamic")  # overwrite only the partitions that get rows
+    try:
+        trips.write.mode("overwrite").insertInto(fact)
+    finally:
+        spark.conf.set(mode, before)
+    for day in again:
+        if day not in filled:
+            spark.sql(f"ALTER TABLE {fact} DROP IF EXISTS PARTITION (dt = DATE'{day.isoformat()}')")
 
 
 def revenue_by_payment_sql(database: str, day: str | dt.date, whole_day: bool = False) -> str:

@@ -141,6 +141,23 @@ def test_reload_leaves_other_days(spark, sf001):
     assert set(counts) == {dt.date(2020, 1, 5), dt.date(2020, 1, 6)}
 
 
+def test_reload_again_after_trips_changed(spark, sf001):
+    from dunlin.sources import warehouse
+    database, location = "taxi_again_" + fresh_path(spark, "x")[-8:], fresh_path(spark, "wh")
+    days = ["2020-01-05", "2020-01-06", "2020-01-05"]
+    once = taxi.partition_reload(spark, table_path(sf001, "trips"), database, location, days).collect()
+    again = taxi.partition_reload(spark, table_path(sf001, "trips"), database, location, days)
+    assert once and sorted(map(str, again.collect())) == sorted(map(str, once))
+
+    fewer = fresh_path(spark, "trips")
+    read_table(spark, sf001, "trips").where("CAST(tpep_pickup_datetime AS DATE) <> DATE'2020-01-06'") \
+        .write.parquet(fewer)
+    raw = warehouse.register_raw_trips(spark, database, fewer, table="fewer_trips")
+    warehouse.reload_days(spark, f"{database}.{warehouse.FACT_TABLE}", raw, ["2020-01-06"])
+    left = spark.table(f"{database}.{warehouse.FACT_TABLE}")
+    assert sorted(map(str, left.collect())) == sorted(str(r) for r in once if r.dt == dt.date(2020, 1, 5))
+
+
 @pytest.mark.parametrize("job,sql", [(taxi.hourly_demand_job, taxi.HOURLY_DEMAND_SQL),
                                      (taxi.trip_duration_stats_job, taxi.TRIP_DURATION_STATS_SQL),
                                      (taxi.revenue_by_payment_day_job, taxi.REVENUE_BY_PAYMENT_DAY_SQL),
