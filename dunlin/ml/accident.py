@@ -28,7 +28,8 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from dunlin.ml.metrics import weighted_metrics
-from dunlin.ml.models import build_pipeline, classifier, holdout_search, load_model, save_model
+from dunlin.ml.models import (build_pipeline, cached_vectors, classifier, estimator_params, feature_stages,
+                              grid_search, holdout_part, load_model, save_model)
 from dunlin.plans.drivers import CATEGORICAL, FEATURES, LABEL, NUMERIC, read_drivers
 from dunlin.session import content_key, path_exists, work_path
 from dunlin.sources.files import table_path, written_once
@@ -64,10 +65,11 @@ def train(spark: SparkSession, train_df: DataFrame, test_df: DataFrame, grid: di
     """
     grid = grid or DEFAULT_GRID
     estimator = classifier("gbt", LABEL, seed)
-    pipeline = build_pipeline(CATEGORICAL, FEATURES, estimator)
     rows = complete_rows(train_df).withColumn(LABEL, F.col(LABEL).cast("double"))
-    model, chosen, scores = holdout_search(pipeline, estimator, grid, rows, "driver_id", LABEL, seed,
-                                           parallelism=parallelism)
+    parts = holdout_part(rows, "driver_id", seed)
+    with cached_vectors(feature_stages(CATEGORICAL, FEATURES), parts, LABEL) as vectors:
+        chosen, scores = grid_search(estimator, grid, vectors, LABEL, parallelism)
+    model = build_pipeline(CATEGORICAL, FEATURES, estimator).fit(rows, estimator_params(estimator, chosen))
     predictions = model.transform(complete_rows(test_df))
     metrics = weighted_metrics(predictions, LABEL)
     grid_df = spark.createDataFrame(

@@ -22,8 +22,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from dunlin.ml.models import (FAMILIES, build_pipeline, classifier, cross_validate, f1_evaluator, load_model,
-                              save_model)
+from dunlin.ml.models import (FAMILIES, build_pipeline, cached_vectors, classifier, estimator_params, f1_evaluator,
+                              feature_stages, fold_parts, grid_search, load_model, save_model)
 from dunlin.operators.sampling import hash_split
 from dunlin.plans.sessions import CATEGORICAL, FEATURES, SPLIT_SEED, labelled
 from dunlin.session import content_key, path_exists, work_path
@@ -57,11 +57,10 @@ def train(spark: SparkSession, sessions: DataFrame, model_path: str, grid: dict
     test_rows = data.where(F.col("split") == "test")
     evaluator = f1_evaluator(LABEL)
 
-    def search(family: str):
+    def search(family: str, vectors: list):
         estimator = classifier(family, LABEL, seed)
-        pipeline = build_pipeline(CATEGORICAL, FEATURES, estimator)
-        model, cv = cross_validate(pipeline, estimator, grid, train_rows, "session_id", LABEL, seed + 1,
-                                   folds=2, parallelism=parallelism)
+        chosen, cv = grid_search(estimator, grid, vectors, LABEL, parallelism)
+        model = build_pipeline(CATEGORICAL, FEATURES, estimator).fit(train_rows, estimator_params(estimator, chosen))
         f1 = evaluator.evaluate(model.transform(test_rows))
         best_tree = model.stages[-1]
         row = [family, float(f1), int(best_tree.getOrDefault("maxDepth")), int(best_tree.getOrDefault("maxBins"))]
@@ -70,8 +69,11 @@ def train(spark: SparkSession, sessions: DataFrame, model_path: str, grid: dict
     try:
         # The families' searches are independent, so they are submitted together:
         # the scheduler interleaves their jobs instead of idling between small ones.
-        with ThreadPoolExecutor(max_workers=len(FAMILIES)) as pool:
-            results = list(pool.map(search, FAMILIES))
+        # They share the cached vectors of the folds.
+        parts = fold_parts(train_rows, "session_id", seed + 1)
+        with (cached_vectors(feature_stages(CATEGORICAL, FEATURES), parts, LABEL) as vectors,
+              ThreadPoolExecutor(max_workers=len(FAMILIES)) as pool):
+            results = list(pool.map(lambda family: search(family, vectors), FAMILIES))
     finally:
         data.unpersist()
     summary = [row for row, _, _ in results]

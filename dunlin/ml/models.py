@@ -3,23 +3,26 @@
 A pipeline is two category indexers, an assembler of the ordered feature
 columns and one classifier.  Searches are reproducible whatever the
 partitioning: folds and holdouts are hash draws of a row key (never
-``randomSplit``), and every estimator gets an explicit seed.  The data of a
-search is persisted once and released afterwards; the fits of a grid run
-``parallelism`` at a time, each fit itself distributed by Spark ML (split
+``randomSplit``), and every estimator gets an explicit seed.  The indexers and
+the assembler do not depend on the setting, so they are fitted once per fold and
+only the classifier is fitted for every setting, on cached vectors.  The fits of
+a grid run ``parallelism`` at a time, each fit itself distributed by Spark ML (split
 statistics are aggregated on the executors, the driver only picks splits).
 """
 
 from __future__ import annotations
 
 import itertools
+from collections.abc import Iterator
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
+from statistics import fmean
 
 from pyspark import StorageLevel
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import DecisionTreeClassifier, GBTClassifier, RandomForestClassifier
 from pyspark.ml.evaluation import MulticlassClassificationEvaluator
 from pyspark.ml.feature import StringIndexer, VectorAssembler
-from pyspark.ml.tuning import CrossValidator, ParamGridBuilder
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -40,10 +43,9 @@ def classifier(family: str, label: str, seed: int):
     raise ValueError(f"unknown family {family!r}")
 
 
-def build_pipeline(categorical: list[str], feature_order: list[str], estimator,
-                   handle_invalid: str = "keep") -> Pipeline:
-    """Indexers for ``categorical`` (``<c>_index``), an assembler of ``feature_order``
-    (which names the index columns where they go) and ``estimator``.
+def feature_stages(categorical: list[str], feature_order: list[str], handle_invalid: str = "keep") -> list:
+    """Indexers for ``categorical`` (``<c>_index``) and an assembler of ``feature_order``
+    (which names the index columns where they go).
 
     With ``handle_invalid='keep'`` unseen or NULL categories take an extra index
     (which must still fit in ``maxBins``) and NULL numbers become NaN instead of
@@ -51,8 +53,13 @@ def build_pipeline(categorical: list[str], feature_order: list[str], estimator,
     """
     indexer = StringIndexer(inputCols=categorical, outputCols=[f"{c}_index" for c in categorical],
                             handleInvalid=handle_invalid, stringOrderType="frequencyDesc")
-    assembler = VectorAssembler(inputCols=feature_order, outputCol="features", handleInvalid=handle_invalid)
-    return Pipeline(stages=[indexer, assembler, estimator])
+    return [indexer, VectorAssembler(inputCols=feature_order, outputCol="features", handleInvalid=handle_invalid)]
+
+
+def build_pipeline(categorical: list[str], feature_order: list[str], estimator,
+                   handle_invalid: str = "keep") -> Pipeline:
+    """The ``feature_stages`` followed by ``estimator``."""
+    return Pipeline(stages=[*feature_stages(categorical, feature_order, handle_invalid), estimator])
 
 
 def fit_parallelism(spark, settings: int, requested: int | None = None) -> int:
@@ -67,58 +74,58 @@ def f1_evaluator(label: str, metric: str = "f1") -> MulticlassClassificationEval
     return MulticlassClassificationEvaluator(labelCol=label, predictionCol="prediction", metricName=metric)
 
 
-def cross_validate(pipeline: Pipeline, estimator, grid: dict[str, list], train: DataFrame, key: str,
-                   label: str, seed: int, folds: int = 2, parallelism: int | None = None):
-    """K-fold search over the Cartesian ``grid`` (param name -> values) by weighted F1.
+def fold_parts(train: DataFrame, key: str, seed: int, folds: int = 2) -> list[tuple[DataFrame, DataFrame]]:
+    """For each hash fold of ``key``: the rows outside it and the rows in it."""
+    fold = hash_fold(F.col(key), seed, folds)
+    return [(train.where(fold != k), train.where(fold == k)) for k in range(folds)]
 
-    Returns the model refitted on all of ``train`` with the best setting, and
-    ``[(setting, mean F1)]`` for every setting in grid order.
-    """
-    builder = ParamGridBuilder()
-    for name, values in grid.items():
-        builder = builder.addGrid(estimator.getParam(name), values)
-    maps = builder.build()
-    data = train.withColumn("fold", hash_fold(F.col(key), seed, folds)).persist(StorageLevel.MEMORY_AND_DISK)
+
+def holdout_part(train: DataFrame, key: str, seed: int, train_ratio: float = 0.8) -> list[tuple[DataFrame, DataFrame]]:
+    """A seeded ``train_ratio`` share of the rows, and the rest."""
+    split = hash_split(train, key, [train_ratio, 1 - train_ratio], seed, ["fit", "holdout"])
+    return [(split.where(F.col("split") == "fit"), split.where(F.col("split") == "holdout"))]
+
+
+@contextmanager
+def cached_vectors(stages: list, parts: list[tuple[DataFrame, DataFrame]],
+                   label: str) -> Iterator[list[tuple[DataFrame, DataFrame]]]:
+    """Each part's rows as cached ``features`` and ``label``, with ``stages`` fitted on its first rows only."""
+    cached = []
     try:
-        cv = CrossValidator(estimator=pipeline, estimatorParamMaps=maps, evaluator=f1_evaluator(label),
-                            numFolds=folds, foldCol="fold", seed=seed,
-                            parallelism=fit_parallelism(train.sparkSession, len(maps), parallelism))
-        model = cv.fit(data)
+        for part in parts:
+            model = Pipeline(stages=stages).fit(part[0])
+            cached.append(tuple(model.transform(rows).select("features", label).persist(StorageLevel.MEMORY_AND_DISK)
+                                for rows in part))
+        yield cached
     finally:
-        data.unpersist()
-    settings = [{p.name: v for p, v in m.items()} for m in maps]
-    return model.bestModel, list(zip(settings, model.avgMetrics))
+        for rows in itertools.chain(*cached):
+            rows.unpersist()
 
 
-def holdout_search(pipeline: Pipeline, estimator, grid: dict[str, list], train: DataFrame, key: str,
-                   label: str, seed: int, train_ratio: float = 0.8, parallelism: int | None = None):
-    """Fit every setting on a seeded ``train_ratio`` share of ``train``, score weighted
-    F1 on the rest, refit the best (first in grid order on ties) on all of ``train``.
+def grid_search(estimator, grid: dict[str, list], vectors: list[tuple[DataFrame, DataFrame]], label: str,
+                parallelism: int | None = None) -> tuple[dict, list[tuple[dict, float]]]:
+    """Fit every setting of the Cartesian ``grid`` (param name -> values) on the first rows of
+    each part and score weighted F1 on the second.
 
-    Returns the refitted model, the best setting and ``[(setting, holdout F1)]``.
+    Returns the best setting (first in grid order on ties) and ``[(setting, mean F1)]``.
     """
-    names = list(grid)
-    settings = [dict(zip(names, combo)) for combo in itertools.product(*[grid[n] for n in names])]
-    split = hash_split(train, key, [train_ratio, 1 - train_ratio], seed, ["fit", "holdout"])
-    split = split.persist(StorageLevel.MEMORY_AND_DISK)
-    fit_part = split.where(F.col("split") == "fit")
-    holdout = split.where(F.col("split") == "holdout")
+    settings = [dict(zip(grid, combo)) for combo in itertools.product(*grid.values())]
     evaluator = f1_evaluator(label)
 
     def score(setting: dict) -> float:
-        params = {estimator.getParam(n): v for n, v in setting.items()}
-        model = pipeline.fit(fit_part, params)
-        return evaluator.evaluate(model.transform(holdout))
+        params = estimator_params(estimator, setting)
+        return fmean(evaluator.evaluate(estimator.fit(fit, params).transform(rest)) for fit, rest in vectors)
 
-    try:
-        with ThreadPoolExecutor(max_workers=fit_parallelism(train.sparkSession, len(settings), parallelism)) as pool:
-            scores = list(pool.map(score, settings))
-    finally:
-        split.unpersist()
+    spark = vectors[0][0].sparkSession
+    with ThreadPoolExecutor(max_workers=fit_parallelism(spark, len(settings), parallelism)) as pool:
+        scores = list(pool.map(score, settings))
     best = max(range(len(settings)), key=lambda i: (scores[i], -i))
-    chosen = settings[best]
-    model = pipeline.fit(train, {estimator.getParam(n): v for n, v in chosen.items()})
-    return model, chosen, list(zip(settings, scores))
+    return settings[best], list(zip(settings, scores))
+
+
+def estimator_params(estimator, setting: dict) -> dict:
+    """A setting by parameter name as the parameter map that ``fit`` takes."""
+    return {estimator.getParam(name): value for name, value in setting.items()}
 
 
 def save_model(model: PipelineModel, path: str) -> None:
