@@ -30,6 +30,7 @@ from pyspark.sql import types as T
 from dunlin.ml.metrics import weighted_metrics
 from dunlin.ml.models import (build_pipeline, cached_vectors, classifier, estimator_params, feature_stages,
                               grid_search, holdout_part, load_model, save_model)
+from dunlin.operators.ranking import equal_band, ranked
 from dunlin.plans.drivers import CATEGORICAL, FEATURES, LABEL, NUMERIC, read_drivers
 from dunlin.session import content_key, path_exists, work_path
 from dunlin.sources.files import table_path, written_once
@@ -172,14 +173,40 @@ def score(model, drivers: DataFrame, with_probability: bool = False) -> DataFram
     return scored.select(*drivers.columns, F.when(complete, F.col("prediction")).alias("prediction"), *extra)
 
 
-def score_job(spark: SparkSession, data_dir: str, model_path: str | None = None,
-              result_dir: str | None = None) -> DataFrame:
-    """Score the test drivers with a stored model version (trained first if absent)."""
+def stored_model(spark: SparkSession, data_dir: str, model_path: str | None = None):
+    """A stored model version, trained first if absent."""
     path = model_path or default_model_path(spark, data_dir)
     if not path_exists(spark, os.path.join(path, "metadata", "_SUCCESS")):
         train_tracked_job(spark, data_dir, path)
+    return load_model(path)
+
+
+def score_job(spark: SparkSession, data_dir: str, model_path: str | None = None,
+              result_dir: str | None = None) -> DataFrame:
+    """Score the test drivers with a stored model version (trained first if absent)."""
     _, test_df = read_drivers(spark, data_dir)
-    scored = score(load_model(path), test_df.select(*DRIVER_COLUMNS))
+    scored = score(stored_model(spark, data_dir, model_path), test_df.select(*DRIVER_COLUMNS))
     out = result_dir or work_path(spark, "predictions", "accident")
     scored.write.mode("overwrite").parquet(out)
     return spark.read.parquet(out)
+
+
+def risk_bands(scored: DataFrame, bands: int = 10) -> DataFrame:
+    """Drivers with a ``probability`` in equal bands of rising risk, each with its predicted and actual accidents.
+
+    Ties are ordered by ``driver_id``; drivers without a probability are left out.
+    """
+    drivers = ranked(scored.where(F.col("probability").isNotNull()).select("driver_id", "probability", LABEL),
+                     ["probability", "driver_id"])
+    probability = F.col("probability")
+    return (drivers.groupBy(equal_band(F.col("position"), F.col("total"), bands).alias("band"))
+            .agg(F.count(F.lit(1)).alias("drivers"), F.min(probability).alias("min_probability"),
+                 F.max(probability).alias("max_probability"), F.avg(probability).alias("mean_probability"),
+                 F.count_if(F.col(LABEL) == 1).alias("accidents"))
+            .withColumn("accident_rate", F.col("accidents") / F.col("drivers")))
+
+
+def risk_bands_job(spark: SparkSession, data_dir: str, model_path: str | None = None) -> DataFrame:
+    """Risk bands of the test drivers under a stored model version (trained first if absent)."""
+    _, test_df = read_drivers(spark, data_dir)
+    return risk_bands(score(stored_model(spark, data_dir, model_path), test_df, with_probability=True))

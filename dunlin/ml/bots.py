@@ -18,10 +18,12 @@ import os
 from concurrent.futures import ThreadPoolExecutor
 
 from pyspark import StorageLevel
+from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from dunlin.functions.stats import ratio
 from dunlin.ml.models import (FAMILIES, build_pipeline, cached_vectors, classifier, estimator_params, f1_evaluator,
                               feature_stages, fold_parts, grid_search, load_model, save_model)
 from dunlin.operators.sampling import hash_split
@@ -41,6 +43,11 @@ GRID_SCHEMA = T.StructType([
     T.StructField("max_bins", T.IntegerType()), T.StructField("cv_f1", T.DoubleType())])
 
 
+def split_sessions(sessions: DataFrame, seed: int = SPLIT_SEED) -> DataFrame:
+    """Labelled sessions marked ``train`` or ``test``: a column drawn from each row's own id, no join, no shuffle."""
+    return hash_split(labelled(sessions), "session_id", [0.8, 0.2], seed, ["train", "test"])
+
+
 def train(spark: SparkSession, sessions: DataFrame, model_path: str, grid: dict | None = None,
           seed: int = SPLIT_SEED, parallelism: int | None = None) -> tuple[DataFrame, DataFrame]:
     """Search, select and save; returns (per-family summary, per-setting CV scores).
@@ -49,9 +56,7 @@ def train(spark: SparkSession, sessions: DataFrame, model_path: str, grid: dict
     ``grid_scores``) so scoring jobs and reports can reuse a finished search.
     """
     grid = grid or DEFAULT_GRID
-    # The split is a column drawn from each row's own id: no join, no shuffle.
-    data = (hash_split(labelled(sessions), "session_id", [0.8, 0.2], seed, ["train", "test"])
-            .withColumn(LABEL, F.col(LABEL).cast("double"))
+    data = (split_sessions(sessions, seed).withColumn(LABEL, F.col(LABEL).cast("double"))
             .persist(StorageLevel.MEMORY_AND_DISK))
     train_rows = data.where(F.col("split") == "train")
     test_rows = data.where(F.col("split") == "test")
@@ -127,3 +132,29 @@ def predict_job(spark: SparkSession, data_dir: str, model_path: str | None = Non
     out = result_dir or work_path(spark, "predictions", "bots")
     scored.write.mode("overwrite").parquet(out)
     return spark.read.parquet(out)
+
+
+def challenge_thresholds(scored: DataFrame, percents: tuple[int, ...] = tuple(range(10, 100, 10))) -> DataFrame:
+    """For each threshold, how many bots and humans have at least that ``probability`` of being a bot.
+
+    One aggregation counts all thresholds.  Precision and recall over nothing are NULL.
+    """
+    bot = F.col(LABEL) == 1
+    counts = scored.agg(F.count_if(bot).alias("bots"), *[
+        F.count_if((F.col("probability") >= percent / 100) & who).alias(f"{name}_{percent}")
+        for percent in percents for name, who in [("bots", bot), ("humans", ~bot)]])
+    rows = F.array(*[F.struct(F.lit(percent).alias("threshold_percent"), F.col(f"bots_{percent}").alias("bots_challenged"),
+                              F.col(f"humans_{percent}").alias("humans_challenged")) for percent in percents])
+    challenged = F.col("bots_challenged") + F.col("humans_challenged")
+    return counts.select("bots", F.inline(rows)).select(
+        "threshold_percent", challenged.alias("challenged"), "bots_challenged", "humans_challenged",
+        ratio(F.col("bots_challenged"), challenged).alias("precision"),
+        ratio(F.col("bots_challenged"), F.col("bots")).alias("recall"))
+
+
+def challenge_thresholds_job(spark: SparkSession, data_dir: str, model_path: str | None = None) -> DataFrame:
+    """Thresholds on the sessions that the saved model's training held out (trained first if absent)."""
+    model = load_model(os.path.join(trained_model(spark, data_dir, model_path), "model"))
+    held_out = split_sessions(read_table(spark, data_dir, "sessions")).where(F.col("split") == "test")
+    return challenge_thresholds(model.transform(held_out).select(
+        LABEL, vector_to_array("probability")[1].alias("probability")))

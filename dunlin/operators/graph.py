@@ -1,6 +1,6 @@
-"""Fewest hops between the nodes of a directed graph, by frontier expansion.
+"""Fewest hops between the nodes of a directed graph, and the importance of its nodes.
 
-A breadth-first search run as joins: round ``k`` joins the pairs first
+The hops come from a breadth-first search run as joins: round ``k`` joins the pairs first
 reached at ``k`` hops with the edge list and keeps the pairs not reached
 before.  Each round's frontier is checkpointed into the shared checkpoint
 folder, so the plan of round ``k`` does not carry the lineage of all earlier
@@ -47,3 +47,41 @@ def shortest_hops(edges: DataFrame, src: str = "src", dst: str = "dst",
         reached = reached.unionByName(step)
         frontier = step
     return reached
+
+
+def node_importance(arcs: DataFrame, src: str, dst: str, weight: str, damping: float = 0.85,
+                    precision: float = 1e-4) -> DataFrame:
+    """``(node, importance)`` for every node of a weighted graph, adding up to 1.
+
+    A node passes its importance on to the nodes its arcs lead to, in proportion to
+    ``weight``; a node without outgoing arcs passes it to all nodes equally.
+    ``damping`` of what a node has is what it gets this way, the rest is the same for
+    all.  ``arcs`` has one row for each pair of nodes, none of them NULL.
+
+    Each round is one join and one aggregation, checkpointed; the driver only sees
+    two sums.  A round shrinks the summed distance to the solution at least by
+    ``damping``, so the last change bounds what is left: the rounds end once that is
+    below ``precision`` of the smallest importance possible.
+    """
+    checkpoint_root(arcs.sparkSession)
+    out = arcs.groupBy(src).agg(F.sum(weight).alias("out"))
+    shares = arcs.join(out, src).select(F.col(src).alias("giver"), F.col(dst).alias("node"),
+                                        (F.col(weight) / F.col("out")).alias("share")).checkpoint()
+    nodes = (arcs.select(F.col(src).alias("node")).union(arcs.select(dst)).distinct()).checkpoint()
+    n = nodes.count()
+    if n == 0:
+        return nodes.withColumn("importance", F.lit(0.0))
+
+    ranks = nodes.withColumn("importance", F.lit(1.0 / n))
+    allowed = precision * (1 - damping) / n
+    while True:
+        passed = (shares.join(ranks.withColumnRenamed("node", "giver"), "giver")
+                  .groupBy("node").agg(F.sum(F.col("importance") * F.col("share")).alias("got")))
+        step = (ranks.join(passed, "node", "left")
+                .select("node", "importance", F.coalesce("got", F.lit(0.0)).alias("got")).checkpoint())
+        kept_back = 1 - step.agg(F.sum("got")).first()[0]  # held by nodes that lead nowhere
+        after = F.lit((1 - damping + damping * kept_back) / n) + damping * F.col("got")
+        change = step.agg(F.sum(F.abs(after - F.col("importance")))).first()[0]
+        ranks = step.select("node", after.alias("importance"))
+        if change * damping / (1 - damping) <= allowed:
+            return ranks

@@ -7,9 +7,10 @@ overlap) with their accident label; the model itself is in
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 
+from dunlin.functions.stats import ratio
 from dunlin.ml.features import category_index, feature_array, with_indices
 from dunlin.ml.metrics import weighted_metrics, weighted_metrics_sql
 from dunlin.operators.quality import report_sql, standard_report
@@ -108,3 +109,70 @@ FROM both_sets d
 LEFT JOIN idx s ON s.col = 'sex' AND s.value = d.sex
 LEFT JOIN idx c ON c.col = 'car_class' AND c.value = d.car_class
 """
+
+
+# --------------------------------------------------------------------------
+# Drift between the training drivers and those to be scored
+
+
+def feature_drift(train: DataFrame, test: DataFrame) -> DataFrame:
+    """Per source column of the accident model: missing shares and how far both distributions lie apart.
+
+    For numbers ``drift`` is the largest difference between the shares of values up to
+    any value, for categories half the summed difference between the shares of each
+    value; missing values are left out.  It is NULL if a table has no value, and a
+    missing share is NULL for an empty table.
+
+    Both tables are counted per feature and distinct value first; the numbers are whole
+    years and counts of events, so few rows reach the running sums.
+    """
+    columns = [c.removesuffix("_index") for c in FEATURES]
+    cells = F.array(*[F.struct(F.lit(c).alias("feature"),
+                               F.col(c).cast("double").alias("number") if c in NUMERIC
+                               else F.lit(None).cast("double").alias("number"),
+                               F.col(c).alias("text") if c in CATEGORICAL
+                               else F.lit(None).cast("string").alias("text")) for c in columns])
+    rows = (train.select(*columns, F.lit(1).alias("in_train"))
+            .unionByName(test.select(*columns, F.lit(0).alias("in_train"))))
+    known = F.col("number").isNotNull() | F.col("text").isNotNull()
+    counts = (rows.select("in_train", F.inline(cells)).groupBy("feature", "number", "text")
+              .agg(F.sum("in_train").alias("train"), F.sum(1 - F.col("in_train")).alias("test")))
+    whole = Window.partitionBy("feature")
+    upto = whole.orderBy("number").rangeBetween(Window.unboundedPreceding, Window.currentRow)
+
+    def share(table: str, window: WindowSpec | None = None) -> Column:
+        count = F.when(known, F.col(table)).otherwise(0)
+        return ratio(count if window is None else F.sum(count).over(window), F.sum(count).over(whole))
+
+    gaps = counts.select("feature", "train", "test", "text", known.alias("known"),
+                         F.abs(share("train") - share("test")).alias("gap"),
+                         F.abs(share("train", upto) - share("test", upto)).alias("gap_upto"))
+
+    def missing(table: str) -> Column:
+        return ratio(F.sum(F.when(~F.col("known"), F.col(table)).otherwise(0)), F.sum(table)).alias(f"{table}_missing")
+
+    drift = F.when(F.col("feature").isin(CATEGORICAL), F.sum(F.when(F.col("known"), F.col("gap"))) / 2).otherwise(
+        F.max(F.when(F.col("known"), F.col("gap_upto"))))
+    found = gaps.groupBy("feature").agg(missing("train"), missing("test"), drift.alias("drift"))
+    features = train.sparkSession.createDataFrame([(c,) for c in columns], "feature string")
+    return features.join(found, "feature", "left")
+
+
+def feature_drift_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    return feature_drift(*read_drivers(spark, data_dir))
+
+
+def _drift_sql(column: str) -> str:
+    """One feature's row; sums over all pairs of values instead of running sums."""
+    missing = ", ".join(f"(SELECT 1 - count({column}) / nullif(count(*), 0) FROM drivers_{t}) AS {t}_missing"
+                        for t in ["train", "test"])
+    compare = "<=" if column in NUMERIC else "="
+    shares = [f"(SELECT (count(*) FILTER (WHERE {column} {compare} v.x)) / nullif(count({column}), 0) "
+              f"FROM drivers_{t})" for t in ["train", "test"]]
+    total = "max(gap)" if column in NUMERIC else "sum(gap) / 2"
+    return (f"SELECT '{column}' AS feature, {missing}, (SELECT {total} FROM (SELECT abs({shares[0]} - {shares[1]}) AS gap "
+            f"FROM (SELECT {column} AS x FROM drivers_train UNION SELECT {column} FROM drivers_test) v "
+            f"WHERE v.x IS NOT NULL)) AS drift")
+
+
+FEATURE_DRIFT_SQL = " UNION ALL ".join(_drift_sql(c.removesuffix("_index")) for c in FEATURES)

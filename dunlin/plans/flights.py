@@ -21,18 +21,18 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from dunlin.functions.stats import ratio, safe_corr
 from dunlin.functions.time import weekday_of
 from dunlin.operators.dedup import count_copies
-from dunlin.operators.graph import shortest_hops
+from dunlin.operators.graph import node_importance, shortest_hops
 from dunlin.operators.joins import guarded_broadcast
 from dunlin.operators.quality import report_sql, standard_report
 from dunlin.operators.topk import top_k
-from dunlin.session import work_path
+from dunlin.session import checkpoint_root, work_path
 from dunlin.sources.files import read_table, write_and_keep
 from dunlin.sources.schemas import FLIGHT_COLUMNS
 
@@ -676,3 +676,98 @@ SELECT * FROM (
   FROM flights GROUP BY origin_airport, destination_airport)
 WHERE rank <= 3
 """
+
+
+# --------------------------------------------------------------------------
+# Delays that an aircraft carries into its next flight
+
+
+def delay_propagation(flights: DataFrame, late_minutes: int = 15) -> DataFrame:
+    """Per airline code: how often a departure is late after a late and after a punctual one
+    of the same aircraft on the same day.
+
+    Repeated rows count once; cancelled flights and flights without a tail number or
+    a delay take no part.  A flight follows the aircraft's latest earlier scheduled
+    departure of the day; of several at that time the largest delay counts.
+
+    Flights are first reduced to one row per aircraft and departure time, with its
+    counts per airline, so the window that looks one departure back handles at most
+    a day's departure times of one aircraft.
+    """
+    departure = ["tail_number", "year", "month", "day", "scheduled_departure"]
+    flown = (flights.select(*FLIGHT_COLUMNS)
+             .where((F.col("cancelled") == 0) & F.col("departure_delay").isNotNull())
+             .dropna(subset=departure).distinct())
+    late = F.col("departure_delay") >= late_minutes
+    per_airline = flown.groupBy(*departure, "airline").agg(
+        F.count(F.lit(1)).alias("flights"), F.count_if(late).alias("late"), F.max("departure_delay").alias("worst"))
+    departures = per_airline.groupBy(*departure).agg(
+        F.max("worst").alias("worst"), F.collect_list(F.struct("airline", "flights", "late")).alias("airlines"))
+    inbound = F.lag("worst").over(Window.partitionBy(*departure[:-1]).orderBy("scheduled_departure"))
+    after_late = F.col("inbound") >= late_minutes
+    follow_on = (departures.withColumn("inbound", inbound).where(F.col("inbound").isNotNull())
+                 .select("inbound", F.inline("airlines")))
+
+    def total(count: str, condition: Column) -> Column:
+        return F.sum(F.when(condition, F.col(count)).otherwise(0)).cast("bigint")
+
+    return (follow_on.groupBy("airline")
+            .agg(F.sum("flights").cast("bigint").alias("follow_on_flights"),
+                 total("flights", after_late).alias("late_inbound"),
+                 total("late", after_late).alias("late_after_late"),
+                 total("late", ~after_late).alias("late_after_on_time"))
+            .withColumn("share_after_late", ratio(F.col("late_after_late"), F.col("late_inbound")))
+            .withColumn("share_after_on_time", ratio(F.col("late_after_on_time"),
+                                                     F.col("follow_on_flights") - F.col("late_inbound"))))
+
+
+def delay_propagation_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    return delay_propagation(read_table(spark, data_dir, "flights"))
+
+
+DELAY_PROPAGATION_SQL = """
+WITH f AS (SELECT DISTINCT * FROM flights
+           WHERE cancelled = 0 AND tail_number IS NOT NULL AND departure_delay IS NOT NULL),
+slots AS (SELECT tail_number, year, month, day, scheduled_departure AS at, max(departure_delay) AS delay
+          FROM f GROUP BY ALL),
+pairs AS (SELECT f.airline, f.departure_delay >= 15 AS late,
+                 (SELECT arg_max(s.delay, s.at) FROM slots s
+                  WHERE s.tail_number = f.tail_number AND s.year = f.year AND s.month = f.month
+                    AND s.day = f.day AND s.at < f.scheduled_departure) AS inbound FROM f)
+SELECT airline, count(*) AS follow_on_flights, count(*) FILTER (WHERE inbound >= 15) AS late_inbound,
+       count(*) FILTER (WHERE inbound >= 15 AND late) AS late_after_late,
+       count(*) FILTER (WHERE inbound < 15 AND late) AS late_after_on_time,
+       (count(*) FILTER (WHERE inbound >= 15 AND late)) / nullif(count(*) FILTER (WHERE inbound >= 15), 0)
+         AS share_after_late,
+       (count(*) FILTER (WHERE inbound < 15 AND late)) / nullif(count(*) FILTER (WHERE inbound < 15), 0)
+         AS share_after_on_time
+FROM pairs WHERE inbound IS NOT NULL GROUP BY airline
+"""
+
+
+# --------------------------------------------------------------------------
+# Importance of airports in the network
+
+
+def airport_importance(flights: DataFrame) -> DataFrame:
+    """Per airport code: flights leaving and reaching it, and its share of the network's importance.
+
+    Flights from important airports count for more (see ``node_importance``).
+    Cancelled flights take no part; repeated rows count each time.  The flights are
+    reduced to routes first, so the rounds work on at most one row for each pair of
+    airports.
+    """
+    spark = flights.sparkSession
+    checkpoint_root(spark)
+    routes = (flights.where(F.col("cancelled") == 0).dropna(subset=["origin_airport", "destination_airport"])
+              .groupBy("origin_airport", "destination_airport").agg(F.count(F.lit(1)).alias("flights")).checkpoint())
+    importance = node_importance(routes, "origin_airport", "destination_airport", "flights")
+    ends = (routes.select(F.col("origin_airport").alias("node"), F.col("flights").alias("out"), F.lit(0).alias("in"))
+            .union(routes.select("destination_airport", F.lit(0), "flights"))
+            .groupBy("node").agg(F.sum("out").cast("bigint").alias("departures"),
+                                 F.sum("in").cast("bigint").alias("arrivals")))
+    return ends.join(importance, "node").select(F.col("node").alias("airport"), "departures", "arrivals", "importance")
+
+
+def airport_importance_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    return airport_importance(read_table(spark, data_dir, "flights"))

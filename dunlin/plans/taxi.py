@@ -19,15 +19,16 @@ from __future__ import annotations
 import datetime as dt
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from dunlin.functions.codes import PAYMENT_NAMES, RATE_NAMES, VENDOR_NAMES, decode
 from dunlin.functions.time import (day_bounds, in_year, iso_weekday, minutes_between, month_key, month_label,
-                                   picked_up_at, picked_up_between, year_bounds)
+                                   picked_up_at, picked_up_between, ts_literal, year_bounds)
 from dunlin.operators.dedup import count_copies
+from dunlin.operators.joins import guarded_broadcast
 from dunlin.operators.quality import report_sql, standard_report
 from dunlin.operators.sampling import row_sample
 from dunlin.operators.topk import top_k
@@ -314,10 +315,6 @@ GROUP BY ALL
 """
 
 
-def trip_time_strings_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    return trip_csv.time_strings(read_table(spark, data_dir, "trip_records"))
-
-
 TRIP_TIME_STRINGS_SQL = r"""
 SELECT f[1] AS vendor_id, f[2] AS tpep_pickup_datetime, f[3] AS tpep_dropoff_datetime, file_name, line_number
 FROM (SELECT file_name, line_number, string_split(regexp_replace(line, '\r$', ''), ',') AS f,
@@ -703,24 +700,6 @@ WHERE tpep_pickup_datetime >= TIMESTAMP '2020-01-01' AND tpep_pickup_datetime <
 """
 
 
-def taxi_dimensions_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Write the three dimension tables into a new warehouse and return their rows.
-
-    The trip data does not change these tables; they are the code lists the
-    warehouse's reports decode with.
-    """
-    database, location = _new_database(spark)
-    warehouse.create_database(spark, database, location)
-    warehouse.load_dimensions(spark, database)
-    return warehouse.dimension_rows(spark, database)
-
-
-TAXI_DIMENSIONS_SQL = (
-    f"SELECT 'dim_vendor' AS dimension, CAST(code AS INTEGER) AS id, name FROM {VENDORS_SQL} "
-    f"UNION ALL SELECT 'rates', code, name FROM {RATES_SQL} "
-    f"UNION ALL SELECT 'payment', code, name FROM {PAYMENTS_SQL}"
-)
-
 # Days that the partition reload replaces unless told otherwise; one is repeated, as in a retried schedule.
 RELOAD_DAYS = ["2020-01-01", "2020-01-02", "2020-01-01", "2021-01-19"]
 
@@ -775,3 +754,112 @@ SELECT pulocation_id, month, trips, revenue,
 FROM (SELECT pulocation_id, {MONTH_PADDED_SQL} AS month, count(*) AS trips, sum(total_amount) AS revenue
       FROM trips GROUP BY ALL)
 """
+
+
+# --------------------------------------------------------------------------
+# Days whose rows or completeness depart from the weeks before
+
+
+def daily_anomalies(trips: DataFrame, history_days: int = 28, fewest: int = 7, deviations: float = 3.0) -> DataFrame:
+    """Per pickup date: its rows and the completeness of every column, set against the days before.
+
+    ``expected`` is the metric's mean over those of the ``history_days`` calendar days
+    before that have rows, NULL if fewer than ``fewest`` do.  A value is an anomaly if
+    it lies more than ``deviations`` standard deviations of that history from it (plus
+    a millionth, for a history without any spread).
+
+    One aggregation reduces the trips to one row per date; the windows run over those.
+    """
+    daily = (trips.groupBy(_pickup().cast("date").alias("day"))
+             .agg(F.count(F.lit(1)).alias("rows"), *[F.count(c).alias(f"n_{i}") for i, c in enumerate(TRIP_COLUMNS)])
+             .where(F.col("day").isNotNull()))
+
+    def metric(instance: str, name: str, value: Column) -> Column:
+        return F.struct(F.lit(instance).alias("instance"), F.lit(name).alias("name"), value.alias("value"))
+
+    metrics = F.array(metric("*", "Size", F.col("rows").cast("double")),
+                      *[metric(c, "Completeness", F.col(f"n_{i}") / F.col("rows")) for i, c in enumerate(TRIP_COLUMNS)])
+    history = (Window.partitionBy("instance", "name").orderBy(F.unix_date("day")).rangeBetween(-history_days, -1))
+    value = F.col("value")
+    known = F.count(value).over(history) >= fewest
+    return (daily.select("day", F.inline(metrics))
+            .withColumn("expected", F.when(known, F.avg(value).over(history)))
+            .withColumn("spread", F.stddev_pop(value).over(history))
+            .select("day", "instance", "name", "value", "expected", F.coalesce(
+                F.abs(value - F.col("expected")) > deviations * F.col("spread") + 0.000001,
+                F.lit(False)).alias("is_anomaly")))
+
+
+def daily_anomalies_job(spark: SparkSession, data_dir: str, report_dir: str | None = None) -> DataFrame:
+    report = daily_anomalies(_trips(spark, data_dir))
+    return write_and_keep(report, report_dir or work_path(spark, "reports", "taxi_daily_anomalies"), "overwrite")
+
+
+_COMPLETENESS_SQL = " UNION ALL ".join(
+    f"SELECT CAST(tpep_pickup_datetime AS DATE) AS day, '{c}' AS instance, 'Completeness' AS name, "
+    f"count({c}) / count(*) AS value FROM trips GROUP BY ALL" for c in TRIP_COLUMNS)
+DAILY_ANOMALIES_SQL = f"""
+WITH m AS (SELECT CAST(tpep_pickup_datetime AS DATE) AS day, '*' AS instance, 'Size' AS name,
+                  CAST(count(*) AS DOUBLE) AS value FROM trips GROUP BY ALL
+           UNION ALL {_COMPLETENESS_SQL}),
+h AS (SELECT m.day, m.instance, m.name, any_value(m.value) AS value, stddev_pop(p.value) AS spread,
+             CASE WHEN count(p.value) >= 7 THEN avg(p.value) END AS expected
+      FROM m LEFT JOIN m p ON p.instance = m.instance AND p.name = m.name AND p.day BETWEEN m.day - 28 AND m.day - 1
+      GROUP BY ALL)
+SELECT day, instance, name, value, expected,
+       coalesce(abs(value - expected) > 3 * spread + 0.000001, false) AS is_anomaly
+FROM h
+"""
+
+
+# --------------------------------------------------------------------------
+# Demand forecast per pickup zone
+
+
+def zone_demand_forecast(trips: DataFrame, month: str | dt.date = "2020-12-01", weeks: int = 8) -> DataFrame:
+    """Expected pickups of every zone on every day of a month, beside the real ones and a naive forecast.
+
+    The model is a Poisson regression with one factor per zone and one per weekday,
+    fitted on the last ``weeks`` whole weeks before the month.  Its maximum likelihood
+    fit needs no search: a zone's expected pickups on a weekday are the product of both
+    totals over the grand total.  Trips of the month and later never enter it.
+
+    ``naive_trips`` are the pickups on the last same weekday before the month.  Zones
+    are those with any earlier pickup; days without trips have their row too.
+
+    The trips are counted per zone and day once; what is kept of a zone after that are
+    the counts of at most 38 days.
+    """
+    start = month if isinstance(month, dt.date) else dt.date.fromisoformat(month)
+    start = start.replace(day=1)
+    end = (start + dt.timedelta(days=32)).replace(day=1)
+    first = start - dt.timedelta(weeks=weeks)
+    day = F.col("day")
+    fitted = (day >= F.lit(first)) & (day < F.lit(start))
+    daily = written_once(
+        trips.where(_pickup() < ts_literal(dt.datetime.combine(end, dt.time())))
+        .groupBy("pulocation_id", _pickup().cast("date").alias("day")).agg(F.count(F.lit(1)).alias("trips")))
+
+    recent = day >= F.lit(start - dt.timedelta(days=7))
+    zones = (daily.groupBy("pulocation_id")
+             .agg(F.min("day").alias("earliest"),
+                  F.coalesce(F.sum(F.when(fitted, F.col("trips"))), F.lit(0)).alias("zone_trips"),
+                  F.map_from_entries(F.collect_list(F.when(recent, F.struct("day", "trips")))).alias("on_day"))
+             .where(F.col("earliest") < F.lit(start)))
+    weekdays = (daily.where(fitted).groupBy(F.weekday("day").alias("weekday")).agg(F.sum("trips").alias("weekday_trips"))
+                .withColumn("all_trips", F.sum("weekday_trips").over(Window.partitionBy())))
+    days = F.sequence(F.lit(start), F.lit(end - dt.timedelta(days=1)))
+    same_weekday = F.date_sub(F.lit(start), 7 - F.pmod(F.date_diff("day", F.lit(start)), F.lit(7)))
+    expected = F.col("zone_trips") * F.col("weekday_trips") / F.col("all_trips") / weeks
+
+    def trips_on(date: Column) -> Column:
+        return F.coalesce(F.try_element_at("on_day", date), F.lit(0)).cast("bigint")
+
+    return (zones.withColumn("day", F.explode(days)).withColumn("weekday", F.weekday("day"))
+            .join(guarded_broadcast(weekdays), "weekday", "left")
+            .select("pulocation_id", "day", trips_on(day).alias("trips"), trips_on(same_weekday).alias("naive_trips"),
+                    F.coalesce(expected, F.lit(0.0)).alias("forecast")))
+
+
+def zone_demand_forecast_job(spark: SparkSession, data_dir: str, month: str = "2020-12-01") -> DataFrame:
+    return zone_demand_forecast(_trips(spark, data_dir), month)

@@ -24,6 +24,7 @@ from pyspark.sql import types as T
 
 from dunlin.functions.codes import TAXI_DIMENSIONS
 from dunlin.functions.time import as_date, day_bounds, ts_literal
+from dunlin.sources.files import written_once
 from dunlin.sources.schemas import TRIP_FIELDS, TRIP_COLUMNS
 
 FACT_TABLE = "trip_part"
@@ -52,17 +53,43 @@ def register_raw_trips(spark: SparkSession, database: str, path: str, fmt: str =
     return name
 
 
-def register_time_strings(spark: SparkSession, database: str, path: str, table: str = "trips_time_strings") -> str:
+def register_time_strings(spark: SparkSession, database: str, path: str, table: str = "trips_time_strings",
+                          header: bool = True) -> str:
     """A second external table over the same CSV files: the first three fields as
     plain strings.  Extra fields of a line are ignored and missing ones are NULL;
-    quotes are not interpreted, so quote characters stay in the values."""
+    quotes are not interpreted, so quote characters stay in the values.  Without
+    ``header`` each file's first line is returned as data (see ``skip_headers``)."""
     name = f"{database}.{table}"
     spark.sql(f"CREATE TABLE IF NOT EXISTS {name} (vendor_id string, tpep_pickup_datetime string, "
               f"tpep_dropoff_datetime string) USING csv "
-              f"OPTIONS (header 'true', quote '', pathGlobFilter '*.csv') LOCATION '{path}'")
+              f"OPTIONS (header '{str(header).lower()}', quote '', pathGlobFilter '*.csv') LOCATION '{path}'")
     return name
 
 
+def skip_headers(spark: SparkSession, table: str) -> None:
+    """Make an existing table over text files skip each file's header line from now on.
+
+    Only the table's reading options change; its name, columns and files stay, and
+    doing it again changes nothing.
+    """
+    spark.sql(f"ALTER TABLE {table} SET SERDEPROPERTIES ('header' = 'true')")
+    spark.catalog.refreshTable(table)
+
+
+def rows_per_file(spark: SparkSession, table: str) -> DataFrame:
+    """``(file_name, rows)`` as the table returns them; a file without rows is absent."""
+    return (spark.table(table).groupBy(F.col("_metadata.file_name").alias("file_name"))
+            .agg(F.count(F.lit(1)).alias("rows")))
+
+
+def switch_on_header_skipping(spark: SparkSession, table: str) -> DataFrame:
+    """Switch header skipping on for ``table`` and report its rows per file before and after."""
+    before = written_once(rows_per_file(spark, table).withColumnRenamed("rows", "rows_before"))
+    skip_headers(spark, table)
+    after = rows_per_file(spark, table).withColumnRenamed("rows", "rows_after")
+    return before.join(after, "file_name", "left").fillna(0, "rows_after")
+
+
 def write_dimension(spark: SparkSession, database: str, table: str, rows: dict[int, str]) -> str:
     """A code list as a columnar ``(id int, name string)`` table, replaced on every load."""
     name = f"{database}.{table}"

@@ -8,11 +8,12 @@ so a stopped query resumes where it stopped.
 
 Sinks are exactly-once across restarts:
 
-* ``snapshot_sink`` - an aggregate in complete mode, rewritten whole on each
-  micro-batch; a replayed batch rewrites the same content.
 * ``batch_partition_sink`` - rows of each micro-batch written to their own
   ``batch_id=<n>`` folder with overwrite, so a replayed batch replaces exactly
-  what its first attempt wrote; readers take the whole folder.
+  what its first attempt wrote.  For appended rows, readers take the whole folder.
+  For a running aggregate in update mode, each micro-batch writes only the groups
+  it changed, and ``latest_groups`` takes the last row of each group: no folder that
+  a reader may be using is ever rewritten.
 * the built-in Parquet file sink for appends, whose commit log ignores the
   output of a batch that did not commit.
 """
@@ -22,6 +23,7 @@ from __future__ import annotations
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 
@@ -45,13 +47,6 @@ def parquet_stream(spark: SparkSession, folder: str, schema: T.StructType, file_
     return reader.load(folder)
 
 
-def snapshot_sink(path: str) -> Callable[[DataFrame, int], None]:
-    """foreachBatch function that replaces ``path`` with a complete-mode result."""
-    def write(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(path)
-    return write
-
-
 def batch_partition_sink(path: str) -> Callable[[DataFrame, int], None]:
     """foreachBatch function writing each micro-batch to ``path/batch_id=<n>``."""
     def write(batch: DataFrame, batch_id: int) -> None:
@@ -59,6 +54,14 @@ def batch_partition_sink(path: str) -> Callable[[DataFrame, int], None]:
     return write
 
 
+def latest_groups(spark: SparkSession, path: str, keys: list[str]) -> DataFrame:
+    """The current row of each group of an aggregate that ``batch_partition_sink`` wrote in update mode."""
+    changes = spark.read.parquet(path)
+    values = [c for c in changes.columns if c not in (*keys, "batch_id")]
+    latest = changes.groupBy(*keys).agg(F.max_by(F.struct(*values), "batch_id").alias("latest"))
+    return latest.select(*keys, "latest.*")
+
+
 def run_until_caught_up(writer) -> None:
     """Process everything available now, in as many micro-batches as the source
     limits allow, then stop; a later call resumes from the checkpoint."""

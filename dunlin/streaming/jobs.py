@@ -32,7 +32,7 @@ from dunlin.ml.models import load_model
 from dunlin.session import content_key, is_folder, path_exists, work_path
 from dunlin.sources import trip_csv
 from dunlin.sources.files import table_path
-from dunlin.streaming.core import (batch_partition_sink, parquet_stream, run_until_caught_up, snapshot_sink,
+from dunlin.streaming.core import (batch_partition_sink, latest_groups, parquet_stream, run_until_caught_up,
                                    table_schema)
 
 
@@ -64,15 +64,15 @@ def airline_counts(flights: DataFrame) -> DataFrame:
 
 
 def run_airline_counts(flights: DataFrame, sink: str, checkpoint: str) -> None:
-    writer = (airline_counts(flights).writeStream.outputMode("complete")
-              .foreachBatch(snapshot_sink(sink)).option("checkpointLocation", checkpoint))
+    writer = (airline_counts(flights).writeStream.outputMode("update")
+              .foreachBatch(batch_partition_sink(sink)).option("checkpointLocation", checkpoint))
     run_until_caught_up(writer)
 
 
 def airline_counts_job(spark: SparkSession, data_dir: str) -> DataFrame:
     sink, checkpoint = _folders(spark, "flights_airline_counts", table_path(data_dir, "flights"))
     run_airline_counts(_table_source(spark, data_dir, "flights"), sink, checkpoint)
-    return spark.read.parquet(sink)
+    return latest_groups(spark, sink, ["airline"])
 
 
 # --------------------------------------------------------------------------
@@ -91,13 +91,13 @@ def tip_sums(trips: DataFrame, year: int = 2020) -> DataFrame:
 
 
 def run_monthly_tips(trips: DataFrame, sink: str, checkpoint: str, year: int = 2020) -> None:
-    writer = (tip_sums(trips, year).writeStream.outputMode("complete")
-              .foreachBatch(snapshot_sink(sink)).option("checkpointLocation", checkpoint))
+    writer = (tip_sums(trips, year).writeStream.outputMode("update")
+              .foreachBatch(batch_partition_sink(sink)).option("checkpointLocation", checkpoint))
     run_until_caught_up(writer)
 
 
 def read_monthly_tips(spark: SparkSession, sink: str) -> DataFrame:
-    return spark.read.parquet(sink).select(
+    return latest_groups(spark, sink, ["month", "payment_type"]).select(
         "month", "payment_type", (F.col("tip_sum") / F.col("tip_count")).alias("tip_average_amount"))
 
 
@@ -119,15 +119,15 @@ def zone_hourly(trips: DataFrame) -> DataFrame:
 
 
 def run_zone_hourly(trips: DataFrame, sink: str, checkpoint: str) -> None:
-    writer = (zone_hourly(trips).writeStream.outputMode("complete")
-              .foreachBatch(snapshot_sink(sink)).option("checkpointLocation", checkpoint))
+    writer = (zone_hourly(trips).writeStream.outputMode("update")
+              .foreachBatch(batch_partition_sink(sink)).option("checkpointLocation", checkpoint))
     run_until_caught_up(writer)
 
 
 def zone_hourly_job(spark: SparkSession, data_dir: str) -> DataFrame:
     sink, checkpoint = _folders(spark, "taxi_zone_hourly", table_path(data_dir, "trips"))
     run_zone_hourly(_table_source(spark, data_dir, "trips"), sink, checkpoint)
-    return spark.read.parquet(sink)
+    return latest_groups(spark, sink, ["window_start", "pulocation_id"])
 
 
 # --------------------------------------------------------------------------

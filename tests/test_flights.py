@@ -4,8 +4,9 @@ from __future__ import annotations
 
 import datetime as dt
 import os
-from collections import deque
+from collections import Counter, deque
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
@@ -29,6 +30,7 @@ EXACT = [
     (fl.airline_dimension_check_job, fl.AIRLINE_DIMENSION_CHECK_SQL),
     (fl.dedup_job, fl.DEDUP_SQL),
     (fl.route_delay_rank_job, fl.ROUTE_DELAY_RANK_SQL),
+    (fl.delay_propagation_job, fl.DELAY_PROPAGATION_SQL),
 ]
 
 
@@ -149,3 +151,55 @@ def test_marts_append(spark, sf0001, scratch):
     fl.top_aircraft_job(spark, sf0001, out).count()
     fl.top_aircraft_job(spark, sf0001, out).count()
     assert spark.read.parquet(out).count() == 2 * fl.top_aircraft_job(spark, sf0001, os.path.join(scratch, "b")).count()
+
+
+def _flight(**values):
+    """A made-up flight with the given values; everything else is fixed."""
+    return {"year": 2023, "month": 1, "day": 1, "day_of_week": 7, "airline": "AA", "flight_number": 1,
+            "tail_number": "N1", "origin_airport": "A", "destination_airport": "B", "scheduled_departure": 600,
+            "departure_delay": 0.0, "air_time": 60.0, "distance": 100, "diverted": 0, "cancelled": 0,
+            "cancellation_reason": None} | values
+
+
+def test_delay_propagation_rules(spark, sf001):
+    rows = [
+        _flight(departure_delay=20.0), _flight(departure_delay=20.0),              # a repeated row counts once
+        _flight(departure_delay=5.0, airline="BB"),                                # same time: the larger delay counts
+        _flight(scheduled_departure=900, departure_delay=15.0, airline="BB"),      # late after late
+        _flight(scheduled_departure=1200, departure_delay=14.0),                   # punctual after late
+        _flight(scheduled_departure=1500, departure_delay=40.0),                   # late after punctual
+        _flight(scheduled_departure=1600, departure_delay=None), _flight(scheduled_departure=1700, cancelled=1),
+        _flight(day=2, departure_delay=99.0),                                      # first of its day
+        _flight(tail_number=None, scheduled_departure=700),
+    ]
+    schema = read_table(spark, sf001, "flights").schema
+    df = spark.createDataFrame([tuple(r[f.name] for f in schema) for r in rows], schema)
+    got = {r.airline: tuple(r)[1:] for r in fl.delay_propagation(df).collect()}
+    assert got == {"BB": (1, 1, 1, 0, 1.0, None), "AA": (2, 1, 0, 1, 0.0, 1.0)}
+
+
+def _solved_importance(counts: dict[tuple[str, str], int]) -> dict[str, float]:
+    """The same importance from a dense system of equations."""
+    nodes = sorted({a for pair in counts for a in pair})
+    at, n = {a: i for i, a in enumerate(nodes)}, len(nodes)
+    flow = np.zeros((n, n))
+    for (a, b), c in counts.items():
+        flow[at[b], at[a]] = c
+    out = flow.sum(axis=0)
+    flow = np.where(out > 0, flow / np.where(out > 0, out, 1), 1 / n)
+    solved = np.linalg.solve(np.eye(n) - 0.85 * flow, np.full(n, 0.15 / n))
+    return dict(zip(nodes, solved))
+
+
+def test_airport_importance_solves_its_equation(spark, sf001):
+    flights = read_table(spark, sf001, "flights")
+    small = spark.createDataFrame([("A", "B", 0), ("A", "B", 0), ("A", "C", 0), ("C", "C", 0), ("D", "A", 0),
+                                   ("A", "E", 1)], "origin_airport string, destination_airport string, cancelled int")
+    for df in (small, flights):
+        pairs = Counter((r[0], r[1]) for r in df.where("cancelled = 0")
+                        .select("origin_airport", "destination_airport").collect())
+        want, got = _solved_importance(pairs), fl.airport_importance(df).collect()
+        assert {r.airport for r in got} == set(want)
+        assert all(r.importance == pytest.approx(want[r.airport], rel=1e-4) for r in got)
+        assert sum(r.departures for r in got) == sum(r.arrivals for r in got) == sum(pairs.values())
+    assert fl.airport_importance(flights.limit(0)).count() == 0

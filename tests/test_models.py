@@ -118,3 +118,41 @@ def test_accident_probability_column(spark, sf001, accident_run):
             assert r.probability is None
         else:
             assert 0.0 <= r.probability <= 1.0 and (r.probability > 0.5) == (r.prediction == 1.0)
+
+
+def test_risk_bands(spark, sf001, accident_run):
+    model_path, _, _ = accident_run
+    bands = sorted(accident.risk_bands_job(spark, sf001, model_path).collect())
+    scored = accident.complete_rows(read_table(spark, sf001, "drivers_test"))
+    sizes = [b.drivers for b in bands]
+    assert [b.band for b in bands] == list(range(1, 11)) and sum(sizes) == scored.count()
+    assert sizes == sorted(sizes, reverse=True) and sizes[0] - sizes[-1] <= 1
+    assert sum(b.accidents for b in bands) == scored.where(F.col("has_car_accident") == 1).count()
+    assert all(0 <= b.min_probability <= b.mean_probability <= b.max_probability <= 1 for b in bands)
+    assert all(a.max_probability <= b.min_probability for a, b in zip(bands, bands[1:]))
+
+
+def test_bands_of_few_drivers(spark):
+    # Probabilities made up for the test; the tie goes by driver_id.
+    rows = [(3, 0.5, 1), (1, 0.5, 0), (2, 0.1, 0), (4, None, 1)]
+    df = spark.createDataFrame(rows, "driver_id bigint, probability double, has_car_accident int")
+    got = sorted((r.band, r.drivers, r.accidents) for r in accident.risk_bands(df).collect())
+    assert got == [(1, 1, 0), (2, 1, 0), (3, 1, 1)]
+    assert sorted((r.band, r.drivers) for r in accident.risk_bands(df, bands=2).collect()) == [(1, 2), (2, 1)]
+
+
+def test_challenge_thresholds(spark, sf001, bot_model):
+    rows = sorted(bots.challenge_thresholds_job(spark, sf001, bot_model[0]).collect())
+    assert [r.threshold_percent for r in rows] == list(range(10, 100, 10))
+    assert all(r.challenged == r.bots_challenged + r.humans_challenged for r in rows)
+    for a, b in zip(rows, rows[1:]):
+        assert a.bots_challenged >= b.bots_challenged and a.humans_challenged >= b.humans_challenged
+    assert rows[4].precision > 0.5 and rows[4].recall > 0.5
+
+
+def test_challenge_thresholds_count_the_threshold_itself(spark):
+    # Probabilities made up for the test.
+    df = spark.createDataFrame([(1, 0.9), (1, 0.3), (0, 0.3), (0, 0.05)], "is_bot int, probability double")
+    got = {r.threshold_percent: tuple(r)[1:] for r in bots.challenge_thresholds(df).collect()}
+    assert got[30] == (3, 2, 1, 2 / 3, 1.0) and got[40] == (1, 1, 0, 1.0, 0.5) == got[90]
+    assert bots.challenge_thresholds(df.where("is_bot = 2")).first()[1:] == (0, 0, 0, None, None)

@@ -24,6 +24,7 @@ EXACT = [
     (drivers.rule_metrics_job, drivers.RULE_METRICS_SQL),
     (sessions.feature_vectors_job, sessions.FEATURE_VECTORS_SQL),
     (drivers.feature_vectors_job, drivers.FEATURE_VECTORS_SQL),
+    (drivers.feature_drift_job, drivers.FEATURE_DRIFT_SQL),
 ]
 
 
@@ -105,3 +106,15 @@ def test_driver_vectors(spark, data_root, folder):
     got = {r.driver_id: (r.dataset, list(r.features), r.has_car_accident)
            for r in drivers.feature_vectors_job(spark, data_dir).collect()}
     assert got == want
+
+
+def test_feature_drift_is_symmetric_and_zero_for_equal_tables(spark, odd_dir):
+    train, test = drivers.read_drivers(spark, odd_dir)
+    there = {r.feature: r for r in drivers.feature_drift(train, test).collect()}
+    back = {r.feature: r for r in drivers.feature_drift(test, train).collect()}
+    assert len(there) == 7 and all(0 <= r.drift <= 1 for r in there.values())
+    assert all(r.drift == pytest.approx(back[f].drift) and r.train_missing == back[f].test_missing
+               for f, r in there.items())
+    assert {r.drift for r in drivers.feature_drift(train, train.union(train)).collect()} == {0.0}
+    empty = drivers.feature_drift(train, test.limit(0)).collect()
+    assert len(empty) == 7 and {(r.test_missing, r.drift) for r in empty} == {(None, None)}

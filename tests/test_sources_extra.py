@@ -42,6 +42,23 @@ def test_two_external_tables_over_the_export(spark, sf001, scratch):
     assert typed > 0.9 * sum(want.values())
 
 
+def test_header_skipping_on_an_existing_table(spark, scratch):
+    # Export files made up for the test: blank lines, a header-only file and a notes file.
+    texts = {"a.csv": "h1,h2,h3\n1,x,y\n\n  \n2,x\n", "b.csv": "h1,h2,h3\n", "notes.txt": "h\n1\n"}
+    for name, text in texts.items():
+        with open(os.path.join(scratch, name), "w", encoding="utf-8") as out:
+            out.write(text)
+    database = "headers_" + uuid.uuid4().hex[:8]
+    warehouse.create_database(spark, database, fresh_path(spark, database))
+    table = warehouse.register_time_strings(spark, database, scratch, header=False)
+    assert {r.vendor_id for r in spark.table(table).collect()} == {"h1", "1", "2"}
+    report = sorted(tuple(r) for r in warehouse.switch_on_header_skipping(spark, table).collect())
+    assert report == [("a.csv", 3, 2), ("b.csv", 1, 0)]
+    warehouse.skip_headers(spark, table)
+    assert sorted(tuple(r) for r in spark.table(table).collect()) == [("1", "x", "y"), ("2", "x", None)]
+    assert {name: open(os.path.join(scratch, name), encoding="utf-8").read() for name in texts} == texts
+
+
 def test_api_pages_source_reads_every_page(spark, sf001, scratch):
     pages = read_table(spark, sf001, "location_pages").collect()
     for r in pages:

@@ -14,7 +14,7 @@ from dunlin.session import fresh_path
 from dunlin.sources import trip_csv
 from dunlin.sources.files import read_table
 from dunlin.streaming import jobs
-from dunlin.streaming.core import parquet_stream, table_schema
+from dunlin.streaming.core import latest_groups, parquet_stream, table_schema
 
 
 def _same(a, b):
@@ -58,7 +58,7 @@ def test_aggregate_stream_resumes_across_waves(spark, sf001):
         _write_wave(spark, part, landing, f"w{i}")
         stream = parquet_stream(spark, landing, schema, max_files_per_trigger=1, recursive=True)
         jobs.run_airline_counts(stream, sink, ck)
-    _same(spark.read.parquet(sink), jobs.airline_counts(a.unionByName(b).unionByName(c)))
+    _same(latest_groups(spark, sink, ["airline"]), jobs.airline_counts(a.unionByName(b).unionByName(c)))
 
 
 def test_late_trips_routed_aside(spark):

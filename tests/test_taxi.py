@@ -5,12 +5,14 @@ from __future__ import annotations
 import datetime as dt
 import math
 import os
+import uuid
 
 import pytest
 from pyspark.sql import functions as F
 
 from dunlin.plans import taxi
 from dunlin.session import fresh_path
+from dunlin.sources import warehouse
 from dunlin.sources.files import read_table, table_path
 from tests.oracle import check_against_sql, duck_query
 
@@ -31,9 +33,9 @@ EXACT = [
     (taxi.trip_dedup_job, taxi.TRIP_DEDUP_SQL),
     (taxi.quality_report_job, taxi.QUALITY_REPORT_SQL),
     (taxi.warehouse_load_job, taxi.WAREHOUSE_LOAD_SQL),
-    (taxi.taxi_dimensions_job, taxi.TAXI_DIMENSIONS_SQL),
     (taxi.partition_reload_job, taxi.PARTITION_RELOAD_SQL),
     (taxi.zone_monthly_trend_job, taxi.ZONE_MONTHLY_TREND_SQL),
+    (taxi.daily_anomalies_job, taxi.DAILY_ANOMALIES_SQL),
 ]
 
 
@@ -206,3 +208,43 @@ def test_warehouse_sql_reports(spark, sf001):
         assert "BroadcastHashJoin" in plan and "CartesianProduct" not in plan and "NestedLoop" not in plan
     counts = spark.sql(warehouse.trips_by_payment_sql(database)).collect()
     assert counts == taxi.trips_by_payment(fact).collect()
+
+
+def test_warehouse_dimensions_hold_the_code_lists(spark):
+    database = "dims_" + uuid.uuid4().hex[:8]
+    warehouse.create_database(spark, database, fresh_path(spark, database))
+    warehouse.load_dimensions(spark, database)
+    got = {tuple(r) for r in warehouse.dimension_rows(spark, database).collect()}
+    assert got == {
+        ("dim_vendor", 1, "Creative Mobile Technologies"), ("dim_vendor", 2, "VeriFone Inc"),
+        ("rates", 1, "Standard rate"), ("rates", 2, "JFK"), ("rates", 3, "Newark"),
+        ("rates", 4, "Nassau or Westchester"), ("rates", 5, "Negotiated fare"), ("rates", 6, "Group ride"),
+        ("payment", 1, "Credit card"), ("payment", 2, "Cash"), ("payment", 3, "No charge"),
+        ("payment", 4, "Dispute"), ("payment", 5, "Unknown"), ("payment", 6, "Voided trip")}
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "sf0.1"])
+def test_forecast_beats_the_last_week(spark, data_root, folder):
+    trips = read_table(spark, os.path.join(data_root, folder), "trips")
+    rows = taxi.zone_demand_forecast(trips).collect()
+    zones = trips.where("tpep_pickup_datetime < '2020-12-01'").select("pulocation_id").distinct().count()
+    assert len(rows) == 31 * zones
+    assert all(r.forecast >= 0 for r in rows)
+    assert sum((r.forecast - r.trips) ** 2 for r in rows) < sum((r.naive_trips - r.trips) ** 2 for r in rows)
+
+
+def test_forecast_ignores_the_month_itself(spark):
+    # Pickups made up for the test: zone 1 every day of November, zone 2 once long ago, zone 3 only in December.
+    days = [(dt.datetime(2020, 11, d, 9), 1) for d in range(1, 31) for _ in range(1 + (d == 30))]
+    rows = days + [(dt.datetime(2008, 12, 31, 23), 2), (dt.datetime(2020, 12, 7), 3), (dt.datetime(2020, 12, 7), 1)]
+    schema = "tpep_pickup_datetime timestamp_ntz, pulocation_id int"
+
+    def forecast(data):
+        return {(r.pulocation_id, r.day.day): r for r in
+                taxi.zone_demand_forecast(spark.createDataFrame(data, schema)).collect()}
+
+    got, without = forecast(rows), forecast(rows[:-2])
+    assert {zone for zone, _ in got} == {1, 2} and len(got) == 62
+    assert {k: r.forecast for k, r in got.items()} == {k: r.forecast for k, r in without.items()}
+    assert (got[1, 7].trips, got[1, 7].naive_trips, got[1, 8].trips, got[1, 8].naive_trips) == (1, 2, 0, 1)
+    assert (got[2, 7].trips, got[2, 7].naive_trips, got[2, 7].forecast) == (0, 0, 0.0)

@@ -87,7 +87,7 @@ def test_ingest_matches_sql(spark, data_root, folder, job, sql):
 def test_time_strings_match_sql(spark, data_root, folder):
     from tests.oracle import check_against_sql
     data_dir = os.path.join(data_root, folder)
-    check_against_sql(taxi.trip_time_strings_job(spark, data_dir), data_dir, taxi.TRIP_TIME_STRINGS_SQL)
+    check_against_sql(trip_csv.time_strings(read_table(spark, data_dir, "trip_records")), data_dir, taxi.TRIP_TIME_STRINGS_SQL)
 
 
 def test_time_strings_keep_quotes(records):
