@@ -23,11 +23,14 @@ from pyspark.sql import functions as F
 from dunlin.sources.files import read_table
 
 #: Comments, elements whose content is not text, other declarations, and tags.
+_ATTRIBUTES = r"(?:[^<>\"']++|\"[^\"]*+\"|'[^']*+')*+"
 _MARKUP = re.compile(
     r"<!--.*?(?:-->|\Z)"
-    r"|<(?P<raw>script|style|noscript|template|textarea|select|svg|iframe|head)\b.*?(?:</(?P=raw)\s*>|\Z)"
+    rf"|<svg(?![^\s/>]){_ATTRIBUTES}(?<=/)>"
+    r"|<title(?![^\s/>]).*?(?:</title\s*>|(?=</head\s*>)|\Z)"
+    r"|<(?P<raw>script|style|noscript|template|textarea|select|svg|iframe)(?![^\s/>]).*?(?:</(?P=raw)\s*>|\Z)"
     r"|<[!?][^>]*(?:>|\Z)"
-    r"|<(?P<end>/?)(?P<tag>[a-z][^\s/>]*)(?P<attributes>(?:[^<>\"']|\"[^\"]{0,4000}\"|'[^']{0,4000}')*+)(?:>|\Z)",
+    rf"|<(?P<end>/?)(?P<tag>[a-z][^\s/>]*)(?P<attributes>{_ATTRIBUTES})(?:>|\Z)",
     re.IGNORECASE | re.DOTALL)
 _PURPOSE = re.compile(r"\b(?:class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s\"'>]+))", re.IGNORECASE)
 _ASIDE = re.compile(
@@ -94,7 +97,7 @@ def _parse(page: str) -> tuple[_Node, list[tuple[str | None, _Node]]]:
         add(page[place:found.start()])
         place = found.end()
         tag = (found["tag"] or "").lower()
-        if not tag or tag in ("html", "body"):
+        if not tag or tag in ("html", "head", "body"):
             continue
         if tag in BLOCK_TAGS:
             pieces.append((None, node))

@@ -45,6 +45,19 @@ def test_main_text_of_a_made_up_page():
         "Title", "Hello big world of text, long enough.", "Second & third part of it.", "one", "two"]
 
 
+PARAGRAPHS = ["The river rose in the night and by morning it had reached the lower fields and the old mill.",
+              "Nobody in the village could remember a spring with so much water, and many came to look at it.",
+              "By the evening the rain had stopped, and the first families went back to see to their houses."]
+BODY = "".join(f"<p>{p}</p>" for p in PARAGRAPHS)
+
+
+@pytest.mark.parametrize("before", [
+    "<head><title>Flood</title><meta charset=utf-8><body>", "<svg viewBox='0 0 1 1'/>",
+    f"<img src=\"data:image/png;base64,{'A' * 9000}\">", f"<div data-state='{'[1>0]' * 2000}'></div>"])
+def test_markup_before_an_article_neither_hides_nor_enters_it(before):
+    assert main_text(f"{before}<div>{BODY}</div>").split("\n\n") == PARAGRAPHS
+
+
 @pytest.mark.parametrize("page", [None, "", "<", "<p", "<!-- never closed", "<script>x", "<nav><a>m</a></nav>",
                                   "</div></p>"])
 def test_pages_without_text(page):
