@@ -5,9 +5,10 @@ most of those stand inside links.  Each element of a page gets such a density,
 adjusted for links.  The element whose children have the largest sum of
 densities is the heart of the article.  From there the selection grows to the
 enclosing elements as long as they are at least as dense as the page's body, so
-that an article made of several sections is taken whole.  Elements that state
-their purpose (navigation, footers, forms, adverts, comments and so on) are
-removed first and count for nothing.
+that an article made of several sections is taken whole.
+Elements that state their purpose (navigation, footers, adverts, comments and so
+on) are removed first and count for nothing.  Forms and telling names are weaker
+signs: such an element stays when it holds the article or most of the text.
 """
 
 from __future__ import annotations
@@ -38,7 +39,7 @@ _ASIDE = re.compile(
     r"|sidebar|footer|site-header|masthead|cookies?|consent|notices?|newsletter|subscribe|popup|modal|share|social"
     r"|related|comments?|complementary|contentinfo)(?:$|[\s_-])", re.IGNORECASE)
 
-ASIDE_TAGS = {"nav", "footer", "aside", "form", "button", "dialog", "menu", "object", "audio", "video", "canvas"}
+ASIDE_TAGS = {"nav", "footer", "aside", "button", "dialog", "menu", "object", "audio", "video", "canvas"}
 ARTICLE_TAGS = {"article", "main"}
 VOID_TAGS = {"area", "base", "br", "col", "embed", "hr", "img", "input", "link", "meta", "source", "track", "wbr"}
 BLOCK_TAGS = {
@@ -51,30 +52,44 @@ CLOSED_BY = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "td": {"td",
 
 
 class _Node:
-    __slots__ = ("tag", "parent", "children", "dropped", "in_link", "chars", "tags", "link_chars", "link_tags", "start",
-                 "end")
+    __slots__ = ("tag", "parent", "children", "dropped", "doubtful", "in_link", "own", "own_linked", "chars", "tags",
+                 "link_chars", "link_tags", "start", "end")
 
-    def __init__(self, tag: str, parent: _Node | None, dropped: bool, start: int):
-        self.tag, self.parent, self.children, self.dropped, self.start, self.end = tag, parent, [], dropped, start, start
+    def __init__(self, tag: str, parent: _Node | None, dropped: bool, doubtful: bool, start: int):
+        self.tag, self.parent, self.children, self.start, self.end = tag, parent, [], start, start
+        self.dropped, self.doubtful = dropped, doubtful
         self.in_link = tag == "a" or (parent is not None and parent.in_link)
-        self.chars = self.tags = self.link_chars = self.link_tags = 0
+        self.own = self.own_linked = self.chars = self.tags = self.link_chars = self.link_tags = 0
 
+    @property
+    def plain(self) -> int:
+        """Characters outside links."""
+        return self.chars - self.link_chars
 
-def _is_aside(tag: str, attributes: str, parent: _Node) -> bool:
-    if tag in ASIDE_TAGS:
-        return True
+    def within(self, other: _Node) -> bool:
+        node = self
+        while node is not None and node is not other:
+            node = node.parent
+        return node is other
+
+
+def _is_aside(tag: str, parent: _Node) -> bool:
     if tag == "header":  # an article's own header holds its title
         while parent is not None and parent.tag not in ARTICLE_TAGS:
             parent = parent.parent
         return parent is None
-    if not attributes or tag in ARTICLE_TAGS or tag in ("html", "body"):
-        return False
-    return any(_ASIDE.search(next(filter(None, found.groups()), "")) for found in _PURPOSE.finditer(attributes))
+    return tag in ASIDE_TAGS
+
+
+def _is_doubtful(tag: str, attributes: str) -> bool:
+    """Whether an element is a form or has a name that tells of another purpose than the article."""
+    return tag == "form" or bool(attributes) and any(
+        _ASIDE.search(next(filter(None, found.groups()), "")) for found in _PURPOSE.finditer(attributes))
 
 
 def _parse(page: str) -> tuple[_Node, list[tuple[str | None, _Node]]]:
     """The page's root element and its text in order; None marks the border of a block."""
-    root = node = _Node("html", None, False, 0)
+    root = node = _Node("html", None, False, False, 0)
     pieces: list[tuple[str | None, _Node]] = []
 
     def close(upto: _Node) -> _Node:
@@ -89,8 +104,8 @@ def _parse(page: str) -> tuple[_Node, list[tuple[str | None, _Node]]]:
             text = html.unescape(text)
             pieces.append((text, node))
             size = len(text) - text.count(" ")
-            node.chars += size
-            node.link_chars += size * node.in_link
+            node.own += size
+            node.own_linked += size * node.in_link
 
     place = 0
     for found in _MARKUP.finditer(page):
@@ -117,7 +132,8 @@ def _parse(page: str) -> tuple[_Node, list[tuple[str | None, _Node]]]:
                     node = close(at)
                     break
                 at = at.parent
-            child = _Node(tag, node, node.dropped or _is_aside(tag, found["attributes"], node), len(pieces))
+            child = _Node(tag, node, node.dropped or _is_aside(tag, node), _is_doubtful(tag, found["attributes"]),
+                          len(pieces))
             if not child.dropped:
                 node.children.append(child)
             node = child
@@ -131,6 +147,7 @@ def _count(root: _Node) -> list[_Node]:
     order = [root]
     for node in order:
         order.extend(node.children)
+        node.chars, node.link_chars, node.tags, node.link_tags = node.own, node.own_linked, 0, 0
     for node in reversed(order):
         for child in node.children:
             node.chars += child.chars
@@ -140,6 +157,30 @@ def _count(root: _Node) -> list[_Node]:
     return order
 
 
+def _drop_doubtful(order: list[_Node]) -> None:
+    """Take forms and elements with telling names out of the tree, unless they hold the article or most of its text."""
+    doubtful = [n for n in order if n.doubtful and n.tag not in ARTICLE_TAGS]
+    if not doubtful:
+        return
+    inside = set()
+    outer = 0
+    for node in order:
+        if id(node.parent) in inside:
+            inside.add(id(node))
+        elif node.doubtful and node.tag not in ARTICLE_TAGS:
+            inside.add(id(node))
+            outer += node.plain
+    articles = [n for n in order if n.tag in ARTICLE_TAGS and not n.doubtful]
+    # Comments can be articles too, so one in a doubtful element counts only if no longer text stands outside.
+    article = max([n for n in articles if id(n) not in inside] or
+                  [n for n in articles if n.plain >= order[0].plain - outer], key=lambda n: n.plain, default=order[0])
+    for node in doubtful:
+        holds_article = article is not order[0] and article.within(node)
+        if not holds_article and not (node.within(article) and 2 * node.plain > article.plain):
+            node.parent.children.remove(node)
+            node.dropped = True
+
+
 def _density(node: _Node, body: _Node) -> float:
     """Characters per tag, lowered for text in links relative to the body's share of it."""
     if not node.chars:
@@ -159,6 +200,7 @@ def main_text(page: str | None) -> str:
     if not page:
         return ""
     body, pieces = _parse(page)
+    _drop_doubtful(_count(body))
     order = _count(body)
     density = {id(n): _density(n, body) for n in order}
     best = max(order, key=lambda n: sum(density[id(c)] for c in n.children))
@@ -172,11 +214,11 @@ def main_text(page: str | None) -> str:
             best = best.parent
     blocks, block = [], []
     for text, node in [*pieces[best.start:best.end], (None, body)]:
-        if text is not None:
-            block.append(text)
-        elif block:
+        if text is None:
             blocks.append(" ".join("".join(block).split()))
             block = []
+        elif id(node) in density:
+            block.append(text)
     return "\n\n".join(filter(None, blocks))
 
 

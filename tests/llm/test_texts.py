@@ -58,6 +58,14 @@ def test_markup_before_an_article_neither_hides_nor_enters_it(before):
     assert main_text(f"{before}<div>{BODY}</div>").split("\n\n") == PARAGRAPHS
 
 
+@pytest.mark.parametrize("page", [
+    "<form action=x><div>{}</div></form>", "<div class='content has-sidebar'><article>{}</article></div>",
+    "<div class=no-comments>{}</div>", "<form><div class='sidebar'>Short</div><main>{}</main></form>",
+    "<article><div class='with share'>{}</div></article><div class=comments><p>" + "Me too. " * 90 + "</p></div>"])
+def test_forms_and_telling_names_do_not_hide_the_article(page):
+    assert main_text(page.format(BODY)).split("\n\n") == PARAGRAPHS
+
+
 @pytest.mark.parametrize("page", [None, "", "<", "<p", "<!-- never closed", "<script>x", "<nav><a>m</a></nav>",
                                   "</div></p>"])
 def test_pages_without_text(page):
