@@ -3,9 +3,10 @@
 Running text has many characters per tag, menus and link lists have few, and
 most of those stand inside links.  Each element of a page gets such a density,
 adjusted for links.  The element whose children have the largest sum of
-densities is the heart of the article.  From there the selection grows to the
-enclosing elements as long as they are at least as dense as the page's body, so
-that an article made of several sections is taken whole.
+densities is the heart of the article.  An enclosing <article> or <main> is
+taken whole.  Without one, the neighbours of the heart and of the elements around
+it join when they hold running text about as dense, so that an article made of
+several sections is whole, and sparse blocks at the heart's edges are left out.
 Elements that state their purpose (navigation, footers, adverts, comments and so
 on) are removed first and count for nothing.  Forms and telling names are weaker
 signs: such an element stays when it holds the article or most of the text.
@@ -46,6 +47,9 @@ BLOCK_TAGS = {
     "address", "article", "aside", "blockquote", "body", "caption", "dd", "details", "div", "dl", "dt", "fieldset",
     "figcaption", "figure", "footer", "form", "h1", "h2", "h3", "h4", "h5", "h6", "header", "hr", "html", "li", "main",
     "nav", "ol", "p", "pre", "section", "summary", "table", "tbody", "td", "tfoot", "th", "thead", "tr", "ul"}
+HEADINGS = {"h1", "h2", "h3", "h4", "h5", "h6"}
+#: Blocks that may hold a part of a page other than the article.
+PART_TAGS = {"div", "section", "table", "tbody", "tr", "td"}
 #: Elements that the start of another one closes, as their end tags are often left out.
 CLOSED_BY = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "td": {"td", "th", "tr"}, "th": {"td", "th", "tr"},
              "tr": {"tr"}} | {"p": BLOCK_TAGS}
@@ -191,6 +195,59 @@ def _density(node: _Node, body: _Node) -> float:
     return node.chars / tags * max(math.log(node.chars / linked * tags / max(node.link_tags, 1)), 0.0) / base
 
 
+def _sparseness(heart: _Node) -> float:
+    """Half the characters per tag at which the middle character of the heart's unlinked text stands."""
+    found, seen = 0.0, 0
+    for node in sorted(heart.children, key=_fullness):
+        seen += node.plain
+        found = _fullness(node)
+        if 2 * seen >= heart.plain - heart.own:
+            break
+    return found / 2
+
+
+def _fullness(node: _Node) -> float:
+    """Characters outside links per tag, the element's own included."""
+    return node.plain / (node.tags + 1)
+
+
+def _span(node: _Node, stays: list[bool]) -> tuple[int, int] | None:
+    """Where the children that stay begin and end; a heading goes with what follows it."""
+    for k in reversed(range(len(stays) - 1)):
+        if node.children[k].tag in HEADINGS:
+            stays[k] = stays[k + 1]
+    own = [c for c, stay in zip(node.children, stays, strict=True) if stay]
+    return (own[0].start, own[-1].end) if own else None
+
+
+def _article_span(heart: _Node, pieces: list[tuple[str | None, _Node]]) -> tuple[int, int]:
+    """The pieces of text that belong to the article around ``heart``."""
+    start, end = heart.start, heart.end
+    limit = _sparseness(heart)
+    divs_as_paragraphs = any(c.tag == "div" and not c.tags and _fullness(c) >= limit for c in heart.children)
+    stays = [not (c.tag in BLOCK_TAGS and 2 * c.link_chars > c.chars or c.tag in PART_TAGS and _fullness(c) < limit
+                  and (c.tags or not divs_as_paragraphs)) for c in heart.children]
+    inner = _span(heart, stays)
+    if inner:
+        direct = [k for k in range(heart.start, heart.end) if pieces[k][1] is heart and (pieces[k][0] or "").strip()]
+        start, end = min([inner[0], *direct[:1]]), max([inner[1], *(k + 1 for k in direct[-1:])])
+    own = [c for c in heart.children if start <= c.start and c.end <= end]
+    usual = (sum(c.plain for c in own) + heart.own - heart.own_linked) / (sum(c.tags + 1 for c in own) + 1)
+
+    def joins(node: _Node) -> bool:
+        """Sections vary in density; a single line, such as a notice, has no tags to lower its own."""
+        return _fullness(node) >= (usual / 4 if node.tags > 1 else usual)
+
+    node = heart
+    while node.parent is not None:
+        around = _span(node.parent, [c is node or joins(c) for c in node.parent.children])
+        if around:
+            start = start if around[0] >= node.start else around[0]
+            end = end if around[1] <= node.end else around[1]
+        node = node.parent
+    return start, end
+
+
 def main_text(page: str | None) -> str:
     """The article of a page: its blocks, white space collapsed, joined by two line feeds.
 
@@ -203,17 +260,23 @@ def main_text(page: str | None) -> str:
     _drop_doubtful(_count(body))
     order = _count(body)
     density = {id(n): _density(n, body) for n in order}
-    best = max(order, key=lambda n: sum(density[id(c)] for c in n.children))
+
+    def density_sum(node: _Node) -> float:
+        """Of the children and of the text directly in the element."""
+        direct = 0.0
+        if node.own > node.own_linked:
+            text = _Node("", None, False, False, 0)
+            text.chars = node.own - node.own_linked
+            direct = _density(text, body)
+        return direct + sum(density[id(c)] for c in node.children)
+
+    best = max(order, key=density_sum)
     enclosing = best
     while enclosing is not None and enclosing.tag not in ARTICLE_TAGS:
         enclosing = enclosing.parent
-    if enclosing is not None:
-        best = enclosing
-    else:
-        while best is not body and density[id(best.parent)] >= density[id(body)]:
-            best = best.parent
+    start, end = (enclosing.start, enclosing.end) if enclosing is not None else _article_span(best, pieces)
     blocks, block = [], []
-    for text, node in [*pieces[best.start:best.end], (None, body)]:
+    for text, node in [*pieces[start:end], (None, body)]:
         if text is None:
             blocks.append(" ".join("".join(block).split()))
             block = []

@@ -51,6 +51,16 @@ PARAGRAPHS = ["The river rose in the night and by morning it had reached the low
 BODY = "".join(f"<p>{p}</p>" for p in PARAGRAPHS)
 
 
+@pytest.mark.parametrize("wrapper", ["{}", "<div><div>{}</div></div>"])
+@pytest.mark.parametrize("article", ["<div><h1>Flood</h1>{0}</div>", "<div><h1>Flood</h1>{0}</div><div>{0}</div>"])
+def test_density_tells_the_article_from_plainly_named_blocks(wrapper, article):
+    around = ("<div><ul><li><a href=a>Home</a><li><a href=b>News</a></ul></div><div>Buy a new boat today.</div>",
+              "<div><div><b>Ann</b><p>Good to read.</p></div><div><b>Bo</b><p>I was there too.</p></div></div>"
+              "<div>We keep small files on your device.</div>")
+    page = "<body>" + wrapper.format(around[0] + article.format(BODY) + around[1]) + "</body>"
+    assert main_text(page).split("\n\n") == ["Flood", *PARAGRAPHS * article.count("{0}")]
+
+
 @pytest.mark.parametrize("before", [
     "<head><title>Flood</title><meta charset=utf-8><body>", "<svg viewBox='0 0 1 1'/>",
     f"<img src=\"data:image/png;base64,{'A' * 9000}\">", f"<div data-state='{'[1>0]' * 2000}'></div>"])
