@@ -8,10 +8,9 @@ every stage's result to the shared checkpoint folder and hands it to the next.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from dunlin.llm.exact_duplicates import drop_exact_duplicates
-from dunlin.llm.language import UNKNOWN, languages
+from dunlin.llm.language import in_known_languages
 from dunlin.llm.mixing import sample_to_targets
 from dunlin.llm.near_duplicates import drop_near_duplicates
 from dunlin.llm.packing import packed_documents
@@ -20,9 +19,8 @@ from dunlin.sources.files import read_table
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Documents in a recognised language; those without any letter go, and so do rows without an id."""
-    known = languages(docs).where(F.col("lang_pred") != UNKNOWN)
-    return docs.join(known.select(F.col("id").alias("doc_id")), "doc_id", "left_semi").select(*docs.columns)
+    """Documents in a recognised language, missing labels filled in; rows without an id go too."""
+    return in_known_languages(docs)
 
 
 def keep_distinct_texts(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

@@ -18,6 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from dunlin.llm.folds import held_out, uniform
+from dunlin.llm.stored import stored
 from dunlin.llm.word_hashing import byte_table, mix, word_blocks
 from dunlin.sources.files import read_table
 
@@ -28,6 +29,8 @@ HIDDEN = 10
 #: Longer words are read in runs of this many bytes.
 LONGEST_RUN = 24
 UNKNOWN = "und"
+#: Share of correctly labelled held-out documents whose scores lie below the one asked of a known language.
+BELOW_KNOWN = 0.005
 _BLOCK_BYTES = 1 << 21
 _LETTERS = byte_table(bytes(b for b in range(128) if not chr(b).isalpha()))
 
@@ -212,6 +215,27 @@ def languages(docs: DataFrame, id_column: str = "doc_id", text_column: str = "te
                     F.when(F.col("readable"), F.col("score")).otherwise(0.0).alias("score")))
 
 
+def in_known_languages(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text",
+                       lang_column: str = "lang") -> DataFrame:
+    """The rows of ``docs`` whose text is in one of the labelled languages; a missing label is filled in.
+
+    A text in another language gets a low score from the network.  The least
+    score asked for is one that nearly all held-out documents with a correct
+    label reach.  Without such documents every text with a letter stays.  Rows
+    without an id are left out.
+    """
+    found = stored(languages(docs, id_column, text_column, lang_column), "languages")
+    given = docs.where(F.col(lang_column).isNotNull()).select(F.col(id_column).cast("long").alias("id"),
+                                                              F.col(lang_column).alias("lang_pred")).distinct()
+    least = (found.where("held_out").join(given, ["id", "lang_pred"], "left_semi")
+             .agg(F.percentile_approx("score", BELOW_KNOWN, 10_000)).first()[0])
+    known = (found.where(F.col("score") >= (least or 0.0)).groupBy(F.col("id").alias("_id"))
+             .agg(F.max_by("lang_pred", "score").alias("_lang")))
+    filled = F.coalesce(F.col(lang_column), F.nullif("_lang", F.lit(UNKNOWN)))
+    return (docs.where(F.col(text_column).rlike(r"\p{L}")).join(known, F.col(id_column).cast("long") == F.col("_id"))
+            .select(*[filled.alias(c) if c == lang_column else F.col(f"`{c}`") for c in docs.columns]))
+
+
 def languages_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """The language of all ``documents``."""
     return languages(read_table(spark, data_dir, "documents")).withColumnRenamed("id", "doc_id")

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import corpus_pipeline
+from dunlin.sources.files import read_table
 
 
 def test_stages_keep_columns_and_take_effect(spark, odd_documents, no_documents):
@@ -17,3 +18,18 @@ def test_stages_keep_columns_and_take_effect(spark, odd_documents, no_documents)
     assert {r["doc_id"] for r in packed.collect()} == left[3]
     for _, stage in corpus_pipeline.STAGES:
         assert stage(spark, no_documents, "").count() == 0
+
+
+def test_language_stage_rejects_other_languages_and_fills_labels(spark, sf001):
+    docs = read_table(spark, sf001, "documents").select("doc_id", "text", "lang")
+    others = ["Это русский текст о городе и море в солнечный день, и его никто не учил.",
+              "これは日本語の文章です。町と海について書かれています。"]
+    unlabelled = docs.where("doc_id % 10 = 3").selectExpr("doc_id", "text", "CAST(NULL AS string) AS lang")
+    rows = docs.where("doc_id % 10 != 3").unionByName(unlabelled).unionByName(
+        spark.createDataFrame([(-1 - k, text, None) for k, text in enumerate(others)], docs.schema))
+    stay = {r["doc_id"]: r["lang"] for r in corpus_pipeline.keep_known_languages(spark, rows, "").collect()}
+    assert not {-1, -2} & set(stay)
+    labels = {r["doc_id"]: r["lang"] for r in docs.where(docs.text.rlike(r"\p{L}")).collect()}
+    assert len(set(labels) & set(stay)) > 0.97 * len(labels)
+    filled = [i for i in stay if i % 10 == 3]
+    assert sum(stay[i] == labels.get(i) for i in filled) > 0.95 * len(filled)
