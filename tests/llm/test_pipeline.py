@@ -20,6 +20,11 @@ def test_stages_keep_columns_and_take_effect(spark, odd_documents, no_documents)
         assert stage(spark, no_documents, "").count() == 0
 
 
+def test_unlabelled_corpus_passes_the_language_stage(spark, odd_documents):
+    docs = odd_documents.selectExpr("doc_id", "text", "CAST(NULL AS string) AS lang", "source")
+    assert {r["doc_id"] for r in corpus_pipeline.keep_known_languages(spark, docs, "").collect()} == set(range(3, 13))
+
+
 def test_language_stage_rejects_other_languages_and_fills_labels(spark, sf001):
     docs = read_table(spark, sf001, "documents").select("doc_id", "text", "lang")
     others = ["Это русский текст о городе и море в солнечный день, и его никто не учил.",
