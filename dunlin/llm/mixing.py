@@ -21,8 +21,10 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from dunlin.llm.byte_bpe import byte_bpe
 from dunlin.llm.folds import uniform
 from dunlin.llm.stored import stored
+from dunlin.llm.token_counts import VOCABULARY, token_ids
 from dunlin.llm.word_hashing import SPACE_SEPARATED, word_blocks
 from dunlin.sources.files import read_table
 
@@ -40,16 +42,19 @@ UNKNOWN = "unknown"
 
 
 def _profiles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Each text's words and how they spread over hash slots, as a vector of length 1."""
+    """Each text's tokens and how its words spread over hash slots, as a vector of length 1."""
+    encoder = byte_bpe(VOCABULARY)
     for batch in batches:
         for block in word_blocks(batch.column(3), SPACE_SEPARATED):
             counts = np.diff(block.text_bounds)
             slots = np.repeat(np.arange(len(counts)), counts) * _SLOTS + (block.hashes % np.uint64(_SLOTS)).astype(int)
             use = np.sqrt(np.bincount(slots, minlength=len(counts) * _SLOTS).reshape(-1, _SLOTS))
             use /= np.maximum(np.linalg.norm(use, axis=1, keepdims=True), 1)
+            texts = batch.column(3).slice(block.first_text, len(counts))
+            tokens = [len(token_ids(encoder, text.as_py() or "")) + 1 for text in texts]
             own = [batch.column(k).slice(block.first_text, len(counts)) for k in range(3)]
             yield pa.RecordBatch.from_arrays(
-                [*own, pa.array(counts + 1), pa.array(list(use.astype(np.float32)), pa.list_(pa.float32()))],
+                [*own, pa.array(tokens, pa.int64()), pa.array(list(use.astype(np.float32)), pa.list_(pa.float32()))],
                 ["id", "source", "lang", "tokens", "profile"])
 
 
@@ -107,7 +112,7 @@ def mixed_documents(docs: DataFrame, id_column: str = "doc_id", text_column: str
                     seed: int = 29) -> DataFrame:
     """One row per document: ``id``, ``source``, ``lang``, ``topic``, ``tokens``, ``probability`` and ``kept``.
 
-    Tokens are words plus one for the end of the text, so that empty and NULL
+    Tokens are those of ``token_counts`` plus one for the end of the text, so that empty and NULL
     texts count too.  A missing source or language is the value ``unknown``.
     The draw depends on the id and the seed only, so repeated rows share it.
     ``targets`` may give a margin's target shares (see ``rake``).  An empty

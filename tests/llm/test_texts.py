@@ -10,7 +10,7 @@ import pytest
 
 from dunlin.llm.language import ByteTagger, languages, languages_job
 from dunlin.llm.licenses import PHRASES, license_labels
-from dunlin.llm.mixing import mixed_documents, rake, sample_to_targets
+from dunlin.llm.mixing import _profiles, mixed_documents, rake, sample_to_targets
 from dunlin.llm.page_text import main_text, page_texts
 from dunlin.llm.quality import fit, quality_scores, quality_scores_job, score
 from dunlin.sources.files import read_table
@@ -149,3 +149,10 @@ def test_mixing_odd_rows(odd_documents, no_documents):
     assert {r["source"] for r in rows} == {"a", "unknown"}
     assert sample_to_targets(odd_documents).columns == odd_documents.columns
     assert mixed_documents(no_documents).count() == 0
+
+
+def test_mixing_weighs_texts_without_spaces_by_their_tokens():
+    texts = ["町と海について書かれた長い文章です。" * 50, "one two", None]
+    rows = pa.record_batch([pa.array([1, 2, 3]), *[pa.array(["a"] * 3)] * 2, pa.array(texts)], ["id", "source", "lang", "text"])
+    tokens = [n for batch in _profiles(iter([rows])) for n in batch["tokens"].to_pylist()]
+    assert tokens[0] > 500 and tokens[1:] == [3, 1]
