@@ -13,6 +13,9 @@ a ``*_job(spark, data_dir)`` wrapper that reads its tables:
 * ``language``          - a learned language label
 * ``exact_duplicates``  - identical texts
 * ``page_text``         - the main text of web pages
+* ``conversations``     - repairing the order of turns in conversations
+* ``repeated_passages`` - removing passages that occur earlier in the corpus
+* ``phrases``           - phrases whose words stand together unusually often
 
 ``byte_bpe``, ``word_hashing``, ``components`` and ``stored`` are shared helpers.
 """
