@@ -10,6 +10,7 @@ from __future__ import annotations
 import functools
 import json
 import os
+import re
 
 import numpy as np
 import tiktoken
@@ -17,6 +18,9 @@ import tiktoken
 #: How a text is cut before merging; merges never cross these pieces.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
+#: White space too long for the pattern, which would try each of its ends in turn and run out of memory.
+_LONG_SPACE = re.compile(r"[\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000]{4096,}")
+
 
 def _byte_alphabet() -> dict[str, int]:
     """The printable character that stands for each byte in the vocabulary file."""
@@ -40,6 +44,7 @@ class ByteBpe:
                  for token, i in spec["model"]["vocab"].items() if token not in special}
         self._encoding = tiktoken.Encoding("byte-bpe", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks,
                                            special_tokens=special)
+        self._one_piece = tiktoken.Encoding("one-piece", pat_str=r"(?s:.+)", mergeable_ranks=ranks, special_tokens={})
         self._special = tuple(special)
         self.token_bytes = np.zeros(max([*ranks.values(), *special.values()]) + 1, np.int64)
         for token, i in [*ranks.items(), *((t.encode(), i) for t, i in special.items())]:
@@ -47,9 +52,19 @@ class ByteBpe:
 
     def ids(self, text: str) -> np.ndarray:
         """Ids of ``text`` as little-endian unsigned 32-bit integers; the vocabulary's special strings are tokens."""
+        parts, at = [], 0
+        for run in _LONG_SPACE.finditer(text):
+            # The pattern takes white space whole, but for a last character before a word.
+            end = run.end() - (run.end() < len(text) and not text.startswith(self._special, run.end()))
+            parts += [self._ordinary(text[at: run.start()]), self._one_piece.encode_ordinary(text[run.start(): end])]
+            at = end
+        parts.append(self._ordinary(text[at:]))
+        return np.concatenate([np.array(p, "<u4") for p in parts])
+
+    def _ordinary(self, text: str) -> list[int]:
         if any(s in text for s in self._special):
-            return np.array(self._encoding.encode(text, allowed_special="all"), "<u4")
-        return np.array(self._encoding.encode_ordinary(text), "<u4")
+            return self._encoding.encode(text, allowed_special="all")
+        return self._encoding.encode_ordinary(text)
 
 
 @functools.lru_cache(maxsize=2)

@@ -8,10 +8,11 @@ too many suffixes for one group is extended by another word, which deals its
 suffixes out over several groups.
 
 Only frequent phrases matter, and a phrase is frequent only if all its parts are.
-So words are counted first, then pairs of frequent words, and a suffix ends
-before the first pair that is rare.  Which words and pairs are frequent is kept
-in bit tables of fixed size; two phrases may share a bit, which costs a few
-suffixes more and changes no count.
+So words are counted first, then pairs of frequent words, then runs of three in
+which both pairs are frequent, and a suffix ends before the first such run that
+is rare.  The runs are counted in the cells of a table of fixed size, which then
+tells with a bit each which are frequent; runs that share a cell cost a few
+suffixes more and change no count.
 """
 
 from __future__ import annotations
@@ -34,9 +35,9 @@ BEST = 2000
 NO_LANGUAGE = "und"
 #: Suffixes whose subtree is built at once.
 GROUP_SUFFIXES = 1 << 19
-#: A bit table for frequent words or pairs: 16 MB.
-TABLE_BITS = 1 << 27
-_BLOCK_BYTES = 4 << 20
+#: Cells in which words and short runs are counted; as bits, 16 MB.
+CELLS = 1 << 27
+_BLOCK_BYTES = 2 << 20
 
 _FOLDED = byte_table(b"")
 _KINDS = np.ones(256, np.uint8)
@@ -78,61 +79,67 @@ def _word_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                     ["lang", "key", "n"])
 
 
+def _cells(keys: np.ndarray) -> np.ndarray:
+    return (keys % np.uint64(CELLS)).astype(np.int32)
+
+
 def _has_bit(table: np.ndarray, keys: np.ndarray) -> np.ndarray:
-    place = (keys % np.uint64(TABLE_BITS)).astype(np.int64)
-    return (table[place >> 6] >> (place & 63)) & 1 == 1
+    cell = _cells(keys)
+    return (table[cell >> 6] >> (cell & 63).astype(np.int64)) & 1 == 1
 
 
-def _bit_table(keys: DataFrame) -> np.ndarray:
-    """A bit for each ``key``, 64 to a number; the size does not depend on the number of keys."""
-    place = F.col("key").bitwiseAND(F.lit(TABLE_BITS - 1))
-    words = (keys.select(F.shiftright(place, 6).alias("word"), (place % 64).cast("int").alias("bit"))
+def _bit_table(cells: DataFrame) -> np.ndarray:
+    """A bit for each ``cell``, 64 to a number; the size does not depend on the number of cells set."""
+    words = (cells.select(F.shiftright("cell", 6).alias("word"), (F.col("cell") % 64).cast("int").alias("bit"))
              .groupBy("word").agg(F.bit_or(F.expr("shiftleft(1L, bit)")).alias("bits")).toArrow())
-    table = np.zeros(TABLE_BITS // 64, np.int64)
+    table = np.zeros(CELLS // 64, np.int64)
     table[words["word"].to_numpy()] = words["bits"].to_numpy()
     return table
 
 
-def _neighbours(words: _Words, frequent: np.ndarray) -> np.ndarray:
-    """Whether each word and the one after it are frequent and in one piece."""
-    common = _has_bit(frequent, shingle_hashes(words.keys, 1))
-    return common[:-1] & common[1:] & (words.piece[:-1] == words.piece[1:])
+def _runs(words: _Words, length: int, frequent: np.ndarray) -> np.ndarray:
+    """Which runs of ``length`` words lie in one piece and have two frequent parts that are a word shorter."""
+    parts = _has_bit(frequent, shingle_hashes(words.keys, length - 1))
+    return parts[:-1] & parts[1:] & (words.piece[:len(parts) - 1] == words.piece[length - 1:])
 
 
-def _pair_counts(frequent):
+def _run_counts(length: int, frequent):
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for words in _words(batch):
-                pairs = shingle_hashes(words.keys, 2)[_neighbours(words, frequent.value)]
-                keys, counts = np.unique(pairs, return_counts=True)
-                yield pa.RecordBatch.from_arrays([pa.array(keys.view(np.int64)), pa.array(counts)], ["key", "n"])
+                if len(words.keys) >= length:
+                    runs = shingle_hashes(words.keys, length)[_runs(words, length, frequent.value)]
+                    cells, counts = np.unique(_cells(runs), return_counts=True)
+                    yield pa.RecordBatch.from_arrays([pa.array(cells), pa.array(counts)], ["cell", "n"])
     return count
 
 
-def _suffixes(frequent, pairs, crowded: np.ndarray, groups: int):
+def _suffixes(pairs, triples, crowded: np.ndarray, groups: int):
     """Distinct suffixes of frequent pairs with their counts, each dealt to the group of its prefix."""
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for words in _words(batch):
-                linked = np.zeros(len(words.keys) + LONGEST, bool)
-                pair = shingle_hashes(words.keys, 2)
-                linked[:len(pair)] = _neighbours(words, frequent.value) & _has_bit(pairs.value, pair)
-                at = np.flatnonzero(linked)
+                pair, longer = shingle_hashes(words.keys, 2), np.zeros(len(words.keys) + LONGEST, bool)
+                at = np.flatnonzero(_has_bit(pairs.value, pair) & (words.piece[:-1] == words.piece[1:]))
+                if not len(at):
+                    continue
+                if len(words.keys) > 2:
+                    runs = shingle_hashes(words.keys, 3)
+                    longer[:len(runs)] = _runs(words, 3, pairs.value) & _has_bit(triples.value, runs)
                 path = np.zeros((LONGEST, len(at)), np.uint64)
-                path[0], depth, on = words.keys[at], np.ones(len(at), np.int64), np.ones(len(at), bool)
-                for k in range(1, LONGEST):
-                    on &= linked[at + k - 1]
+                path[0], path[1] = words.keys[at], words.keys[at + 1]
+                depth, on = np.full(len(at), 2), np.ones(len(at), bool)
+                for k in range(2, LONGEST):
+                    on &= longer[at + k - 2]
                     path[k, on] = words.keys[at[on] + k]
                     depth += on
                 whole = path[0].copy()
                 for own in path[1:]:
                     whole = mix(whole) + own
                 _, first, counts = np.unique(whole, return_index=True, return_counts=True)
-                if not len(first):
-                    continue
                 path, at, depth = path[:, first], at[first], depth[first]
                 prefix = pair[at]
-                split = np.isin(prefix.view(np.int64), crowded)
+                split = np.isin(_cells(prefix), crowded)
                 group = np.where(split, mix(prefix + path[2]), prefix) % np.uint64(groups)
                 starts, ends = words.starts[at].tolist(), words.ends[at + depth - 1].tolist()
                 data = words.data.tobytes()
@@ -169,7 +176,7 @@ def _subtree(crowded: np.ndarray, least: int):
             enough = (total >= least) & (own[-1] != 0)
             if depth == 2:
                 pair = shingle_hashes(own.T.ravel(), 2)[::2]
-                enough |= np.isin(pair.view(np.int64), crowded)
+                enough |= np.isin(_cells(pair), crowded)
             own, first, total = own[:, enough], first[enough], total[enough]
             if not len(first):
                 continue
@@ -211,16 +218,22 @@ def phrase_counts(docs: DataFrame, text_column: str = "text", lang_column: str =
         lang.alias("lang"), F.xxhash64(lang).alias("lang_key"), F.col(text_column).alias("text"))
     words = stored(texts.mapInArrow(_word_counts, "lang string, key long, n long")
                    .groupBy("lang", "key").agg(F.sum("n").alias("n")), "words")
-    frequent = spark.sparkContext.broadcast(_bit_table(words.where(F.col("n") >= least)))
-    pairs = stored(texts.mapInArrow(_pair_counts(frequent), "key long, n long")
-                   .groupBy("key").agg(F.sum("n").alias("n")).where(F.col("n") >= least), "pairs")
-    total = pairs.agg(F.sum("n")).first()[0] or 0
+    cell = F.col("key").bitwiseAND(F.lit(CELLS - 1)).cast("int").alias("cell")
+    frequent = spark.sparkContext.broadcast(_bit_table(words.where(F.col("n") >= least).select(cell)))
+
+    def frequent_runs(length: int, parts) -> DataFrame:
+        counts = texts.mapInArrow(_run_counts(length, parts), "cell int, n long").groupBy("cell").agg(F.sum("n").alias("n"))
+        return stored(counts.where(F.col("n") >= least), f"runs-of-{length}")
+
+    counted = frequent_runs(2, frequent)
+    pairs = spark.sparkContext.broadcast(_bit_table(counted))
+    triples = spark.sparkContext.broadcast(_bit_table(frequent_runs(3, pairs)))
+    total = counted.agg(F.sum("n")).first()[0] or 0
     groups = max(1, -(-4 * total // group_suffixes))
     # A pair over this limit is split; at most 65,536 pairs can be.
     limit = max(group_suffixes // 4, total >> 16)
-    crowded = pairs.where(F.col("n") > limit).select("key").toArrow()["key"].to_numpy()
-    table = spark.sparkContext.broadcast(_bit_table(pairs))
-    nodes = (texts.mapInArrow(_suffixes(frequent, table, crowded, groups), "group int, lang string, " + ", ".join(
+    crowded = counted.where(F.col("n") > limit).select("cell").toArrow()["cell"].to_numpy()
+    nodes = (texts.mapInArrow(_suffixes(pairs, triples, crowded, groups), "group int, lang string, " + ", ".join(
                  f"w{k} long" for k in range(LONGEST)) + ", n long, text string")
              .groupBy("group").applyInArrow(_subtree(crowded, least), _NODE))
     whole = nodes.groupBy("lang", "key").agg(

@@ -43,6 +43,21 @@ def test_long_text_without_any_place_to_cut(library):
     assert token_ids(byte_bpe(VOCABULARY), text).tolist() == library.encode(text, add_special_tokens=False).ids
 
 
+@pytest.mark.parametrize("space", [" ", "\n", "\t", " \n", "\u3000"])
+def test_long_white_space(library, space):
+    encoder = byte_bpe(VOCABULARY)
+    for size in (4095, 4096, 4097, 50_000):
+        run = (space * size)[:size]
+        for text in (run, "a" + run, run + "b", f"a{run}b {run}. c", run + "<|endoftext|>" + run):
+            assert token_ids(encoder, text).tolist() == library.encode(text, add_special_tokens=False).ids
+
+
+def test_millions_of_equal_characters(library):
+    encoder = byte_bpe(VOCABULARY)
+    for text in (" " * 5_000_000, "one" + "\n" * 5_000_000 + "two", "\t" * 5_000_000 + "x", "x" * 2_000_000, "." * 2_000_000):
+        assert token_ids(encoder, text).tolist() == library.encode(text, add_special_tokens=False).ids
+
+
 def test_counts_of_odd_rows(odd_documents, no_documents, library):
     rows = {r["id"]: r for r in token_counts(odd_documents).collect()}
     for doc in odd_documents.collect():
