@@ -30,6 +30,7 @@ from dunlin.functions.time import (day_bounds, in_year, iso_weekday, minutes_bet
 from dunlin.operators.dedup import count_copies
 from dunlin.operators.joins import guarded_broadcast
 from dunlin.operators.quality import report_sql, standard_report
+from dunlin.operators.quality_history import daily_states, history_report, save_states
 from dunlin.operators.sampling import row_sample
 from dunlin.operators.topk import top_k
 from dunlin.session import fresh_path, work_path
@@ -863,3 +864,18 @@ def zone_demand_forecast(trips: DataFrame, month: str | dt.date = "2020-12-01",
 
 def zone_demand_forecast_job(spark: SparkSession, data_dir: str, month: str = "2020-12-01") -> DataFrame:
     return zone_demand_forecast(_trips(spark, data_dir), month)
+
+
+# --------------------------------------------------------------------------
+# Quality of any range of days
+
+
+def quality_history(trips: DataFrame, states_dir: str, first: str = "2020-01-01", last: str = "2020-12-31") -> DataFrame:
+    """Save one quality state per pickup date and report the dates from ``first`` to ``last`` from the states."""
+    numbers = [f.name for f in TRIP_SCHEMA if isinstance(f.dataType, T.DoubleType)]
+    save_states(daily_states(trips, F.to_date(_pickup()), TRIP_COLUMNS, numbers), states_dir)
+    return history_report(trips.sparkSession, states_dir, first, last)
+
+
+def quality_history_job(spark: SparkSession, data_dir: str, states_dir: str | None = None) -> DataFrame:
+    return quality_history(_trips(spark, data_dir), states_dir or fresh_path(spark, "taxi_quality_states"))

@@ -24,8 +24,9 @@ from dunlin.sources.schemas import TRIP_FIELDS
 FIELD_COUNT = 18
 TIMESTAMP_FORMAT = "yyyy-MM-dd HH:mm:ss"
 
-# A comma splits fields only when an even number of quotes follows it.
-_QUOTE_AWARE_COMMA = ',(?=(?:[^"]*"[^"]*")*[^"]*$)'
+# One field and the comma after it: in quotes that close before the comma, or anything up to the next comma.
+# Nothing here is tried twice, so a line may have any number of fields and quotes.
+_FIELD = r'("[^"]*+(?:""[^"]*+)*+"(?=,)|[^,]*+),'
 _TIMESTAMP_RE = r"^(\d{4})-(\d{2})-(\d{2}) (\d{2}):(\d{2}):(\d{2})$"
 _INTEGER_RE = r"^[+-]?\d+$"
 _DECIMAL_RE = r"^[+-]?(\d+\.?\d*|\.\d+)$"
@@ -88,10 +89,12 @@ def data_lines(records: DataFrame) -> DataFrame:
 
 def split_quoted(text: Column) -> Column:
     """Fields of a line: split at commas outside double quotes; a quoted field
-    loses its quotes and a doubled quote inside it becomes one quote."""
-    raw = F.split(text, _QUOTE_AWARE_COMMA, -1)
+    loses its quotes and a doubled quote inside it becomes one quote.  A quote that
+    is never closed is an ordinary character."""
+    raw = F.regexp_extract_all(F.concat(text, F.lit(",")), F.lit(_FIELD), F.lit(1))
     return F.transform(raw, lambda f: F.when(
-        f.rlike(r'^".*"$'), F.regexp_replace(F.regexp_extract(f, r'^"(.*)"$', 1), '""', '"')).otherwise(f))
+        f.startswith('"') & f.endswith('"') & (F.length(f) > 1),
+        F.replace(f.substr(F.lit(2), F.length(f) - 2), F.lit('""'), F.lit('"'))).otherwise(f))
 
 
 def parse_timestamp(text: Column) -> Column:

@@ -32,8 +32,10 @@ from dunlin.ml.models import load_model
 from dunlin.session import content_key, is_folder, path_exists, work_path
 from dunlin.sources import trip_csv
 from dunlin.sources.files import table_path
+from dunlin.sources.schemas import TRIP_COLUMNS
 from dunlin.streaming.core import (batch_partition_sink, latest_groups, parquet_stream, run_until_caught_up,
                                    table_schema)
+from dunlin.streaming.trip_table import read_trip_table, run_trip_table
 
 
 def _folders(spark: SparkSession, name: str, *sources: str) -> tuple[str, str]:
@@ -281,3 +283,14 @@ def read_late_trips(spark: SparkSession, out_dir: str) -> DataFrame:
     out = counted.join(aside, "window_start", "full")
     return out.select("window_start", *[F.coalesce(c, F.lit(0)).cast("bigint").alias(c)
                                         for c in ["trips", "late_trips", "future_trips"]])
+
+
+# --------------------------------------------------------------------------
+# A table that holds each trip once
+
+
+def trip_table_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The distinct trips, written as they arrive."""
+    table, checkpoint = _folders(spark, "taxi_trip_table", table_path(data_dir, "trips"))
+    run_trip_table(_table_source(spark, data_dir, "trips"), table, checkpoint)
+    return read_trip_table(spark, table).select(*TRIP_COLUMNS)

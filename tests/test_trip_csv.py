@@ -10,6 +10,7 @@ import re
 from collections import defaultdict
 
 import pytest
+from pyspark.sql import functions as F
 
 from dunlin.plans import taxi
 from dunlin.sources import trip_csv
@@ -178,3 +179,24 @@ def test_tips_from_csv_brute_force(spark, data_root, folder):
 def test_tips_from_csv_strict_fails(spark, sf001):
     with pytest.raises(Exception):
         taxi.monthly_tips_from_csv_job(spark, sf001, strict=True).collect()
+
+
+def test_lines_of_any_length_are_quarantined(spark):
+    """Made-up lines: a quoted file that lost its line feeds, many doubled quotes, and quotes never closed."""
+    lines = {2: ",".join(['"1"'] * 100_000), 3: '"' + '""' * 100_000 + '"', 4: '"a' * 50_000, 5: '"1,' * 50_000,
+             6: "," * 200_000}
+    made_up = spark.createDataFrame([("a.csv", k, line) for k, line in lines.items()],
+                                    "file_name string, line_number int, line string")
+    trips, rejects = trip_csv.ingest(made_up)
+    assert trips.count() == 0
+    assert {r["line_number"]: r["reason"] for r in rejects.collect()} == dict.fromkeys(lines, "field_count")
+    sizes = trip_csv.parse_trip_lines(made_up).selectExpr("line_number", "size(fields) AS n").collect()
+    assert {r["line_number"]: r["n"] for r in sizes} == {2: 100_000, 3: 1, 4: 1, 5: 50_001, 6: 200_001}
+
+
+def test_fields_with_quotes(spark):
+    cases = {'a,"b,c",d': ["a", "b,c", "d"], '"say ""hi""",': ['say "hi"', ""], '"open,b': ['"open', "b"], '"': ['"'],
+             '""': [""], '"a"b,c': ['"a"b', "c"], "": [""]}
+    frame = spark.createDataFrame([(t,) for t in cases], "t string")
+    found = frame.select("t", trip_csv.split_quoted(F.col("t")).alias("f")).collect()
+    assert {r["t"]: r["f"] for r in found} == cases
