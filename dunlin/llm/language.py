@@ -17,6 +17,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from dunlin.llm.columns import named, unused
 from dunlin.llm.folds import held_out, uniform
 from dunlin.llm.stored import stored
 from dunlin.llm.word_hashing import byte_table, mix, word_blocks
@@ -221,19 +222,23 @@ def in_known_languages(docs: DataFrame, id_column: str = "doc_id", text_column:
 
     A text in another language gets a low score from the network.  The least
     score asked for is one that nearly all held-out documents with a correct
-    label reach.  Without such documents every text with a letter stays.  Rows
-    without an id are left out.
+    label reach; a document whose label the network confirms stays whatever its
+    score.  Without such documents every text with a letter stays.  Rows without
+    an id are left out.
     """
     found = stored(languages(docs, id_column, text_column, lang_column), "languages")
     given = docs.where(F.col(lang_column).isNotNull()).select(F.col(id_column).cast("long").alias("id"),
                                                               F.col(lang_column).alias("lang_pred")).distinct()
     least = (found.where("held_out").join(given, ["id", "lang_pred"], "left_semi")
-             .agg(F.percentile_approx("score", BELOW_KNOWN, 10_000)).first()[0])
-    known = (found.where(F.col("score") >= (least or 0.0)).groupBy(F.col("id").alias("_id"))
-             .agg(F.max_by("lang_pred", "score").alias("_lang")))
-    filled = F.coalesce(F.col(lang_column), F.nullif("_lang", F.lit(UNKNOWN)))
-    return (docs.where(F.col(text_column).rlike(r"\p{L}")).join(known, F.col(id_column).cast("long") == F.col("_id"))
-            .select(*[filled.alias(c) if c == lang_column else F.col(f"`{c}`") for c in docs.columns]))
+             .agg(F.percentile_approx("score", BELOW_KNOWN, 10_000)).first()[0]) or 0.0
+    own, label, score = (unused(docs, name) for name in ("known_id", "known_lang", "known_score"))
+    best = found.groupBy(F.col("id").alias(own)).agg(F.max_by("lang_pred", "score").alias(label),
+                                                     F.max("score").alias(score))
+    known = (F.col(score) >= least) | F.coalesce(F.col(label) == F.col(lang_column), F.lit(False))
+    filled = F.coalesce(F.col(lang_column), F.nullif(F.col(label), F.lit(UNKNOWN)))
+    return (docs.where(F.col(text_column).rlike(r"\p{L}"))
+            .join(best, F.col(id_column).cast("long") == F.col(own)).where(known)
+            .select(*[filled.alias(c) if c == lang_column else named(c) for c in docs.columns]))
 
 
 def languages_job(spark: SparkSession, data_dir: str) -> DataFrame:

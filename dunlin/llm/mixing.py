@@ -1,22 +1,23 @@
 """Sampling a corpus so that sources, languages and topics reach target shares of its tokens.
 
 The token counts of all combinations of source, language and topic form a table
-whose margins are raked in turn: each step scales the cells so that one margin
-matches its targets, and the steps are repeated until all of them do (iterative
-proportional fitting).  A cell's fitted weight relative to its present share is
-how much more often than others its documents should be drawn; scaled to the
-wanted size and limited to 1, it is the probability with which each document of
-the cell is kept.
-
-Topics are clusters of word use, fitted on a bounded sample of documents.
+whose margins are raked in turn: each step scales the probabilities of a margin's
+cells so that their expected tokens match its targets, never above 1, and the
+steps are repeated until all margins fit (iterative proportional fitting).
+
+A value that has too few tokens for its target can only be kept whole.  Its target
+is lowered to that, and the others share the difference, so that the targets add up
+to what is wanted and can be met.
+
+Topics are clusters of word use, fitted on all documents.
 """
 
 from __future__ import annotations
 
+import functools
 from collections.abc import Iterator
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -29,14 +30,17 @@ from dunlin.llm.word_hashing import SPACE_SEPARATED, word_blocks
 from dunlin.sources.files import read_table
 
 MARGINS = ("source", "lang", "topic")
-#: Without given targets, shares are the present ones to this power, which lifts small values.
-TEMPER = 0.7
+#: Without given targets, shares are the present ones to this power, which lifts small values.  Topics
+#: mostly follow languages, so a stronger lift (a lower power) of all margins contradicts itself.
+TEMPER = 0.85
 #: Share of all tokens to keep.
 KEPT_SHARE = 0.7
-ROUNDS = 6
+#: Raking ends when every expected share is this close to its target, or comes no closer.
+CLOSE = 0.005
+ROUNDS = 30
 TOPICS = 8
-#: Documents that the topics are fitted on.
-TOPIC_DOCUMENTS = 2000
+#: Documents among which the first topic centres are chosen, and how often all documents move them.
+FIRST_CENTRES, TOPIC_STEPS = 500, 8
 _SLOTS = 64
 UNKNOWN = "unknown"
 
@@ -58,55 +62,103 @@ def _profiles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 ["id", "source", "lang", "tokens", "profile"])
 
 
-def _fit_topics(profiles: np.ndarray, topics: int, seed: int = 7, steps: int = 15) -> np.ndarray:
-    """Centres of ``topics`` clusters of unit vectors, by spherical k-means; one at zero without vectors."""
+def _far_apart(profiles: np.ndarray, topics: int, seed: int = 7) -> np.ndarray:
+    """Some of the profiles, those far from the ones chosen before being likelier; one at zero without profiles."""
     if not len(profiles):
         return np.zeros((1, _SLOTS), np.float32)
-    rng = np.random.default_rng(seed)
-    centres = profiles[:1]
-    while len(centres) < min(topics, len(profiles)):  # far points are likelier starts
+    rng, centres = np.random.default_rng(seed), profiles[:1]
+    while len(centres) < min(topics, len(profiles)):
         distance = np.clip(1 - (profiles @ centres.T).max(axis=1), 1e-9, None)
         centres = np.vstack([centres, profiles[rng.choice(len(profiles), p=distance / distance.sum())]])
-    for _ in range(steps):
-        nearest = (profiles @ centres.T).argmax(axis=1)
-        sums = np.stack([profiles[nearest == k].sum(axis=0) for k in range(len(centres))])
+    return centres
+
+
+def _nearest(profiles: pa.Array, centres: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    vectors = profiles.flatten().to_numpy().reshape(-1, _SLOTS)
+    return vectors, (vectors @ centres.T).argmax(axis=1)
+
+
+def _topic_sums(centres: np.ndarray):
+    def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        sums = np.zeros((len(centres), _SLOTS))
+        for batch in batches:
+            vectors, nearest = _nearest(batch.column(0), centres)
+            for k in np.unique(nearest):
+                sums[k] += vectors[nearest == k].sum(axis=0)
+        place = np.arange(sums.size, dtype=np.int32)
+        yield pa.RecordBatch.from_arrays([pa.array(place), pa.array(sums.ravel())], ["place", "total"])
+    return add_up
+
+
+def fit_topics(profiles: DataFrame, topics: int = TOPICS) -> np.ndarray:
+    """Centres of ``topics`` clusters of the unit vectors in ``profile``, by spherical k-means over all of them.
+
+    Tasks add up their vectors, so only the sums of each cluster reach the driver.
+    """
+    first = profiles.select("id", "profile").orderBy(F.xxhash64("id"), "id").limit(FIRST_CENTRES).toArrow()
+    centres = _far_apart(np.array(first["profile"].to_pylist(), np.float32).reshape(-1, _SLOTS), topics)
+    for _ in range(TOPIC_STEPS):
+        found = (profiles.select("profile").mapInArrow(_topic_sums(centres), "place int, total double")
+                 .groupBy("place").agg(F.sum("total").alias("total")).orderBy("place").toArrow())
+        if not found.num_rows:
+            break
+        sums = found["total"].to_numpy().reshape(-1, _SLOTS)
         norms = np.linalg.norm(sums, axis=1, keepdims=True)
-        centres = np.where(norms > 0, sums / np.maximum(norms, 1e-9), centres)
+        centres = np.where(norms > 0, sums / np.maximum(norms, 1e-9), centres).astype(np.float32)
     return centres
 
 
-def rake(cells: DataFrame, targets: dict[str, DataFrame], rounds: int = ROUNDS) -> DataFrame:
-    """Add ``weight`` to cells with ``tokens``: shares whose margins match the targets.
+def reachable(values: DataFrame, wanted: float) -> DataFrame:
+    """Add ``target`` to values with ``tokens`` and ``share``: their part of ``wanted`` tokens.
+
+    Parts are in proportion to the shares, but no value gets more than it has; what
+    it lacks goes to the others.
+    """
+    level, room = 0.0, F.col("tokens") <= F.col("share") * F.lit(0.0)
+    while True:
+        full, rest = values.agg(F.sum(F.when(room, F.col("tokens"))), F.sum(F.when(~room, F.col("share")))).first()
+        raised = (wanted - (full or 0)) / rest if rest else level
+        if raised <= level * (1 + 1e-9):
+            return values.withColumn("target", F.least(F.col("tokens"), F.col("share") * raised))
+        level, room = raised, F.col("tokens") <= F.col("share") * raised
+
+
+def rake(cells: DataFrame, targets: dict[str, DataFrame], start: float = KEPT_SHARE, rounds: int = ROUNDS) -> DataFrame:
+    """Add ``probability`` to cells with ``tokens``, so that the expected tokens of each margin match its targets.
 
     ``targets`` has, for each margin column, a table of its values and their
-    ``share``.  Values without a target get no weight; shares are relative to
-    those of the values present.
+    ``target`` in tokens.  Values without a target get no tokens.  If the margins
+    contradict each other, the last one fits and the others as far as they can.
     """
-    fitted = cells.withColumn("weight", F.col("tokens").cast("double"))
+    fitted, before = cells.withColumn("probability", F.lit(float(start))), float("inf")
+    full, expected = F.col("probability") >= 1, F.col("tokens") * F.col("probability")
+    none = F.lit(0.0)
+
+    def compared(margin: str) -> DataFrame:
+        sums = fitted.groupBy(margin).agg(F.sum(expected).alias("present"), F.sum(F.when(full, expected).otherwise(none))
+                                          .alias("full"), F.sum("tokens").alias("all"))
+        return sums.join(targets[margin].select(margin, "target"), margin, "left").withColumn(
+            "target", F.coalesce("target", none))
     for _ in range(rounds):
-        for margin, shares in targets.items():
-            sums = fitted.groupBy(margin).agg(F.sum("weight").alias("present"))
-            factors = sums.join(shares, margin).where("present > 0").select(
-                margin, (F.col("share") / F.col("present")).alias("factor"))
-            fitted = (fitted.join(factors, margin, "left")
-                      .withColumn("weight", F.col("weight") * F.coalesce("factor", F.lit(0.0))).drop("factor"))
+        for margin in targets:
+            # Cells at 1 cannot give more, so what is missing comes from the others.
+            free = F.col("present") - F.col("full")
+            more = F.when(free > 0, (F.col("target") - F.col("full")) / free).otherwise(1.0)
+            less = F.when(F.col("present") > 0, F.col("target") / F.col("present")).otherwise(none)
+            factor = F.when(F.col("target") > F.col("present"), more).otherwise(less)
+            fitted = (fitted.join(compared(margin).select(margin, factor.alias("factor")), margin)
+                      .withColumn("probability", F.least(F.lit(1.0), F.col("probability") * F.col("factor")))
+                      .select(*cells.columns, "probability"))
         fitted = stored(fitted, "raked")
+        misses = functools.reduce(DataFrame.unionAll, [
+            compared(m).agg((F.max(F.abs(F.col("target") - F.col("present"))) / F.sum("all")).alias("miss")) for m in targets])
+        miss = misses.agg(F.max("miss")).first()[0] or 0.0
+        if miss < CLOSE or miss > 0.9 * before:
+            break
+        before = miss
     return fitted
 
 
-def _scale(cells: DataFrame, kept_share: float) -> float:
-    """The factor on ``ratio`` at which the expected tokens, with probabilities limited to 1, reach the share."""
-    low, high = 0.0, 9.0  # powers of ten around ``kept_share``
-    for _ in range(2):
-        powers = np.linspace(low, high, 60)
-        sums = cells.agg(F.sum("tokens"), *[F.sum(F.col("tokens") * F.least(F.lit(1.0), F.col("ratio") * float(
-            kept_share * 10**p))) for p in powers]).first()
-        reached = [k for k, s in enumerate(sums[1:]) if s is not None and s >= kept_share * sums[0] * (1 - 1e-9)]
-        at = reached[0] if reached else len(powers) - 1
-        low, high = powers[max(at - 1, 0)], powers[at]
-    return float(kept_share * 10**high)
-
-
 def mixed_documents(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text",
                     targets: dict[str, DataFrame] | None = None, kept_share: float = KEPT_SHARE,
                     seed: int = 29) -> DataFrame:
@@ -115,7 +167,8 @@ def mixed_documents(docs: DataFrame, id_column: str = "doc_id", text_column: str
     Tokens are those of ``token_counts`` plus one for the end of the text, so that empty and NULL
     texts count too.  A missing source or language is the value ``unknown``.
     The draw depends on the id and the seed only, so repeated rows share it.
-    ``targets`` may give a margin's target shares (see ``rake``).  An empty
+    ``targets`` may give a margin's values and their ``share``; without them, shares
+    are the present ones with small values lifted (see ``reachable``).  An empty
     table gives an empty result.  Rows without an id are left out.
     """
     columns = [F.coalesce(F.col(c).cast("string"), F.lit(UNKNOWN)).alias(c) for c in MARGINS[:2]]
@@ -123,27 +176,26 @@ def mixed_documents(docs: DataFrame, id_column: str = "doc_id", text_column: str
                       .where("id IS NOT NULL").mapInArrow(
                           _profiles, "id long, source string, lang string, tokens long, profile array<float>"),
                       "profiles")
-    sample = (profiles.select("id", "profile").orderBy(F.xxhash64("id"), "id").limit(TOPIC_DOCUMENTS)
-              .toArrow()["profile"].to_pylist())
-    centres = _fit_topics(np.array(sample, np.float32).reshape(-1, _SLOTS), TOPICS)
+    centres = fit_topics(profiles)
 
-    @F.pandas_udf("string")
-    def topic(vectors: pd.Series) -> pd.Series:
-        nearest = (np.array(vectors.tolist(), np.float32).reshape(-1, _SLOTS) @ centres.T).argmax(axis=1)
-        return pd.Series(nearest.astype(str), dtype=str)
+    def with_topic(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            topic = pa.array(_nearest(batch.column(4), centres)[1].astype(str).tolist(), pa.string())
+            yield pa.RecordBatch.from_arrays([*batch.columns[:4], topic], ["id", "source", "lang", "tokens", "topic"])
 
-    rows = stored(profiles.withColumn("topic", topic("profile")).drop("profile"), "topics")
+    rows = stored(profiles.mapInArrow(with_topic, "id long, source string, lang string, tokens long, topic string"),
+                  "topics")
     cells = stored(rows.groupBy(*MARGINS).agg(F.sum("tokens").alias("tokens")), "cells")
-    tempered = {m: cells.groupBy(m).agg(F.pow(F.sum("tokens"), F.lit(TEMPER)).alias("share")) for m in MARGINS}
-    wanted = {}
-    for margin, shares in (tempered | (targets or {})).items():
-        present = shares.join(cells.select(margin).distinct(), margin, "left_semi")
-        total = present.agg(F.sum("share")).first()[0] or 1.0
-        wanted[margin] = stored(present.select(margin, (F.col("share") / float(total)).alias("share")), "targets")
-    total = cells.agg(F.sum("tokens")).first()[0] or 1
-    fitted = rake(cells, wanted).withColumn("ratio", F.col("weight") * float(total) / F.col("tokens"))
-    probability = F.least(F.lit(1.0), F.col("ratio") * _scale(fitted, kept_share))
-    chances = stored(fitted.select(*MARGINS, probability.alias("probability")), "probabilities")
+    wanted = kept_share * (cells.agg(F.sum("tokens")).first()[0] or 0)
+    parts = {}
+    for margin in MARGINS:
+        values = cells.groupBy(margin).agg(F.sum("tokens").cast("double").alias("tokens"))
+        if margin in (targets or {}):
+            values = values.join(targets[margin].select(margin, "share"), margin)
+        else:
+            values = values.withColumn("share", F.pow("tokens", F.lit(TEMPER)))
+        parts[margin] = stored(reachable(stored(values, "margins"), wanted), "targets")
+    chances = rake(cells, parts, kept_share).select(*MARGINS, "probability")
     return (rows.join(chances, list(MARGINS))
             .select("id", *MARGINS, "tokens", "probability", (uniform("id", seed) < F.col("probability")).alias("kept")))
 

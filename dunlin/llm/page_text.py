@@ -6,7 +6,8 @@ adjusted for links.  The element whose children have the largest sum of
 densities is the heart of the article.  An enclosing <article> or <main> is
 taken whole.  Without one, the neighbours of the heart and of the elements around
 it join when they hold running text about as dense, so that an article made of
-several sections is whole, and sparse blocks at the heart's edges are left out.
+several sections is whole, and sparse blocks at the heart's edges are left out.  A
+single block must reach the lowest density on the path from the heart to the body.
 Elements that state their purpose (navigation, footers, adverts, comments and so
 on) are removed first and count for nothing.  Forms and telling names are weaker
 signs: such an element stays when it holds the article or most of the text.
@@ -17,6 +18,7 @@ from __future__ import annotations
 import html
 import math
 import re
+from collections import Counter
 
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
@@ -53,16 +55,21 @@ PART_TAGS = {"div", "section", "table", "tbody", "tr", "td"}
 #: Elements that the start of another one closes, as their end tags are often left out.
 CLOSED_BY = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "td": {"td", "th", "tr"}, "th": {"td", "th", "tr"},
              "tr": {"tr"}} | {"p": BLOCK_TAGS}
+#: The other way round: the elements that the start of a tag can close.
+CLOSES = {tag: [left for left, by in CLOSED_BY.items() if tag in by] for tag in BLOCK_TAGS}
+#: No start tag closes an element outside the innermost of these.
+SCOPES = {"table", "ul", "ol", "dl", "div", "section", *ARTICLE_TAGS}
 
 
 class _Node:
-    __slots__ = ("tag", "parent", "children", "dropped", "doubtful", "in_link", "own", "own_linked", "chars", "tags",
+    __slots__ = ("tag", "parent", "children", "dropped", "doubtful", "in_link", "in_article", "own", "own_linked", "chars", "tags",
                  "link_chars", "link_tags", "start", "end")
 
     def __init__(self, tag: str, parent: _Node | None, dropped: bool, doubtful: bool, start: int):
         self.tag, self.parent, self.children, self.start, self.end = tag, parent, [], start, start
         self.dropped, self.doubtful = dropped, doubtful
         self.in_link = tag == "a" or (parent is not None and parent.in_link)
+        self.in_article = tag in ARTICLE_TAGS or (parent is not None and parent.in_article)
         self.own = self.own_linked = self.chars = self.tags = self.link_chars = self.link_tags = 0
 
     @property
@@ -70,18 +77,10 @@ class _Node:
         """Characters outside links."""
         return self.chars - self.link_chars
 
-    def within(self, other: _Node) -> bool:
-        node = self
-        while node is not None and node is not other:
-            node = node.parent
-        return node is other
-
 
 def _is_aside(tag: str, parent: _Node) -> bool:
     if tag == "header":  # an article's own header holds its title
-        while parent is not None and parent.tag not in ARTICLE_TAGS:
-            parent = parent.parent
-        return parent is None
+        return not parent.in_article
     return tag in ASIDE_TAGS
 
 
@@ -95,11 +94,19 @@ def _parse(page: str) -> tuple[_Node, list[tuple[str | None, _Node]]]:
     """The page's root element and its text in order; None marks the border of a block."""
     root = node = _Node("html", None, False, False, 0)
     pieces: list[tuple[str | None, _Node]] = []
+    # How many elements of each tag are open, in all and within each open scope: a search that would
+    # find nothing is never begun, and one that finds something closes all it passes.
+    opened, scopes = Counter(), [Counter()]
 
     def close(upto: _Node) -> _Node:
         at = node
         while at is not upto.parent:
             at.end = len(pieces)
+            opened[at.tag] -= 1
+            if at.tag in SCOPES:
+                scopes.pop()
+            else:
+                scopes[-1][at.tag] -= 1
             at = at.parent
         return upto.parent
 
@@ -123,24 +130,28 @@ def _parse(page: str) -> tuple[_Node, list[tuple[str | None, _Node]]]:
         elif tag == "br" and not node.dropped:
             pieces.append((" ", node))
         if found["end"]:
-            at = node
-            while at is not root and at.tag != tag:
-                at = at.parent
-            if at is not root:
+            if opened[tag]:
+                at = node
+                while at.tag != tag:
+                    at = at.parent
                 node = close(at)
             continue
         if tag not in VOID_TAGS:
-            at = node
-            while at is not root and at.tag not in ("table", "ul", "ol", "dl", "div", "section", *ARTICLE_TAGS):
-                if tag in CLOSED_BY.get(at.tag, ()):
-                    node = close(at)
-                    break
-                at = at.parent
+            if any(scopes[-1][left] for left in CLOSES.get(tag, ())):
+                at = node
+                while tag not in CLOSED_BY.get(at.tag, ()):
+                    at = at.parent
+                node = close(at)
             child = _Node(tag, node, node.dropped or _is_aside(tag, node), _is_doubtful(tag, found["attributes"]),
                           len(pieces))
             if not child.dropped:
                 node.children.append(child)
             node = child
+            opened[tag] += 1
+            if tag in SCOPES:
+                scopes.append(Counter())
+            else:
+                scopes[-1][tag] += 1
     add(page[place:])
     close(root)
     return root, pieces
@@ -178,11 +189,20 @@ def _drop_doubtful(order: list[_Node]) -> None:
     # Comments can be articles too, so one in a doubtful element counts only if no longer text stands outside.
     article = max([n for n in articles if id(n) not in inside] or
                   [n for n in articles if n.plain >= order[0].plain - outer], key=lambda n: n.plain, default=order[0])
-    for node in doubtful:
-        holds_article = article is not order[0] and article.within(node)
-        if not holds_article and not (node.within(article) and 2 * node.plain > article.plain):
-            node.parent.children.remove(node)
+    around, at = set(), article if article is not order[0] else None
+    while at is not None:
+        around.add(id(at))
+        at = at.parent
+    within, parents = {id(article)}, {}
+    for node in order:
+        if id(node.parent) in within:
+            within.add(id(node))
+        if node.doubtful and node.tag not in ARTICLE_TAGS and id(node) not in around and not (
+                id(node) in within and 2 * node.plain > article.plain):
             node.dropped = True
+            parents[id(node.parent)] = node.parent
+    for parent in parents.values():
+        parent.children = [c for c in parent.children if not c.dropped]
 
 
 def _density(node: _Node, body: _Node) -> float:
@@ -220,7 +240,8 @@ def _span(node: _Node, stays: list[bool]) -> tuple[int, int] | None:
     return (own[0].start, own[-1].end) if own else None
 
 
-def _article_span(heart: _Node, pieces: list[tuple[str | None, _Node]]) -> tuple[int, int]:
+def _article_span(heart: _Node, density: dict[int, float],
+                  pieces: list[tuple[str | None, _Node]]) -> tuple[int, int]:
     """The pieces of text that belong to the article around ``heart``."""
     start, end = heart.start, heart.end
     limit = _sparseness(heart)
@@ -233,10 +254,17 @@ def _article_span(heart: _Node, pieces: list[tuple[str | None, _Node]]) -> tuple
         start, end = min([inner[0], *direct[:1]]), max([inner[1], *(k + 1 for k in direct[-1:])])
     own = [c for c in heart.children if start <= c.start and c.end <= end]
     usual = (sum(c.plain for c in own) + heart.own - heart.own_linked) / (sum(c.tags + 1 for c in own) + 1)
+    # The threshold for single blocks: the lowest density on the path from the heart to the body.
+    threshold, node = density[id(heart)], heart.parent
+    while node is not None:
+        threshold = min(threshold, density[id(node)])
+        node = node.parent
 
     def joins(node: _Node) -> bool:
         """Sections vary in density; a single line, such as a notice, has no tags to lower its own."""
-        return _fullness(node) >= (usual / 4 if node.tags > 1 else usual)
+        if node.tags > 1:
+            return _fullness(node) >= usual / 4
+        return _fullness(node) >= usual and density[id(node)] >= threshold
 
     node = heart
     while node.parent is not None:
@@ -274,7 +302,7 @@ def main_text(page: str | None) -> str:
     enclosing = best
     while enclosing is not None and enclosing.tag not in ARTICLE_TAGS:
         enclosing = enclosing.parent
-    start, end = (enclosing.start, enclosing.end) if enclosing is not None else _article_span(best, pieces)
+    start, end = (enclosing.start, enclosing.end) if enclosing is not None else _article_span(best, density, pieces)
     blocks, block = [], []
     for text, node in [*pieces[start:end], (None, body)]:
         if text is None:

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import corpus_pipeline
+from dunlin.llm.language import languages
 from dunlin.sources.files import read_table
 
 
@@ -38,3 +39,18 @@ def test_language_stage_rejects_other_languages_and_fills_labels(spark, sf001):
     assert len(set(labels) & set(stay)) > 0.97 * len(labels)
     filled = [i for i in stay if i % 10 == 3]
     assert sum(stay[i] == labels.get(i) for i in filled) > 0.95 * len(filled)
+
+
+def test_any_other_columns_pass_through(spark, odd_documents):
+    docs = odd_documents.selectExpr("*", "1 AS _id", "'x' AS _lang", "2 AS `a.b`", "3 AS known_id", "4 AS `q``r`")
+    for _, stage in corpus_pipeline.STAGES[:-1]:
+        kept = stage(spark, docs, "")
+        assert kept.columns == docs.columns
+        assert {tuple(r)[-5:] for r in kept.collect()} == {(1, "x", 2, 3, 4)}
+
+
+def test_documents_with_a_confirmed_label_stay(spark, sf001):
+    docs = read_table(spark, sf001, "documents")
+    found = {r["id"]: r["lang_pred"] for r in languages(docs).collect()}
+    stay = {r["doc_id"] for r in corpus_pipeline.keep_known_languages(spark, docs, "").collect()}
+    assert {r["doc_id"] for r in docs.collect() if r["lang"] and r["lang"] == found[r["doc_id"]]} <= stay

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import re
+import time
 
 import numpy as np
 import pyarrow as pa
@@ -10,7 +11,7 @@ import pytest
 
 from dunlin.llm.language import ByteTagger, languages, languages_job
 from dunlin.llm.licenses import PHRASES, license_labels
-from dunlin.llm.mixing import _profiles, mixed_documents, rake, sample_to_targets
+from dunlin.llm.mixing import CLOSE, TEMPER, _profiles, mixed_documents, rake, reachable, sample_to_targets
 from dunlin.llm.page_text import main_text, page_texts
 from dunlin.llm.quality import fit, quality_scores, quality_scores_job, score
 from dunlin.sources.files import read_table
@@ -82,6 +83,29 @@ def test_pages_without_text(page):
     assert main_text(page) in ("", "<")
 
 
+@pytest.mark.parametrize("page", [
+    "<b>x<p>two words</p>" * 50_000, "<div>" * 50_000 + "text", "<p><div>" + "<b><div>a</div>" * 50_000,
+    "<form class=menu>a" * 50_000, "<i>" * 50_000 + "</u>" * 50_000, "<header>h</header><div>" * 50_000])
+def test_very_long_pages_take_time_in_proportion(page):
+    start = time.process_time()
+    main_text(page)
+    assert time.process_time() - start < 15
+
+
+def test_articles_are_found_without_telling_elements_and_names(spark, sf001):
+    pages = [r["html"] for r in read_table(spark, sf001, "pages").select("html").where("html IS NOT NULL").collect()]
+    same = 0
+    for page in pages:
+        plain = re.sub(r"<(/?)(article|main)\b", r"<\1div", page)
+        plain = re.sub(r"\s(class|id|role)=(\"[^\"]*\"|'[^']*'|[^\s>]+)", "", plain)
+        same += main_text(plain) == main_text(page)
+    assert same >= 0.97 * len(pages)
+
+
+def test_page_texts_of_an_empty_table(spark):
+    assert page_texts(spark.createDataFrame([], "page_id long, html string")).count() == 0
+
+
 def test_page_texts_replace_clashing_columns(spark):
     pages = spark.createDataFrame([(1, "<p>Text of it</p>", "old", 5), (2, None, "old", 5)],
                                   "page_id long, html string, text string, n_chars int")
@@ -136,11 +160,34 @@ def test_quality_of_odd_rows(spark, odd_documents, no_documents):
 def test_raked_margins_meet_their_targets(spark):
     cells = spark.createDataFrame([("a", "x", 90), ("a", "y", 10), ("b", "x", 20), ("b", "y", 80)],
                                   "source string, lang string, tokens long")
-    targets = {"source": {"a": 0.7, "b": 0.3}, "lang": {"x": 0.4, "y": 0.6}}
-    fitted = rake(cells, {m: spark.createDataFrame(list(t.items()), f"{m} string, share double")
-                          for m, t in targets.items()}, rounds=15).toPandas()
+    targets = {"source": {"a": 50.0, "b": 30.0}, "lang": {"x": 42.0, "y": 38.0}}
+    fitted = rake(cells, {m: spark.createDataFrame(list(t.items()), f"{m} string, target double")
+                          for m, t in targets.items()}).toPandas()
+    assert fitted.probability.between(0, 1).all()
     for margin, wanted in targets.items():
-        assert fitted.groupby(margin).weight.sum().to_dict() == pytest.approx(wanted, abs=1e-4)
+        expected = (fitted.tokens * fitted.probability).groupby(fitted[margin]).sum()
+        assert expected.to_dict() == pytest.approx(wanted, abs=0.5)
+
+
+def test_targets_that_cannot_be_reached_are_shared_out(spark):
+    values = spark.createDataFrame([("a", 10.0, 0.3), ("b", 500.0, 0.3), ("c", 500.0, 0.1), ("d", 40.0, 0.3)],
+                                   "source string, tokens double, share double")
+    found = {r["source"]: r["target"] for r in reachable(values, 450).collect()}
+    assert found == pytest.approx({"a": 10, "b": 300, "c": 100, "d": 40})
+
+
+def test_expected_shares_of_all_documents_are_the_targets(spark, sf001):
+    docs = read_table(spark, sf001, "documents")
+    rows = mixed_documents(docs).toPandas()
+    expected, total = rows.tokens * rows.probability, rows.tokens.sum()
+    assert expected.sum() == pytest.approx(0.7 * total, rel=0.01)
+    for margin in ("source", "lang", "topic"):
+        tokens = rows.groupby(margin).tokens.sum()
+        wanted = reachable(spark.createDataFrame([(k, float(v), float(v)**TEMPER) for k, v in tokens.items()],
+                                                 "name string, tokens double, share double"), 0.7 * total)
+        got = expected.groupby(rows[margin]).sum()
+        for row in wanted.collect():
+            assert got[row["name"]] / total == pytest.approx(row["target"] / total, abs=CLOSE), (margin, row)
 
 
 def test_mixing_odd_rows(odd_documents, no_documents):
