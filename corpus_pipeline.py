@@ -9,6 +9,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from dunlin.llm.columns import like
 from dunlin.llm.exact_duplicates import drop_exact_duplicates
 from dunlin.llm.language import in_known_languages
 from dunlin.llm.mixing import sample_to_targets
@@ -25,17 +26,17 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, data_dir: str) ->
 
 def keep_distinct_texts(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """One document of each group of identical texts."""
-    return drop_exact_duplicates(docs).select(*docs.columns)
+    return like(drop_exact_duplicates(docs), docs)
 
 
 def keep_dissimilar_texts(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """One document of each group that shares four fifths of its runs of five words."""
-    return drop_near_duplicates(docs).select(*docs.columns)
+    return like(drop_near_duplicates(docs), docs)
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """A sample in which small sources, languages and topics have more weight."""
-    return sample_to_targets(docs).select(*docs.columns)
+    return like(sample_to_targets(docs), docs)
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
