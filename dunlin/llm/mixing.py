@@ -123,7 +123,8 @@ def reachable(values: DataFrame, wanted: float) -> DataFrame:
         level, room = raised, F.col("tokens") <= F.col("share") * raised
 
 
-def rake(cells: DataFrame, targets: dict[str, DataFrame], start: float = KEPT_SHARE, rounds: int = ROUNDS) -> DataFrame:
+def rake(cells: DataFrame, targets: dict[str, DataFrame], start: float = KEPT_SHARE, rounds: int = ROUNDS,
+         close: float = CLOSE) -> DataFrame:
     """Add ``probability`` to cells with ``tokens``, so that the expected tokens of each margin match its targets.
 
     ``targets`` has, for each margin column, a table of its values and their
@@ -153,7 +154,7 @@ def rake(cells: DataFrame, targets: dict[str, DataFrame], start: float = KEPT_SH
         misses = functools.reduce(DataFrame.unionAll, [
             compared(m).agg((F.max(F.abs(F.col("target") - F.col("present"))) / F.sum("all")).alias("miss")) for m in targets])
         miss = misses.agg(F.max("miss")).first()[0] or 0.0
-        if miss < CLOSE or miss > 0.9 * before:
+        if miss < close or miss > 0.9 * before:
             break
         before = miss
     return fitted

@@ -162,11 +162,11 @@ def test_raked_margins_meet_their_targets(spark):
                                   "source string, lang string, tokens long")
     targets = {"source": {"a": 50.0, "b": 30.0}, "lang": {"x": 42.0, "y": 38.0}}
     fitted = rake(cells, {m: spark.createDataFrame(list(t.items()), f"{m} string, target double")
-                          for m, t in targets.items()}).toPandas()
+                          for m, t in targets.items()}, close=1e-5).toPandas()
     assert fitted.probability.between(0, 1).all()
     for margin, wanted in targets.items():
         expected = (fitted.tokens * fitted.probability).groupby(fitted[margin]).sum()
-        assert expected.to_dict() == pytest.approx(wanted, abs=0.5)
+        assert expected.to_dict() == pytest.approx(wanted, abs=0.01)
 
 
 def test_targets_that_cannot_be_reached_are_shared_out(spark):
