@@ -160,13 +160,13 @@ def test_quality_of_odd_rows(spark, odd_documents, no_documents):
 def test_raked_margins_meet_their_targets(spark):
     cells = spark.createDataFrame([("a", "x", 90), ("a", "y", 10), ("b", "x", 20), ("b", "y", 80)],
                                   "source string, lang string, tokens long")
-    targets = {"source": {"a": 50.0, "b": 30.0}, "lang": {"x": 42.0, "y": 38.0}}
+    targets = {"source": {"a": 14.0, "b": 6.0}, "lang": {"x": 8.0, "y": 12.0}}
     fitted = rake(cells, {m: spark.createDataFrame(list(t.items()), f"{m} string, target double")
-                          for m, t in targets.items()}, close=1e-5).toPandas()
+                          for m, t in targets.items()}, start=0.1, close=1e-5).toPandas()
     assert fitted.probability.between(0, 1).all()
     for margin, wanted in targets.items():
         expected = (fitted.tokens * fitted.probability).groupby(fitted[margin]).sum()
-        assert expected.to_dict() == pytest.approx(wanted, abs=0.01)
+        assert expected.to_dict() == pytest.approx(wanted, abs=0.002)
 
 
 def test_targets_that_cannot_be_reached_are_shared_out(spark):
