@@ -14,7 +14,9 @@ from pyspark.sql import functions as F
 
 from dunlin.operators.dedup import count_copies
 from dunlin.operators.joins import guarded_broadcast
+from dunlin.operators.keys import minimal_determinants
 from dunlin.operators.quality import report_sql, standard_report
+from dunlin.operators.similar_names import pairs_within_edits
 from dunlin.session import work_path
 from dunlin.sources.files import read_table, write_and_keep
 from dunlin.sources.schemas import PRODUCT_COLUMNS
@@ -166,3 +168,35 @@ def price_outliers(products: DataFrame, k: float = 1.5, accuracy: int = 10_000)
 
 def price_outliers_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return price_outliers(_products(spark, data_dir))
+
+
+# --------------------------------------------------------------------------
+# Names that differ by typing errors, and keys
+
+
+def same_item_names(products: DataFrame, edits: int = 2) -> DataFrame:
+    """Pairs of catalogue names at most ``edits`` typing errors apart, with the rows of each.
+
+    Names are compared in lower case, without blanks at the ends and with single
+    blanks inside.
+    """
+    name = F.trim(F.regexp_replace(F.lower("name"), r"(?U)\s+", " "))
+    names = products.where(F.col("name").isNotNull()).groupBy(name.alias("name")).agg(F.count("*").alias("rows"))
+    pairs = pairs_within_edits(names, "name", edits)
+    return (pairs.join(names.select(F.col("name").alias("a"), F.col("rows").alias("rows_a")), "a")
+            .join(names.select(F.col("name").alias("b"), F.col("rows").alias("rows_b")), "b")
+            .select(F.col("a").alias("name_a"), F.col("b").alias("name_b"), "edits", "rows_a", "rows_b"))
+
+
+def same_item_names_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    return same_item_names(_products(spark, data_dir))
+
+
+def key_discovery(products: DataFrame) -> DataFrame:
+    """The smallest column sets that identify a row (``determines`` is ``*``) or determine another column."""
+    found = [(",".join(d), c or "*") for d, c in minimal_determinants(products)]
+    return products.sparkSession.createDataFrame(found, "determinant string, determines string")
+
+
+def key_discovery_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    return key_discovery(_products(spark, data_dir))
