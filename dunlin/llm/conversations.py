@@ -266,7 +266,8 @@ def repaired_conversations(turns: DataFrame, conv_column: str = "conv_id", turn_
         _summary, "conv long, segment long, ways array<long>, illegal long, first string, last string")
     parts = F.sort_array(F.collect_list(F.struct("segment", "ways", "illegal", "first", "last")))
     whole = stored(summaries.groupBy("conv").agg(parts.alias("parts"))
-                   .select("conv", F.pandas_udf(_joined_up, _JOINED_UP)("parts").alias("all")).select("conv", "all.*"), "conversations")
+                   .select("conv", F.pandas_udf(_joined_up, _JOINED_UP)("parts").alias("all"))
+                   .select("conv", "all.*"), "conversations")
     ends = whole.select("conv", F.explode("pieces").alias("piece")).select("conv", "piece.*")
     solved = stored(marked.join(ends, ["conv", "segment"]).groupBy("segment").applyInPandas(
         _solved, "conv long, segment long, begin int, end int, edits string, "
