@@ -49,7 +49,8 @@ def history_report(spark: SparkSession, folder: str, first: str | dt.date, last:
     columns = [c.removeprefix("values_") for c in states.columns if c.startswith("values_")]
     numbers = [c.removeprefix("spread_") for c in states.columns if c.startswith("spread_")]
     merged = states.where(F.col("day").between(as_date(first), as_date(last))).agg(
-        F.coalesce(F.sum("rows"), F.lit(0)).alias("rows"), *[F.sum(f"values_{c}").alias(f"values_{c}") for c in columns],
+        F.coalesce(F.sum("rows"), F.lit(0)).alias("rows"),
+        *[F.sum(f"values_{c}").alias(f"values_{c}") for c in columns],
         *[F.hll_union_agg(f"distinct_{c}").alias(f"distinct_{c}") for c in columns],
         *[F.kll_merge_agg_double(f"spread_{c}", QUANTILE_SIZE).alias(f"spread_{c}") for c in numbers])
 
@@ -61,6 +62,8 @@ def history_report(spark: SparkSession, folder: str, first: str | dt.date, last:
         metrics += [metric("Column", c, "Completeness", F.col(f"values_{c}") / F.col("rows")),
                     metric("Column", c, "ApproxCountDistinct",
                            F.when(F.col(f"values_{c}") > 0, F.hll_sketch_estimate(f"distinct_{c}")).otherwise(0))]
-    metrics += [metric("Column", c, "ApproxQuantile-0.5", F.when(
-        F.kll_sketch_get_n_double(f"spread_{c}") > 0, F.kll_sketch_get_quantile_double(f"spread_{c}", F.lit(0.5)))) for c in numbers]
+    for c in numbers:
+        median = F.kll_sketch_get_quantile_double(f"spread_{c}", F.lit(0.5))
+        metrics.append(metric("Column", c, "ApproxQuantile-0.5",
+                              F.when(F.kll_sketch_get_n_double(f"spread_{c}") > 0, median)))
     return merged.select(F.explode(F.array(*metrics)).alias("metric")).select("metric.*")
