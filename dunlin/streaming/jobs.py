@@ -33,6 +33,7 @@ from dunlin.session import content_key, is_folder, path_exists, work_path
 from dunlin.sources import trip_csv
 from dunlin.sources.files import table_path
 from dunlin.sources.schemas import TRIP_COLUMNS
+from dunlin.streaming.aircraft_alerts import read_aircraft_alerts, run_aircraft_alerts
 from dunlin.streaming.core import (batch_partition_sink, latest_groups, parquet_stream, run_until_caught_up,
                                    table_schema)
 from dunlin.streaming.trip_table import read_trip_table, run_trip_table
@@ -294,3 +295,14 @@ def trip_table_job(spark: SparkSession, data_dir: str) -> DataFrame:
     table, checkpoint = _folders(spark, "taxi_trip_table", table_path(data_dir, "trips"))
     run_trip_table(_table_source(spark, data_dir, "trips"), table, checkpoint)
     return read_trip_table(spark, table).select(*TRIP_COLUMNS)
+
+
+# --------------------------------------------------------------------------
+# Aircraft that keep leaving late
+
+
+def aircraft_alerts_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """An alert for each third late departure in a row of an aircraft, raised as flights arrive."""
+    sink, checkpoint = _folders(spark, "flights_aircraft_alerts", table_path(data_dir, "flights"))
+    run_aircraft_alerts(_table_source(spark, data_dir, "flights"), sink, checkpoint)
+    return read_aircraft_alerts(spark, sink)
