@@ -43,6 +43,22 @@ def weighted_metrics(predictions: DataFrame, label: str, prediction: str = "pred
         F.struct(F.lit(m).alias("metric"), F.col(m).cast("double").alias("value")) for m in METRICS])))
 
 
+def weighted_f1_by(predictions: DataFrame, keys: list[str], label: str, prediction: str = "prediction") -> DataFrame:
+    """The weighted F1 of each group of ``keys``, as ``f1``, all groups in one pass."""
+    matrix = (predictions.select(*keys, F.col(label).cast("double").alias("l"), F.col(prediction).cast("double").alias("p"))
+              .where(F.col("l").isNotNull() & F.col("p").isNotNull())
+              .groupBy(*keys, "l", "p").agg(F.count(F.lit(1)).alias("n")))
+    # F1 of a class is 2 TP / (support + predicted), so a cell counts for its label and for its prediction.
+    cells = matrix.select(*keys, "n", (F.col("l") == F.col("p")).alias("hit"),
+                          F.inline(F.array(F.struct(F.col("l").alias("class"), F.lit(True).alias("own")),
+                                           F.struct(F.col("p").alias("class"), F.lit(False).alias("own")))))
+    classes = cells.groupBy(*keys, "class").agg(
+        F.sum(F.when(F.col("own"), F.col("n")).otherwise(0)).alias("support"),
+        F.sum(F.when(F.col("hit"), F.col("n")).otherwise(0)).alias("twice_hit"), F.sum("n").alias("both"))
+    return classes.groupBy(*keys).agg(
+        (F.sum(F.col("support") * F.col("twice_hit") / F.col("both")) / F.sum("support")).alias("f1"))
+
+
 def weighted_metrics_sql(predictions_sql: str) -> str:
     """The same four metrics in plain SQL over a query with columns ``l`` (label)
     and ``p`` (prediction)."""

@@ -7,6 +7,12 @@ by the executors that read the files; only the manifest rows are small.
 
 from __future__ import annotations
 
+import hashlib
+from collections.abc import Iterator
+from urllib.parse import quote
+
+import pyarrow as pa
+from pyarrow import fs
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -20,14 +26,15 @@ def manifest_from_contents(df: DataFrame, path: Column, content: Column) -> Data
 
 #: Spark holds a file's content in one value, which must stay well under 2 GB.
 MAX_ROW_BYTES = 1 << 30
+_PIECE_BYTES = 8 << 20
 
 
 def manifest_from_folder(spark: SparkSession, folder: str, glob: str = "*",
                          max_row_bytes: int = MAX_ROW_BYTES) -> DataFrame:
     """Manifest of the files below ``folder`` (paths relative to it).
 
-    Executors digest the files that fit one row.  Larger ones are streamed
-    through the digest, one after another, without holding their bytes.
+    Files that fit one row are digested as such.  Each larger one has a task to
+    itself that reads it piece by piece, so no file is ever held whole.
     """
     jvm = spark.sparkContext._jvm
     root = jvm.org.apache.hadoop.fs.Path(folder).toUri().getPath().rstrip("/") + "/"
@@ -36,18 +43,27 @@ def manifest_from_folder(spark: SparkSession, folder: str, glob: str = "*",
     relative = F.substring(F.expr("parse_url(path, 'PATH')"), len(root) + 1, 1 << 30)
     small = files.where(F.col("length") <= max_row_bytes).select(
         F.md5("content").alias("md5"), F.col("length").alias("size"), relative.alias("path"))
-    large = files.where(F.col("length") > max_row_bytes).select("path", "length", relative.alias("relative")).collect()
-    if not large:
+    large = files.where(F.col("length") > max_row_bytes).select("path", "length", relative.alias("relative"))
+    count = large.count()
+    if not count:
         return small
-    rows = [(_stream_md5(spark, r["path"]), r["length"], r["relative"]) for r in large]
-    return small.unionByName(spark.createDataFrame(rows, "md5 string, size long, path string"))
+    return small.unionByName(large.repartition(count, "path").mapInArrow(_digests, "md5 string, size long, path string"))
 
 
-def _stream_md5(spark: SparkSession, path: str) -> str:
-    jvm = spark.sparkContext._jvm
-    hadoop_path = jvm.org.apache.hadoop.fs.Path(path)
-    stream = hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).open(hadoop_path)
-    try:
-        return jvm.org.apache.commons.codec.digest.DigestUtils.md5Hex(stream)
-    finally:
-        stream.close()
+def _digests(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        digests = [_stream_md5(path) for path in batch["path"].to_pylist()]
+        yield pa.RecordBatch.from_arrays([pa.array(digests, pa.string()), batch["length"], batch["relative"]],
+                                         ["md5", "size", "path"])
+
+
+def _stream_md5(path: str) -> str:
+    """MD5 of the file at a URI; Hadoop writes local ones with one slash and S3 as ``s3a``."""
+    scheme, _, rest = path.partition(":")
+    uri = f"{'s3' if scheme in ('s3a', 's3n') else scheme}://{quote(rest.removeprefix('//'), safe='/:@')}"
+    system, name = fs.FileSystem.from_uri(uri)
+    digest = hashlib.md5(usedforsecurity=False)
+    with system.open_input_stream(name) as stream:
+        while piece := stream.read(_PIECE_BYTES):
+            digest.update(piece)
+    return digest.hexdigest()

@@ -110,7 +110,7 @@ def test_refresh_replaces_content(spark, sf0001):
 
 def test_manifest_of_folder(spark, scratch):
     # File contents made up for the test, one with non-ASCII letters.
-    files = {"page-1.json": '{"a": 1}', "page-2.json": '{"name": "Café"}', "sub/page-3.json": "x"}
+    files = {"page-1.json": '{"a": 1}', "page-2.json": '{"name": "Café"}', "sub/page-3.json": "x", "sub/été.json": "y"}
     for name, text in files.items():
         os.makedirs(os.path.dirname(os.path.join(scratch, name)), exist_ok=True)
         with open(os.path.join(scratch, name), "w", encoding="utf-8") as out:
@@ -118,6 +118,8 @@ def test_manifest_of_folder(spark, scratch):
     got = {r.path: (r.md5, r.size) for r in manifest_from_folder(spark, scratch).collect()}
     want = {n: (hashlib.md5(t.encode()).hexdigest(), len(t.encode())) for n, t in files.items()}
     assert got == want
+    piecewise = manifest_from_folder(spark, scratch, max_row_bytes=0)
+    assert {r.path: (r.md5, r.size) for r in piecewise.collect()} == want
     pages = read_saved_pages(spark, scratch).collect()
     assert sorted(r.page for r in pages) == [1, 2]
 
