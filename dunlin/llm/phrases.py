@@ -38,6 +38,11 @@ GROUP_SUFFIXES = 1 << 19
 #: Cells in which words and short runs are counted; as bits, 16 MB.
 CELLS = 1 << 27
 _BLOCK_BYTES = 2 << 20
+#: Suffixes that a task holds to merge equal ones.
+_MERGED_SUFFIXES = 1 << 20
+
+_LEAF = "group int, lang string, lang_key long, n long, text string"
+_LEAF_COLUMNS = ["group", "lang", "lang_key", "n", "text"]
 
 _FOLDED = byte_table(b"")
 _KINDS = np.ones(256, np.uint8)
@@ -137,19 +142,47 @@ def _suffixes(pairs, triples, crowded: np.ndarray, groups: int):
                 for own in path[1:]:
                     whole = mix(whole) + own
                 _, first, counts = np.unique(whole, return_index=True, return_counts=True)
-                path, at, depth = path[:, first], at[first], depth[first]
+                third, at, depth = path[2, first], at[first], depth[first]
                 prefix = pair[at]
                 split = np.isin(_cells(prefix), crowded)
-                group = np.where(split, mix(prefix + path[2]), prefix) % np.uint64(groups)
+                group = np.where(split, mix(prefix + third), prefix) % np.uint64(groups)
                 starts, ends = words.starts[at].tolist(), words.ends[at + depth - 1].tolist()
                 data = words.data.tobytes()
                 texts = [b" ".join(data[s:e].split()) for s, e in zip(starts, ends)]
+                text = pa.array(words.text[at])
                 yield pa.RecordBatch.from_arrays(
-                    [pa.array(group.astype(np.int32)), batch.column(0).take(pa.array(words.text[at])),
-                     *(pa.array(p.view(np.int64)) for p in path), pa.array(counts),
-                     pa.array(texts, pa.binary()).cast(pa.string())],
-                    ["group", "lang", *(f"w{k}" for k in range(LONGEST)), "n", "text"])
-    return cut
+                    [pa.array(group.astype(np.int32)), batch.column(0).take(text), batch.column(1).take(text),
+                     pa.array(counts), pa.array(texts, pa.binary()).cast(pa.string())], _LEAF_COLUMNS)
+
+    def merged(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """Equal suffixes of many blocks as one, so that fewer cross the shuffle."""
+        held, rows = [], 0
+        for found in cut(batches):
+            held.append(found)
+            rows += found.num_rows
+            if rows >= _MERGED_SUFFIXES:
+                yield from _sums(held)
+                held, rows = [], 0
+        if held:
+            yield from _sums(held)
+    return merged
+
+
+def _sums(leaves: list[pa.RecordBatch]) -> list[pa.RecordBatch]:
+    keys = [c for c in _LEAF_COLUMNS if c != "n"]
+    return (pa.Table.from_batches(leaves).group_by(keys).aggregate([("n", "sum")])
+            .rename_columns([*keys, "n"]).select(_LEAF_COLUMNS).to_batches(max_chunksize=1 << 16))
+
+
+def _paths(leaves: pa.Table) -> np.ndarray:
+    """The keys of each leaf's words, 0 after its last; hashed again, as they take more room than the text."""
+    path, done = np.zeros((LONGEST, leaves.num_rows), np.uint64), 0
+    for batch in leaves.select(["lang", "lang_key", "text"]).to_batches():
+        for words in _words(batch):
+            place = np.arange(len(words.text)) - np.searchsorted(words.text, words.text)
+            path[place, done + words.text] = words.keys
+        done += batch.num_rows
+    return path
 
 
 def _subtree(crowded: np.ndarray, least: int):
@@ -160,7 +193,7 @@ def _subtree(crowded: np.ndarray, least: int):
     have a part of their count here.
     """
     def build(leaves: pa.Table) -> pa.Table:
-        path = np.stack([leaves[f"w{k}"].to_numpy() for k in range(LONGEST)]).view(np.uint64)
+        path = _paths(leaves)
         order = np.lexsort(path[::-1])
         path, counts = path[:, order], leaves["n"].to_numpy()[order]
         new = np.zeros(len(order), bool)
@@ -233,8 +266,7 @@ def phrase_counts(docs: DataFrame, text_column: str = "text", lang_column: str =
     # A pair over this limit is split; at most 65,536 pairs can be.
     limit = max(group_suffixes // 4, total >> 16)
     crowded = counted.where(F.col("n") > limit).select("cell").toArrow()["cell"].to_numpy()
-    nodes = (texts.mapInArrow(_suffixes(pairs, triples, crowded, groups), "group int, lang string, " + ", ".join(
-                 f"w{k} long" for k in range(LONGEST)) + ", n long, text string")
+    nodes = (texts.mapInArrow(_suffixes(pairs, triples, crowded, groups), _LEAF)
              .groupBy("group").applyInArrow(_subtree(crowded, least), _NODE))
     whole = nodes.groupBy("lang", "key").agg(
         F.sum("n").alias("n"), *[F.first(c).alias(c) for c in ("text", "firsts", "rests", "inner")])
