@@ -28,8 +28,8 @@ def label_review(sessions: DataFrame, folds: int = 5, seed: int = SPLIT_SEED) ->
 
     A session that no other fold can judge, because they are empty, gets 0.5.
     """
-    rows = written_once(labelled(sessions).select("session_id", *CATEGORICAL, *[c for c in FEATURES if c in sessions.columns],
-                                                  LABEL))
+    numbers = [c for c in FEATURES if not c.endswith("_index")]
+    rows = written_once(labelled(sessions).select("session_id", *CATEGORICAL, *numbers, LABEL))
     target = F.col(LABEL).cast("double").alias("target", metadata=_TWO_CLASSES)
     forest = classifier("rf", "target", seed)
     pipeline = build_pipeline(CATEGORICAL, FEATURES, forest)
