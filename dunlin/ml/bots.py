@@ -24,8 +24,8 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from dunlin.functions.stats import ratio
-from dunlin.ml.models import (FAMILIES, build_pipeline, cached_vectors, classifier, estimator_params, f1_evaluator,
-                              feature_stages, fold_parts, grid_search, load_model, save_model)
+from dunlin.ml.models import (FAMILIES, build_pipeline, classifier, estimator_params, f1_evaluator, fold_parts,
+                              grid_search, load_model, merged_vectors, save_model)
 from dunlin.operators.sampling import hash_split
 from dunlin.plans.sessions import CATEGORICAL, FEATURES, SPLIT_SEED, labelled
 from dunlin.session import content_key, path_exists, work_path
@@ -62,7 +62,7 @@ def train(spark: SparkSession, sessions: DataFrame, model_path: str, grid: dict
     test_rows = data.where(F.col("split") == "test")
     evaluator = f1_evaluator(LABEL)
 
-    def search(family: str, vectors: list):
+    def search(family: str, vectors: dict):
         estimator = classifier(family, LABEL, seed)
         chosen, cv = grid_search(estimator, grid, vectors, LABEL, parallelism)
         model = build_pipeline(CATEGORICAL, FEATURES, estimator).fit(train_rows, estimator_params(estimator, chosen))
@@ -74,9 +74,9 @@ def train(spark: SparkSession, sessions: DataFrame, model_path: str, grid: dict
     try:
         # The families' searches are independent, so they are submitted together:
         # the scheduler interleaves their jobs instead of idling between small ones.
-        # They share the cached vectors of the folds.
+        # They share the merged vectors of the folds.
         parts = fold_parts(train_rows, "session_id", seed + 1)
-        with (cached_vectors(feature_stages(CATEGORICAL, FEATURES), parts, LABEL) as vectors,
+        with (merged_vectors(CATEGORICAL, FEATURES, parts, LABEL, grid["maxBins"]) as vectors,
               ThreadPoolExecutor(max_workers=len(FAMILIES)) as pool):
             results = list(pool.map(lambda family: search(family, vectors), FAMILIES))
     finally:

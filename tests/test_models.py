@@ -7,7 +7,7 @@ import os
 import pytest
 from pyspark.sql import functions as F
 
-from dunlin.ml import accident, bots
+from dunlin.ml import accident, bots, models
 from dunlin.ml.models import load_model
 from dunlin.session import fresh_path
 from dunlin.sources.files import read_table
@@ -156,3 +156,20 @@ def test_challenge_thresholds_count_the_threshold_itself(spark):
     got = {r.threshold_percent: tuple(r)[1:] for r in bots.challenge_thresholds(df).collect()}
     assert got[30] == (3, 2, 1, 2 / 3, 1.0) and got[40] == (1, 1, 0, 1.0, 0.5) == got[90]
     assert bots.challenge_thresholds(df.where("is_bot = 2")).first()[1:] == (0, 0, 0, None, None)
+
+
+def test_searches_merge_rows_that_trees_cannot_tell_apart(spark, monkeypatch):
+    # Rows made up for the test: 4,000 different numbers, but few bins of them for each category and label.
+    rows = spark.range(4000).selectExpr("id * 1.5 AS size", "id % 3 AS parts", "IF(id % 2 = 0, 'a', 'b') AS kind",
+                                        "CAST(id >= 2000 AS double) AS label")
+    with models.merged_vectors(["kind"], ["size", "kind_index", "parts"], [(rows, rows)], "label", [4]) as vectors:
+        assert vectors[4][0][0].count() == 4000  # few enough to stay as they are
+    monkeypatch.setattr(models, "ROWS_IN_TASK", 1000)
+    with models.merged_vectors(["kind"], ["size", "kind_index", "parts"], [(rows, rows.limit(0))], "label", [4, 8]) as vectors:
+        for bins, [(fit, rest)] in vectors.items():
+            merged = fit.collect()
+            assert sum(r.weight for r in merged) == 4000 and rest.count() == 0
+            assert len(merged) <= (bins + 1) * 2 * 3  # a bin may hold the change of label
+            assert {r.features[2] for r in merged} == {0.0, 1.0, 2.0}  # few values keep a bin each
+            attributes = fit.schema["features"].metadata["ml_attr"]["attrs"]
+            assert [a["name"] for a in attributes["nominal"]] == ["kind_index"]
