@@ -27,9 +27,9 @@ TIMESTAMP_FORMAT = "yyyy-MM-dd HH:mm:ss"
 # One field and the comma after it: in quotes that close before the comma, or anything up to the next comma.
 # Nothing here is tried twice, so a line may have any number of fields and quotes.
 _FIELD = r'("[^"]*+(?:""[^"]*+)*+"(?=,)|[^,]*+),'
-_TIMESTAMP_RE = r"^(\d{4})-(\d{2})-(\d{2}) (\d{2}):(\d{2}):(\d{2})$"
-_INTEGER_RE = r"^[+-]?\d+$"
-_DECIMAL_RE = r"^[+-]?(\d+\.?\d*|\.\d+)$"
+_TIMESTAMP_RE = r"^\d{4}-\d{2}-\d{2} \d{2}:\d{2}:\d{2}$"
+_INTEGER_RE = r"(?:[+-]?\d+)?"  # or nothing
+_DECIMAL_RE = r"(?:[+-]?(?:\d+\.?\d*|\.\d+))?"
 
 # 1-based field positions by kind, in the export's column order.
 INTEGER_FIELDS = (4, 6, 8, 9, 10)
@@ -92,24 +92,24 @@ def split_quoted(text: Column) -> Column:
     loses its quotes and a doubled quote inside it becomes one quote.  A quote that
     is never closed is an ordinary character."""
     raw = F.regexp_extract_all(F.concat(text, F.lit(",")), F.lit(_FIELD), F.lit(1))
-    return F.transform(raw, lambda f: F.when(
+    unquoted = F.transform(raw, lambda f: F.when(
         f.startswith('"') & f.endswith('"') & (F.length(f) > 1),
         F.replace(f.substr(F.lit(2), F.length(f) - 2), F.lit('""'), F.lit('"'))).otherwise(f))
+    return F.when(text.contains('"'), unquoted).otherwise(F.split(text, ",", -1))
 
 
 def parse_timestamp(text: Column) -> Column:
     """``yyyy-MM-dd HH:mm:ss`` as ``timestamp_ntz``; NULL unless it is a real calendar time."""
-    part = [F.regexp_extract(text, _TIMESTAMP_RE, i).cast("int") for i in range(1, 7)]
-    # Second 60 would roll over into the next minute; it is not a calendar time.
-    return F.when(text.rlike(_TIMESTAMP_RE) & (part[5] < 60), F.try_make_timestamp_ntz(*part))
+    return F.when(text.rlike(_TIMESTAMP_RE), text.try_cast("timestamp_ntz"))
 
 
 def _field(fields: Column, position: int) -> Column:
     return F.get(fields, position - 1)
 
 
-def _empty_or(field: Column, regex: str) -> Column:
-    return (field == "") | field.rlike(regex)
+def _all_match(fields: list[Column], regex: str) -> Column:
+    """Whether each field matches as a whole, tried at once; a comma inside a field makes one part too many."""
+    return F.concat_ws(",", *fields).rlike(rf"^{regex}(?:,{regex}){{{len(fields) - 1}}}$")
 
 
 def _typed(field: Column, position: int, dtype: str) -> Column:
@@ -129,17 +129,16 @@ def parse_trip_lines(records: DataFrame) -> DataFrame:
     timestamps, else ``bad_number`` unless the integer fields (4, 6, 8, 9, 10)
     are empty or integers and the decimal fields (5, 11-18) empty or decimals.
     """
-    lines = data_lines(records).withColumn("fields", split_quoted(F.col("text")))
+    # As the row of a generator, the fields are split once for each line, however many checks and columns read them.
+    lines = data_lines(records).select("*", F.explode(F.array(split_quoted(F.col("text")))).alias("fields"))
     fields = F.col("fields")
     ts_ok = F.lit(True)
     for p in TIMESTAMP_FIELDS:
         ts_ok = ts_ok & parse_timestamp(_field(fields, p)).isNotNull()
-    num_ok = F.lit(True)
-    for p in INTEGER_FIELDS:
-        f = _field(fields, p)
-        num_ok = num_ok & _empty_or(f, _INTEGER_RE) & ((f == "") | f.try_cast("int").isNotNull())
-    for p in DECIMAL_FIELDS:
-        num_ok = num_ok & _empty_or(_field(fields, p), _DECIMAL_RE)
+    integers = [_field(fields, p) for p in INTEGER_FIELDS]
+    num_ok = _all_match(integers, _INTEGER_RE) & _all_match([_field(fields, p) for p in DECIMAL_FIELDS], _DECIMAL_RE)
+    for f in integers:
+        num_ok = num_ok & ((f == "") | f.try_cast("int").isNotNull())
     reason = (F.when(F.size(fields) != FIELD_COUNT, F.lit("field_count"))
               .when(~ts_ok, F.lit("bad_timestamp"))
               .when(~num_ok, F.lit("bad_number")))

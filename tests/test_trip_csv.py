@@ -200,3 +200,10 @@ def test_fields_with_quotes(spark):
     frame = spark.createDataFrame([(t,) for t in cases], "t string")
     found = frame.select("t", trip_csv.split_quoted(F.col("t")).alias("f")).collect()
     assert {r["t"]: r["f"] for r in found} == cases
+
+
+def test_the_fields_of_a_line_are_split_once(spark):
+    # Each check and column used to split the line again, which took most of the time of an import.
+    lines = spark.createDataFrame([("t.csv", 2, "1,2")], "file_name string, line_number int, line string")
+    plan = trip_csv.typed_trips(trip_csv.parse_trip_lines(lines))._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("regexp_extract_all") == 1
