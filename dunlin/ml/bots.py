@@ -24,8 +24,8 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from dunlin.functions.stats import ratio
-from dunlin.ml.models import (FAMILIES, build_pipeline, classifier, estimator_params, f1_evaluator, fold_parts,
-                              grid_search, load_model, merged_vectors, save_model)
+from dunlin.ml.models import (FAMILIES, classifier, f1_evaluator, fit_on_all, fold_parts, grid_search,
+                              load_model, merged_vectors, save_model)
 from dunlin.operators.sampling import hash_split
 from dunlin.plans.sessions import CATEGORICAL, FEATURES, SPLIT_SEED, labelled
 from dunlin.session import content_key, path_exists, work_path
@@ -65,7 +65,7 @@ def train(spark: SparkSession, sessions: DataFrame, model_path: str, grid: dict
     def search(family: str, vectors: dict):
         estimator = classifier(family, LABEL, seed)
         chosen, cv = grid_search(estimator, grid, vectors, LABEL, parallelism)
-        model = build_pipeline(CATEGORICAL, FEATURES, estimator).fit(train_rows, estimator_params(estimator, chosen))
+        model = fit_on_all(CATEGORICAL, FEATURES, estimator, chosen, train_rows, LABEL)
         f1 = evaluator.evaluate(model.transform(test_rows))
         best_tree = model.stages[-1]
         row = [family, float(f1), int(best_tree.getOrDefault("maxDepth")), int(best_tree.getOrDefault("maxBins"))]

@@ -173,3 +173,24 @@ def test_searches_merge_rows_that_trees_cannot_tell_apart(spark, monkeypatch):
             assert {r.features[2] for r in merged} == {0.0, 1.0, 2.0}  # few values keep a bin each
             attributes = fit.schema["features"].metadata["ml_attr"]["attrs"]
             assert [a["name"] for a in attributes["nominal"]] == ["kind_index"]
+
+
+@pytest.mark.parametrize("family", ["dt", "rf", "gbt"])
+def test_final_fits_merge_rows_and_score_unmerged_ones(spark, monkeypatch, scratch, family):
+    # Rows made up for the test; the label changes at one size for each kind.
+    rows = spark.range(4000).selectExpr("id * 1.5 AS size", "id % 3 AS parts", "IF(id % 2 = 0, 'a', 'b') AS kind",
+                                        "CAST(id >= IF(id % 2 = 0, 1000, 3000) AS double) AS label")
+    monkeypatch.setattr(models, "ROWS_IN_TASK", 1000)
+    fitted, classifier = [], models.classifier(family, "label", 1)
+    fit = type(classifier).fit
+
+    def counted(estimator, vectors, params=None):
+        fitted.append(vectors.groupBy().agg(F.count("*"), F.sum("weight")).first())
+        return fit(estimator, vectors, params)
+    monkeypatch.setattr(type(classifier), "fit", counted)
+    model = models.fit_on_all(["kind"], ["size", "kind_index", "parts"], classifier, {"maxDepth": 5, "maxBins": 16},
+                              rows, "label")
+    assert fitted[0][0] < 2000 and fitted[0][1] == pytest.approx(4000)
+    models.save_model(model, os.path.join(scratch, "model"))
+    scored = load_model(os.path.join(scratch, "model")).transform(rows)
+    assert scored.where("prediction = label").count() > 3700
