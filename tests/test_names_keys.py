@@ -6,7 +6,9 @@ import random
 from itertools import combinations
 
 import pytest
+from pyspark.sql import DataFrame
 
+from dunlin.operators import keys
 from dunlin.operators.keys import minimal_determinants
 from dunlin.operators.similar_names import pairs_within_edits
 from dunlin.plans import catalog
@@ -69,6 +71,22 @@ def test_determinants_equal_those_among_all_sets(spark, seed):
     assert len(found) == len(set(found)) and set(found) == every_set(rows, columns)
 
 
+def test_few_rows_are_checked_when_a_column_nearly_identifies_them(spark, monkeypatch):
+    # Rows made up for the test: the first twenty share their id with another, the rest are alone in theirs.
+    rng = random.Random(1)
+    rows = [(k // 2 if k < 20 else k, *(rng.randrange(6) for _ in range(4))) for k in range(3000)]
+    columns = ["id", "a", "b", "c", "d"]
+    check, checked = keys._counterexamples, []
+
+    def counted(some: DataFrame, sets: dict) -> DataFrame:
+        checked.extend((own, some.count()) for own in sets)
+        return check(some, sets)
+    monkeypatch.setattr(keys, "_counterexamples", counted)
+    found = minimal_determinants(spark.createDataFrame(rows, ", ".join(f"{c} int" for c in columns)))
+    assert set(found) == every_set(rows, columns)
+    assert any("id" in own for own, _ in checked) and all(n <= 20 for own, n in checked if "id" in own)
+
+
 def test_keys_of_the_catalogue(spark, odd_dir):
     products = read_table(spark, odd_dir, "products")
     rows = list(map(tuple, products.collect()))
