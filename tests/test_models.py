@@ -194,3 +194,19 @@ def test_final_fits_merge_rows_and_score_unmerged_ones(spark, monkeypatch, scrat
     models.save_model(model, os.path.join(scratch, "model"))
     scored = load_model(os.path.join(scratch, "model")).transform(rows)
     assert scored.where("prediction = label").count() > 3700
+
+
+def test_coarse_bins_are_merged_from_the_finest_ones(spark):
+    # Rows made up for the test, some without a size.
+    rows = spark.range(3000).selectExpr("IF(id % 50 = 0, NULL, id * 1.5) AS size", "id % 3 AS parts",
+                                        "CAST(id % 4 = 0 AS double) AS label").cache()
+    columns = ["size", "parts"]
+    edges = models.bin_edges(rows, columns, [4, 10])
+    assert len(edges[4][0]) == 3 and len(edges[10][0]) == 9 and edges[4][1] == edges[10][1] == [0.5, 1.5]
+    fine = models.in_finest_bins(rows, columns, columns, "label", edges).cache()
+    assert fine.count() < 200
+    for inner in edges.values():
+        binned = models.binning(columns, inner)
+        want = models.merged_rows(binned.transform(rows), columns, columns, "label").collect()
+        found = models.merged_rows(binned.transform(fine), columns, columns, "label", F.col("weight")).collect()
+        assert set(found) == set(want) and sum(r.weight for r in found) == 3000
