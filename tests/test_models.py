@@ -210,3 +210,24 @@ def test_coarse_bins_are_merged_from_the_finest_ones(spark):
         want = models.merged_rows(binned.transform(rows), columns, columns, "label").collect()
         found = models.merged_rows(binned.transform(fine), columns, columns, "label", F.col("weight")).collect()
         assert set(found) == set(want) and sum(r.weight for r in found) == 3000
+
+
+def test_settings_that_differ_in_iterations_share_a_fit(spark, monkeypatch):
+    # Rows made up for the test, with labels that few trees cannot learn.
+    rows = spark.range(600).selectExpr("id % 37 AS size", "id % 11 AS parts", "IF(id % 2 = 0, 'a', 'b') AS kind",
+                                       "CAST((id * id) % 7 < 3 AS double) AS label").cache()
+    estimator, fitted = models.classifier("gbt", "label", 1), []
+    fit = type(estimator).fit
+
+    def counted(self, vectors, params=None):
+        fitted.append(params)
+        return fit(self, vectors, params)
+    monkeypatch.setattr(type(estimator), "fit", counted)
+
+    def search(iterations: list[int]) -> list[tuple[dict, float]]:
+        with models.merged_vectors(["kind"], ["size", "kind_index", "parts"], [(rows, rows)], "label", [16]) as vectors:
+            return models.grid_search(estimator, {"maxDepth": [3], "maxIter": iterations, "maxBins": [16]}, vectors, "label")[1]
+    together = search([1, 3, 6])
+    assert len(fitted) == 1
+    assert together == [score for n in (1, 3, 6) for score in search([n])]
+    assert len({f1 for _, f1 in together}) > 1
