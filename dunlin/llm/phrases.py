@@ -37,9 +37,11 @@ NO_LANGUAGE = "und"
 GROUP_SUFFIXES = 1 << 19
 #: Cells in which words and short runs are counted; as bits, 16 MB.
 CELLS = 1 << 27
-_BLOCK_BYTES = 2 << 20
+#: Cells whose counts are added up together, and runs that a task counts before it passes them on.
+_RANGE_CELLS, _HELD_RUNS = 1 << 17, 1 << 20
+_BLOCK_BYTES = 1 << 20
 #: Suffixes that a task holds to merge equal ones.
-_MERGED_SUFFIXES = 1 << 20
+_MERGED_SUFFIXES = 1 << 18
 
 _LEAF = "group int, lang string, lang_key long, n long, text string"
 _LEAF_COLUMNS = ["group", "lang", "lang_key", "n", "text"]
@@ -108,17 +110,44 @@ def _runs(words: _Words, length: int, frequent: np.ndarray) -> np.ndarray:
     return parts[:-1] & parts[1:] & (words.piece[:len(parts) - 1] == words.piece[length - 1:])
 
 
+def _by_range(cells: np.ndarray) -> pa.RecordBatch:
+    """How often each cell occurs, in a row for each range of cells."""
+    cells, counts = np.unique(cells, return_counts=True)
+    first = np.flatnonzero(np.diff(cells // _RANGE_CELLS, prepend=-1))
+    bounds = pa.array(np.append(first, len(cells)).astype(np.int32))
+    return pa.RecordBatch.from_arrays(
+        [pa.array(cells[first] // _RANGE_CELLS), pa.ListArray.from_arrays(bounds, pa.array(cells % _RANGE_CELLS)),
+         pa.ListArray.from_arrays(bounds, pa.array(counts.astype(np.int32)))], ["range", "cells", "counts"])
+
+
 def _run_counts(length: int, frequent):
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held, runs = [], 0
         for batch in batches:
             for words in _words(batch):
                 if len(words.keys) >= length:
-                    runs = shingle_hashes(words.keys, length)[_runs(words, length, frequent.value)]
-                    cells, counts = np.unique(_cells(runs), return_counts=True)
-                    yield pa.RecordBatch.from_arrays([pa.array(cells), pa.array(counts)], ["cell", "n"])
+                    held.append(_cells(shingle_hashes(words.keys, length)[_runs(words, length, frequent.value)]))
+                    runs += len(held[-1])
+                    if runs >= _HELD_RUNS:
+                        yield _by_range(np.concatenate(held))
+                        held, runs = [], 0
+        if runs:
+            yield _by_range(np.concatenate(held))
     return count
 
 
+def _frequent_cells(least: int):
+    """The cells of one range that count ``least`` or more; its rows are added up as they arrive."""
+    def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        total, start = np.zeros(_RANGE_CELLS, np.int64), 0
+        for batch in batches:
+            start = batch.column(0)[0].as_py() * _RANGE_CELLS
+            np.add.at(total, batch.column(1).flatten().to_numpy(), batch.column(2).flatten().to_numpy())
+        cells = np.flatnonzero(total >= least)
+        yield pa.RecordBatch.from_arrays([pa.array((start + cells).astype(np.int32)), pa.array(total[cells])], ["cell", "n"])
+    return add_up
+
+
 def _suffixes(pairs, triples, crowded: np.ndarray, groups: int):
     """Distinct suffixes of frequent pairs with their counts, each dealt to the group of its prefix."""
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -255,8 +284,8 @@ def phrase_counts(docs: DataFrame, text_column: str = "text", lang_column: str =
     frequent = spark.sparkContext.broadcast(_bit_table(words.where(F.col("n") >= least).select(cell)))
 
     def frequent_runs(length: int, parts) -> DataFrame:
-        counts = texts.mapInArrow(_run_counts(length, parts), "cell int, n long").groupBy("cell").agg(F.sum("n").alias("n"))
-        return stored(counts.where(F.col("n") >= least), f"runs-of-{length}")
+        counts = texts.mapInArrow(_run_counts(length, parts), "range int, cells array<int>, counts array<int>")
+        return stored(counts.groupBy("range").applyInArrow(_frequent_cells(least), "cell int, n long"), f"runs-of-{length}")
 
     counted = frequent_runs(2, frequent)
     pairs = spark.sparkContext.broadcast(_bit_table(counted))

@@ -6,7 +6,9 @@ import random
 import re
 from collections import Counter, defaultdict
 
-from dunlin.llm.phrases import collocations
+import numpy as np
+
+from dunlin.llm.phrases import _by_range, _frequent_cells, collocations
 
 SCHEMA = "doc_id long, text string, lang string, n string, key int"
 
@@ -69,3 +71,11 @@ def test_odd_texts(spark):
     check(spark, [(None, "en"), ("", "en"), (" .\n,", None), ("one", "en"), ("ha " * 3000, "en"), ("ha ha\x00 " * 9, "xx"),
                   ("ha " * 3000, "en")], least=5)
     assert collocations(spark.createDataFrame([], SCHEMA)).count() == 0
+
+
+def test_counts_of_many_cells_travel_in_few_rows():
+    cells = np.random.default_rng(3).integers(0, 1 << 16, 200_000).astype(np.int32) + (1 << 20)
+    sent = [_by_range(part) for part in np.split(cells, 4)]
+    assert [batch.num_rows for batch in sent] == [1] * 4
+    found = next(_frequent_cells(5)(iter(sent))).to_pydict()
+    assert dict(zip(found["cell"], found["n"])) == {c: n for c, n in Counter(cells.tolist()).items() if n >= 5}
