@@ -99,10 +99,12 @@ def fit_topics(profiles: DataFrame, topics: int = TOPICS) -> np.ndarray:
     centres = _far_apart(np.array(first["profile"].to_pylist(), np.float32).reshape(-1, _SLOTS), topics)
     for _ in range(TOPIC_STEPS):
         found = (profiles.select("profile").mapInArrow(_topic_sums(centres), "place int, total double")
-                 .groupBy("place").agg(F.sum("total").alias("total")).orderBy("place").toArrow())
+                 .groupBy("place").agg(F.sum("total").alias("total")).toArrow())
         if not found.num_rows:
             break
-        sums = found["total"].to_numpy().reshape(-1, _SLOTS)
+        sums = np.zeros(centres.size)
+        sums[found["place"].to_numpy()] = found["total"].to_numpy()
+        sums = sums.reshape(-1, _SLOTS)
         norms = np.linalg.norm(sums, axis=1, keepdims=True)
         centres = np.where(norms > 0, sums / np.maximum(norms, 1e-9), centres).astype(np.float32)
     return centres
@@ -131,15 +133,19 @@ def rake(cells: DataFrame, targets: dict[str, DataFrame], start: float = KEPT_SH
     ``target`` in tokens.  Values without a target get no tokens.  If the margins
     contradict each other, the last one fits and the others as far as they can.
     """
+    none, full, expected = F.lit(0.0), F.col("probability") >= 1, F.col("tokens") * F.col("probability")
+    goals = {margin: f"_target_of_{margin}" for margin in targets}
     fitted, before = cells.withColumn("probability", F.lit(float(start))), float("inf")
-    full, expected = F.col("probability") >= 1, F.col("tokens") * F.col("probability")
-    none = F.lit(0.0)
+    for margin, goal in goals.items():
+        fitted = (fitted.join(targets[margin].select(margin, F.col("target").alias(goal)), margin, "left")
+                  .withColumn(goal, F.coalesce(goal, none)))
+    columns = [*cells.columns, *goals.values()]
+    fitted = stored(fitted.select(*columns, "probability"), "raked")
 
     def compared(margin: str) -> DataFrame:
-        sums = fitted.groupBy(margin).agg(F.sum(expected).alias("present"), F.sum(F.when(full, expected).otherwise(none))
-                                          .alias("full"), F.sum("tokens").alias("all"))
-        return sums.join(targets[margin].select(margin, "target"), margin, "left").withColumn(
-            "target", F.coalesce("target", none))
+        return fitted.groupBy(margin).agg(
+            F.sum(expected).alias("present"), F.sum(F.when(full, expected).otherwise(none)).alias("full"),
+            F.sum("tokens").alias("all"), F.first(goals[margin]).alias("target"))
     for _ in range(rounds):
         for margin in targets:
             # Cells at 1 cannot give more, so what is missing comes from the others.
@@ -147,17 +153,17 @@ def rake(cells: DataFrame, targets: dict[str, DataFrame], start: float = KEPT_SH
             more = F.when(free > 0, (F.col("target") - F.col("full")) / free).otherwise(1.0)
             less = F.when(F.col("present") > 0, F.col("target") / F.col("present")).otherwise(none)
             factor = F.when(F.col("target") > F.col("present"), more).otherwise(less)
-            fitted = (fitted.join(compared(margin).select(margin, factor.alias("factor")), margin)
-                      .withColumn("probability", F.least(F.lit(1.0), F.col("probability") * F.col("factor")))
-                      .select(*cells.columns, "probability"))
-        fitted = stored(fitted, "raked")
+            # Each step reads the cells twice; unless they are written, the plan doubles with every margin.
+            fitted = stored(fitted.join(compared(margin).select(margin, factor.alias("factor")), margin)
+                            .withColumn("probability", F.least(F.lit(1.0), F.col("probability") * F.col("factor")))
+                            .select(*columns, "probability"), "raked")
         misses = functools.reduce(DataFrame.unionAll, [
             compared(m).agg((F.max(F.abs(F.col("target") - F.col("present"))) / F.sum("all")).alias("miss")) for m in targets])
         miss = misses.agg(F.max("miss")).first()[0] or 0.0
         if miss < close or miss > 0.9 * before:
             break
         before = miss
-    return fitted
+    return fitted.drop(*goals.values())
 
 
 def mixed_documents(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text",

@@ -8,12 +8,15 @@ import time
 import numpy as np
 import pyarrow as pa
 import pytest
+from pyspark.sql import functions as F
 
+from dunlin.llm import mixing
 from dunlin.llm.language import ByteTagger, languages, languages_job
 from dunlin.llm.licenses import PHRASES, license_labels
 from dunlin.llm.mixing import CLOSE, TEMPER, _profiles, mixed_documents, rake, reachable, sample_to_targets
 from dunlin.llm.page_text import main_text, page_texts
 from dunlin.llm.quality import fit, quality_scores, quality_scores_job, score
+from dunlin.llm.stored import stored
 from dunlin.sources.files import read_table
 
 
@@ -157,6 +160,21 @@ def test_quality_of_odd_rows(spark, odd_documents, no_documents):
     assert np.diff(score(pa.array(["bad !!!", "good here"]), weights, bias))[0] > 0
 
 
+def test_raking_reads_no_table_more_than_twice_at_once(spark, monkeypatch):
+    read = []
+
+    def watched(df, name):
+        read.append(len(re.findall(r"Relation|LogicalRDD", df._jdf.queryExecution().optimizedPlan().toString())))
+        return stored(df, name)
+
+    monkeypatch.setattr(mixing, "stored", watched)
+    cells = spark.createDataFrame([("a", "x", "0", 60), ("b", "x", "1", 30), ("b", "y", "0", 10)],
+                                  "source string, lang string, topic string, tokens long")
+    targets = {m: cells.groupBy(m).agg((F.sum("tokens") / 2).alias("target")) for m in ("source", "lang", "topic")}
+    assert rake(cells, targets, rounds=1).columns == [*cells.columns, "probability"]
+    assert max(read) <= 1 + len(targets)
+
+
 def test_raked_margins_meet_their_targets(spark):
     cells = spark.createDataFrame([("a", "x", 90), ("a", "y", 10), ("b", "x", 20), ("b", "y", 80)],
                                   "source string, lang string, tokens long")
