@@ -8,20 +8,23 @@ key is spread over its slots.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
-def join_in_intervals(intervals: DataFrame, points: DataFrame, on: list[str], first: str, last: str, at: str,
-                      width: float) -> DataFrame:
+def join_in_intervals(intervals: DataFrame, points: DataFrame, on: list[str], first: Column | str, last: Column | str,
+                      at: str, width: float) -> DataFrame:
     """Rows of both sides that agree in ``on`` and have ``first`` <= ``at`` <= ``last``, each pair once.
 
-    ``width`` is the length of a slot; about that of the intervals is best.
+    ``width`` is the length of a slot; about that of the intervals is best.  Bounds
+    given as expressions are worked out again in the join, so that the shuffle
+    carries only the columns they are made of.
     """
-    slots = F.sequence(F.floor(F.col(first) / width), F.floor(F.col(last) / width))
+    first, last = (F.col(bound) if isinstance(bound, str) else bound for bound in (first, last))
+    slots = F.sequence(F.floor(first / width), F.floor(last / width))
     return (intervals.withColumn("_slot", F.explode(slots))
             .join(points.withColumn("_slot", F.floor(F.col(at) / width)), [*on, "_slot"])
-            .where(F.col(at).between(F.col(first), F.col(last))).drop("_slot"))
+            .where(F.col(at).between(first, last)).drop("_slot"))
 
 
 def most_at_once(intervals: DataFrame, key: str, start: str, end: str) -> DataFrame:

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from dunlin.operators.intervals import join_in_intervals
-from dunlin.sources.files import read_table
+from dunlin.sources.files import read_table, written_once
 from dunlin.sources.schemas import FLIGHT_COLUMNS
 
 
@@ -24,24 +24,25 @@ def connections(flights: DataFrame, shortest: int = 45, longest: int = 180) -> D
     minutes from the first departure to the second arrival.  Repeated rows count
     once; cancelled and diverted flights and those without an air time don't.
 
-    Flights that arrive from one airport at the same minute, or leave for one at
-    the same minute, are counted first and joined as one row.
+    The flown flights are written once, with only the columns that both sides of
+    the join need.  Flights that leave for one airport at the same minute are
+    counted first and joined as one row, so a crowded minute is never paired with
+    another one flight by flight.
     """
-    flown = (flights.select(*FLIGHT_COLUMNS).where("cancelled = 0 AND diverted = 0 AND air_time IS NOT NULL")
-             .distinct().withColumn("left", scheduled_minute()))
-    arrivals = (flown.where("origin_airport != destination_airport")
-                .groupBy(F.col("destination_airport").alias("via"), "origin_airport",
-                         (F.col("left") + F.col("air_time")).alias("arrived"))
-                .agg(F.count("*").alias("first_flights"), F.max("left").alias("set_out"))
-                .withColumn("earliest", F.col("arrived") + shortest).withColumn("latest", F.col("arrived") + longest))
-    departures = (flown.where("origin_airport != destination_airport")
-                  .groupBy(F.col("origin_airport").alias("via"), "destination_airport", "left")
-                  .agg(F.count("*").alias("second_flights"), F.min("air_time").alias("air_time")))
-    met = (join_in_intervals(arrivals, departures, ["via"], "earliest", "latest", "left", longest - shortest + 1)
+    flown = written_once(
+        flights.select(*FLIGHT_COLUMNS)
+        .where("cancelled = 0 AND diverted = 0 AND air_time IS NOT NULL AND origin_airport != destination_airport")
+        .distinct().select("origin_airport", "destination_airport", scheduled_minute().alias("left"), "air_time"))
+    arrivals = flown.select(F.col("destination_airport").alias("via"), "origin_airport", F.col("left").alias("set_out"),
+                            (F.col("left") + F.col("air_time")).alias("arrived"))
+    departures = (flown.groupBy(F.col("origin_airport").alias("via"), "destination_airport", "left")
+                  .agg(F.count("*").alias("flights"), F.min("air_time").alias("air_time")))
+    met = (join_in_intervals(arrivals, departures, ["via"], F.col("arrived") + shortest, F.col("arrived") + longest, "left",
+                             longest - shortest + 1)
            .where("origin_airport != destination_airport"))
     pair = ["origin_airport", "destination_airport"]
     by_airport = met.groupBy(*pair, "via").agg(
-        F.sum(F.col("first_flights") * F.col("second_flights")).alias("connections"),
+        F.sum("flights").alias("connections"),
         F.min(F.col("left") + F.col("air_time") - F.col("set_out")).alias("minutes"))
     return by_airport.groupBy(*pair).agg(F.sum("connections").alias("connections"), F.count("*").alias("via_airports"),
                                          F.min("minutes").cast("double").alias("shortest_minutes"))

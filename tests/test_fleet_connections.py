@@ -24,20 +24,42 @@ def test_equals_sql(spark, request, folder, job, sql):
     check_against_sql(job(spark, data_dir), data_dir, sql)
 
 
-def test_connections_between_made_up_flights(spark, sf0001):
-    flights = read_table(spark, sf0001, "flights")
+def made_up_flight(day, time, a, b, minutes, **other):
+    return {"year": 2023, "month": 1, "day": day, "day_of_week": 1, "airline": "X", "flight_number": 1,
+            "origin_airport": a, "destination_airport": b, "scheduled_departure": time, "air_time": minutes,
+            "distance": 1, "diverted": 0, "cancelled": 0} | other
+
+
+def connections_among(spark, folder, flights):
+    schema = read_table(spark, folder, "flights").schema
+    rows = [tuple(flight.get(c) for c in schema.names) for flight in flights]
+    return sorted(map(tuple, connections.connections(spark.createDataFrame(rows, schema)).collect()))
 
-    def flight(day, time, a, b, minutes, **other):
-        row = {"year": 2023, "month": 1, "day": day, "day_of_week": 1, "airline": "X", "flight_number": 1,
-               "origin_airport": a, "destination_airport": b, "scheduled_departure": time, "air_time": minutes,
-               "distance": 1, "diverted": 0, "cancelled": 0} | other
-        return tuple(row.get(c) for c in flights.columns)
+
+def test_connections_between_made_up_flights(spark, sf0001):
+    flight = made_up_flight
     rows = [flight(1, 2300, "A", "B", 60.0), flight(1, 2300, "A", "B", 60.0),  # a repeated row
             flight(2, 45, "B", "C", 30.0), flight(2, 300, "B", "C", 20.0), flight(2, 44, "B", "D", 30.0),
             flight(2, 301, "B", "D", 30.0), flight(2, 100, "B", "A", 30.0), flight(2, 100, "B", "C", 30.0, cancelled=1),
             flight(2, 200, "C", "D", None)]
-    found = connections.connections(spark.createDataFrame(rows, flights.schema)).collect()
-    assert list(map(tuple, found)) == [("A", "C", 2, 1, 135.0)]
+    assert connections_among(spark, sf0001, rows) == [("A", "C", 2, 1, 135.0)]
+
+
+def test_connections_in_a_crowded_minute_and_with_missing_values(spark, sf0001):
+    """Made-up flights: three that land and two that leave at the same minute, among rows that lack a value."""
+    flight = made_up_flight
+    rows = [*[flight(1, 900, "A", "B", 60.0, flight_number=n) for n in (1, 2, None)],
+            flight(1, 1100, "B", "C", 30.0), flight(1, 1100, "B", "C", 25.0), flight(1, 1100, None, "C", 30.0),
+            flight(1, 1100, "B", None, 30.0), flight(1, None, "B", "D", 30.0), flight(None, 1100, "B", "D", 30.0),
+            flight(1, 1100, "B", "D", 30.0, cancelled=None), flight(1, 1100, "B", "D", 30.0, diverted=None)]
+    assert connections_among(spark, sf0001, rows) == [("A", "C", 6, 1, 145.0)]
+    assert connections_among(spark, sf0001, []) == []
+
+
+def test_repeated_flights_are_removed_once_for_both_sides(spark, sf001):
+    """Columns that only tell rows apart are gone before the join reads the flights."""
+    plan = connections.connections(read_table(spark, sf001, "flights"))._jdf.queryExecution().optimizedPlan().toString()
+    assert "air_time" in plan and "tail_number" not in plan and "flight_number" not in plan
 
 
 def test_slots_pair_only_neighbours_in_time(spark, sf001):
