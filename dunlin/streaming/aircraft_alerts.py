flights_aircraft_alerts: hand flights to the keyed state by month

Symptom: raising the alerts took 4,719 task seconds per GB of flights, most of it in Python.
Evidence: a profile of the workers showed most of the time in turning each of 1.16 million flights into a Row, cell by cell, before an aircraft's state saw it; most of the rest went into saving the state of each month.
Fix: each task gathers its departures by aircraft and month, about 30,000 at a time, and passes on one row with two lists. The state kept for an aircraft is as before, and a stream begun earlier goes on from its checkpoint.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1103 -> 761 s, shuffle 0.13 -> 0.12 GB, spill 0.00 -> 0.00 GB, read 0.04 -> 0.04 GB, longest task 18 -> 21 s, peak JVM execution memory of a task 36 -> 34 MB; at 6 GB of input CPU 3990 -> 2185 s, shuffle 0.76 -> 0.73 GB, spill 0.00 -> 0.00 GB, read 0.23 -> 0.23 GB, longest task 44 -> 37 s, peak JVM execution memory of a task 50 -> 36 MB; with hot keys, at 1 GB of input CPU 1054 -> 797 s, shuffle 0.13 -> 0.12 GB, spill 0.00 -> 0.00 GB, read 0.04 -> 0.04 GB, longest task 22 -> 17 s, peak JVM execution memory of a task 36 -> 34 MB.

@@ -26,10 +26,12 @@ from dunlin.streaming.core import batch_partition_sink, latest_groups, run_until
 
 LATE_MINUTES = 15
 RUN_LENGTH = 3
+#: Departures that a task gathers by aircraft and month before it passes them on (about 1 MB).
+ROWS_TOGETHER = 30_000
 
 _STORE = "spark.sql.streaming.stateStore.providerClass"
 _ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-_DEPARTURES = "tail_number string, month int, minute long, delay double"
+_DEPARTURES = "tail_number string, month int, minutes array<long>, delays array<double>"
 _CHANGES = "tail_number string, minute long, delay double, since long, holds boolean"
 
 #: A run of late departures: how many (at most ``RUN_LENGTH``) and the minute of the first.
@@ -64,9 +66,10 @@ class LateRuns(StatefulProcessor):
 
     def handleInputRows(self, key, rows: Iterator[Row], timerValues) -> Iterator[Row]:
         arrived: dict[int, dict[int, float]] = {}
-        for row in rows:
-            month = arrived.setdefault(row.month, {})
-            month[row.minute] = max(row.delay, month.get(row.minute, row.delay))
+        for _, number, minutes, delays in rows:
+            month = arrived.setdefault(number, {})
+            for minute, delay in zip(minutes, delays):
+                month[minute] = max(delay, month.get(minute, delay))
         runs = {month[0]: tuple(run) for month, run in self._runs.iterator()}
         before, now = _NO_RUN, _NO_RUN  # the run that reaches the month, as it was and as it is
         for month in sorted({*runs, *arrived}):
@@ -91,11 +94,29 @@ class LateRuns(StatefulProcessor):
         pass
 
 
+def _by_month(departures: list[pa.Table]) -> Iterator[pa.RecordBatch]:
+    """One row for each aircraft and month; a single thread keeps both lists in the same order."""
+    found = pa.concat_tables(departures).group_by(["tail_number", "month"], use_threads=False).aggregate(
+        [("minute", "list"), ("delay_max", "list")])
+    yield from found.rename_columns(["tail_number", "month", "minutes", "delays"]).to_batches()
+
+
 def _combined(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """One row for each departure of a batch, so that repeated flights don't cross the shuffle."""
+    """The departures of each batch, gathered by aircraft and month from about ``ROWS_TOGETHER`` at a time.
+
+    Handing over a row to the keyed state costs far more than looking at the flight in
+    it, and repeated flights needn't cross the shuffle.
+    """
+    waiting, rows = [], 0
     for batch in batches:
-        found = pa.Table.from_batches([batch]).group_by(["tail_number", "month", "minute"]).aggregate([("delay", "max")])
-        yield from found.rename_columns(["tail_number", "month", "minute", "delay"]).to_batches()
+        waiting.append(pa.Table.from_batches([batch]).group_by(["tail_number", "month", "minute"], use_threads=False)
+                       .aggregate([("delay", "max")]))
+        rows += waiting[-1].num_rows
+        if rows >= ROWS_TOGETHER:
+            yield from _by_month(waiting)
+            waiting, rows = [], 0
+    if waiting:
+        yield from _by_month(waiting)
 
 
 def alert_changes(flights: DataFrame) -> DataFrame:

@@ -5,11 +5,12 @@ from __future__ import annotations
 import os
 import random
 
+import pyarrow as pa
 import pytest
 
 from dunlin.session import fresh_path
 from dunlin.sources.files import read_table
-from dunlin.streaming import jobs
+from dunlin.streaming import aircraft_alerts, jobs
 from dunlin.streaming.aircraft_alerts import AIRCRAFT_ALERTS_SQL, find_alerts, read_aircraft_alerts, run_aircraft_alerts
 from dunlin.streaming.core import parquet_stream
 from tests.oracle import check_against_sql
@@ -47,3 +48,22 @@ def test_runs_go_on_from_month_to_month():
     assert find_alerts({5: 20.0, 9: 30.0}, (1, 2)) == ({9: (30.0, 2)}, (3, 2)) == find_alerts({9: 30.0, 5: 20.0}, (1, 2))
     assert find_alerts({5: 20.0, 9: 14.0}, (3, 2)) == ({}, (0, 0))
     assert find_alerts({}, (2, 7)) == ({}, (2, 7))
+
+
+def test_flights_are_handed_over_by_aircraft_and_month(monkeypatch):
+    """Made-up flights in batches of three: each month of an aircraft is one row while the flights wait together."""
+    flights = [("A", 1, 10, 5.0), ("B", 1, 11, 1.0), ("A", 1, 12, 20.0), ("A", 2, 90, 0.0), ("A", 1, 10, 30.0),
+               ("A", 1, 10, 7.0), ("B", 1, 11, 1.0)]
+    table = pa.Table.from_pylist([dict(zip(["tail_number", "month", "minute", "delay"], f)) for f in flights])
+
+    def handed_over(rows_together):
+        monkeypatch.setattr(aircraft_alerts, "ROWS_TOGETHER", rows_together)
+        found = aircraft_alerts._combined(iter(table.to_batches(max_chunksize=3)))
+        return sorted((r["tail_number"], r["month"], sorted(zip(r["minutes"], r["delays"])))
+                      for b in found for r in b.to_pylist())
+
+    assert handed_over(100) == [("A", 1, [(10, 5.0), (10, 30.0), (12, 20.0)]), ("A", 2, [(90, 0.0)]),
+                                ("B", 1, [(11, 1.0), (11, 1.0)])]
+    assert handed_over(5) == [("A", 1, [(10, 5.0), (10, 30.0), (12, 20.0)]), ("A", 2, [(90, 0.0)]),
+                              ("B", 1, [(11, 1.0)]), ("B", 1, [(11, 1.0)])]
+    assert list(aircraft_alerts._combined(iter([]))) == []
