taxi_trips_under_way: bring a zone's day together in one shuffle

Symptom: the query shuffled about five times the size of the trip table.
Evidence: for 2.5 million trips it wrote 305 MB of shuffle: 158 MB to remove repeated trips, 74 MB to add up starts and ends at the same instant, and 73 MB to bring the sums of a zone and day together.
Fix: the second shuffle is gone. Trips go to their zone and day whole, as one row instead of two, and are split into start and end there; the sweep takes changes at one instant together.
Effect, together with 4 more commits on this code: at 1 GB of input CPU 716 -> 538 s, shuffle 3.11 -> 2.26 GB, spill 0.00 -> 0.00 GB, read 0.57 -> 0.57 GB, longest task 28 -> 19 s, peak JVM execution memory of a task 537 -> 537 MB; at 6 GB of input CPU 3159 -> 2122 s, shuffle 18.51 -> 13.61 GB, spill 0.00 -> 0.00 GB, read 3.41 -> 3.41 GB, longest task 40 -> 26 s, peak JVM execution memory of a task 772 -> 772 MB; with hot keys, at 1 GB of input CPU 727 -> 526 s, shuffle 3.08 -> 2.23 GB, spill 0.00 -> 0.00 GB, read 0.57 -> 0.57 GB, longest task 20 -> 16 s, peak JVM execution memory of a task 537 -> 537 MB.

@@ -32,19 +32,20 @@ def most_at_once(intervals: DataFrame, key: str, start: str, end: str) -> DataFr
 
     An interval holds its ``start`` but not its ``end``; one that ends no later than
     it starts is never open.  Days on which none is open have no row.  Every
-    interval is cut at midnight, so days are swept independently, and changes at
-    one instant are added up before the sweep.
+    interval is cut at midnight, so days are swept independently.  The parts of one
+    day are brought together whole, and split into their start and end there; changes
+    at one instant count together.
     """
     last_day = F.to_date(F.col(end) - F.expr("INTERVAL 1 MICROSECOND"))
     by_day = (intervals.where(F.col(start) < F.col(end))
-              .withColumn("day", F.explode(F.sequence(F.to_date(start), last_day))))
+              .select(key, start, end, F.explode(F.sequence(F.to_date(start), last_day)).alias("day"))
+              .repartition(key, "day"))
     midnight = F.col("day").cast("timestamp_ntz")
     opened = F.struct(F.greatest(F.col(start), midnight).alias("at"), F.lit(1).alias("change"))
     closed = F.struct(F.col(end).alias("at"), F.lit(-1).alias("change"))
-    changes = (by_day.select(key, "day", F.explode(F.when(F.to_date(end) == F.col("day"), F.array(opened, closed))
-                                                   .otherwise(F.array(opened))).alias("event"))
-               .groupBy(key, "day", F.col("event.at").alias("at")).agg(F.sum("event.change").alias("change")))
-    so_far = Window.partitionBy(key, "day").orderBy("at").rowsBetween(Window.unboundedPreceding, 0)
+    changes = by_day.select(key, "day", F.inline(F.when(F.to_date(end) == F.col("day"), F.array(opened, closed))
+                                                 .otherwise(F.array(opened))))
+    so_far = Window.partitionBy(key, "day").orderBy("at").rangeBetween(Window.unboundedPreceding, Window.currentRow)
     swept = changes.select(key, "day", "at", F.sum("change").over(so_far).alias("open"))
     # Of equal numbers the earliest instant counts: it is the latest when time runs backwards.
     best = F.max_by("at", F.struct("open", -F.unix_micros(F.col("at").cast("timestamp"))))

@@ -79,6 +79,24 @@ def test_most_at_once_across_midnight(spark):
         (1, dt.date(2020, 1, 1), 2, at(2020, 1, 1, 23, 30)), (1, dt.date(2020, 1, 2), 2, at(2020, 1, 2, 5))]
 
 
+def test_most_at_once_in_a_crowded_instant_and_with_missing_values(spark):
+    """Made-up intervals: at nine, two end as three begin; intervals without a time are never open."""
+    def at(hour):
+        return dt.datetime(2020, 1, 1, hour)
+    rows = [*[(1, at(8), at(9))] * 2, *[(1, at(9), at(10))] * 3, (1, None, at(10)), (1, at(9), None), (1, at(10), at(9)),
+            (None, at(5), at(7)), (None, at(6), at(8)), (3, None, None)]
+    found = most_at_once(spark.createDataFrame(rows, "zone int, a timestamp_ntz, b timestamp_ntz"), "zone", "a", "b")
+    assert sorted(map(tuple, found.collect()), key=str) == [
+        (1, dt.date(2020, 1, 1), 3, at(9)), (None, dt.date(2020, 1, 1), 2, at(6))]
+    assert most_at_once(spark.createDataFrame([], "zone int, a timestamp_ntz, b timestamp_ntz"), "zone", "a", "b").count() == 0
+
+
+def test_trips_are_shuffled_once_to_be_swept(spark, sf001):
+    """One shuffle removes repeated trips, the other brings those of a zone and day together."""
+    plan = fleet.trips_under_way_job(spark, sf001)._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange hashpartitioning") == 2
+
+
 def exhaustive_cut(series: np.ndarray, least: int) -> list[int]:
     days, found = len(series), []
     noise = np.mean(np.diff(series.astype(float))**2) / 2
