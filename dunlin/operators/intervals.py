@@ -18,12 +18,13 @@ def join_in_intervals(intervals: DataFrame, points: DataFrame, on: list[str], fi
 
     ``width`` is the length of a slot; about that of the intervals is best.  Bounds
     given as expressions are worked out again in the join, so that the shuffle
-    carries only the columns they are made of.
+    carries only the columns they are made of.  Neither side is ever broadcast: each
+    interval is repeated for its slots, so a small file can make a large table.
     """
     first, last = (F.col(bound) if isinstance(bound, str) else bound for bound in (first, last))
     slots = F.sequence(F.floor(first / width), F.floor(last / width))
     return (intervals.withColumn("_slot", F.explode(slots))
-            .join(points.withColumn("_slot", F.floor(F.col(at) / width)), [*on, "_slot"])
+            .join(points.withColumn("_slot", F.floor(F.col(at) / width)).hint("merge"), [*on, "_slot"])
             .where(F.col(at).between(first, last)).drop("_slot"))
 
 

@@ -69,6 +69,12 @@ def test_slots_pair_only_neighbours_in_time(spark, sf001):
     assert "_slot" in join and "via" in join
 
 
+def test_flights_are_never_broadcast(spark, sf0001):
+    """Not even those of a small table, whose size says little about the rows that its slots make."""
+    plan = connections.connections_job(spark, sf0001)._jdf.queryExecution().executedPlan().toString()
+    assert "SortMergeJoin" in plan and "Broadcast" not in plan
+
+
 def test_most_at_once_across_midnight(spark):
     at = dt.datetime
     rows = [(1, at(2020, 1, 1, 23), at(2020, 1, 3)), (1, at(2020, 1, 1, 23, 30), at(2020, 1, 2, 0, 0)),
