taxi_trips_under_way: split trips before they are shuffled

Symptom: on 25 million trips the sweep spilled 1,611 MB, which it did not do before trips were brought together whole.
Evidence: partitions were merged by their shuffled size and doubled afterwards, so tasks reserved up to 570 MB instead of 336 MB.
Fix: starts and ends are rows of their own again before the shuffle; there is still one shuffle fewer than originally.
Effect, together with 4 more commits on this code: at 1 GB of input CPU 716 -> 538 s, shuffle 3.11 -> 2.26 GB, spill 0.00 -> 0.00 GB, read 0.57 -> 0.57 GB, longest task 28 -> 19 s, peak JVM execution memory of a task 537 -> 537 MB; at 6 GB of input CPU 3159 -> 2122 s, shuffle 18.51 -> 13.61 GB, spill 0.00 -> 0.00 GB, read 3.41 -> 3.41 GB, longest task 40 -> 26 s, peak JVM execution memory of a task 772 -> 772 MB; with hot keys, at 1 GB of input CPU 727 -> 526 s, shuffle 3.08 -> 2.23 GB, spill 0.00 -> 0.00 GB, read 0.57 -> 0.57 GB, longest task 20 -> 16 s, peak JVM execution memory of a task 537 -> 537 MB.

@@ -33,14 +33,12 @@ def most_at_once(intervals: DataFrame, key: str, start: str, end: str) -> DataFr
 
     An interval holds its ``start`` but not its ``end``; one that ends no later than
     it starts is never open.  Days on which none is open have no row.  Every
-    interval is cut at midnight, so days are swept independently.  The parts of one
-    day are brought together whole, and split into their start and end there; changes
-    at one instant count together.
+    interval is cut at midnight, so days are swept independently, and changes at
+    one instant count together.
     """
     last_day = F.to_date(F.col(end) - F.expr("INTERVAL 1 MICROSECOND"))
     by_day = (intervals.where(F.col(start) < F.col(end))
-              .select(key, start, end, F.explode(F.sequence(F.to_date(start), last_day)).alias("day"))
-              .repartition(key, "day"))
+              .select(key, start, end, F.explode(F.sequence(F.to_date(start), last_day)).alias("day")))
     midnight = F.col("day").cast("timestamp_ntz")
     opened = F.struct(F.greatest(F.col(start), midnight).alias("at"), F.lit(1).alias("change"))
     closed = F.struct(F.col(end).alias("at"), F.lit(-1).alias("change"))
